@@ -25,12 +25,16 @@ def one_hot(
     df: DataFrame,
     levels: Mapping[str, Sequence[str]],
     drop_source: bool = True,
+    on_collision: str = "error",
 ) -> DataFrame:
     """Append one int 0/1 column per level of each column, in the order given, and
     drop the source columns. NULL or a value outside the levels gives all zeros.
 
-    Raises when two new columns (or a new and an existing column) would share a name
-    ignoring case, which Spark cannot tell apart."""
+    Two new columns (or a new and an existing column) whose names are equal ignoring
+    case cannot be told apart by Spark: ``on_collision="error"`` raises, ``"suffix"``
+    appends ``__2``, ``__3``, ... to the later name."""
+    if on_collision not in ("error", "suffix"):
+        raise ValueError(f"on_collision must be 'error' or 'suffix', not {on_collision!r}")
     new_cols: dict[str, Column] = {}
     taken = {c.lower(): c for c in df.columns if not (drop_source and c in levels)}
     for column, values in levels.items():
@@ -40,6 +44,11 @@ def one_hot(
         for value in values:
             name = indicator_name(column, str(value))
             clash = taken.get(name.lower())
+            if clash is not None and on_collision == "suffix":
+                n = 2
+                while f"{name}__{n}".lower() in taken:
+                    n += 1
+                name, clash = f"{name}__{n}", None
             if clash is not None:
                 raise ValueError(
                     f"one-hot column {name!r} for level {value!r} of {column!r} "

@@ -230,8 +230,10 @@ SELECT * FROM (VALUES
 
 def _latest_landing(raw: DataFrame) -> dt.datetime:
     """Run time of a batch scored right after its last landing, to the second."""
-    last = raw.agg(F.max("landed_at")).first()[0]
-    return (last or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
+    micros = raw.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    if micros is None:
+        return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return dt.datetime.fromtimestamp(micros // 1_000_000, tz=dt.timezone.utc)
 
 
 def archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
