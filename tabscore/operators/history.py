@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _V = "__v"
-_O = "__o"
 
 
 def latest_per_key_by(
@@ -72,7 +71,7 @@ def merge_latest(current: DataFrame | None, runs: DataFrame, key: str = "custome
 def segmented_previous(
     df: DataFrame,
     key: str,
-    order: Sequence[str],
+    order: Sequence[Column],
     segment: Sequence[Column],
     value: Column,
     prev_name: str = "prev",
@@ -80,21 +79,22 @@ def segmented_previous(
 ) -> DataFrame:
     """Attach to every row the ``value`` of the previous row of the same ``key`` in
     ``order`` (``prev_name``, NULL for a key's first row) and whether the row is its
-    key's first (``first_name``).
+    key's first (``first_name``). ``order`` must be a total order within a key.
 
-    ``segment`` must be expressions that are non-decreasing along ``order`` within a
-    key and bound how many rows share one (key, segment) pair, e.g. (landing_id,
-    line_no div 100000). Windows then run per (key, segment), so even a key holding a
-    third of all rows is spread over many tasks; the one hop between segments is
-    resolved on a table with one row per (key, segment)."""
-    seg_cols = [c.alias(f"__s{i}") for i, c in enumerate(segment)]
-    seg_names = [f"__s{i}" for i in range(len(seg_cols))]
-    ordered = [F.col(f"`{o}`") for o in order]
-    base = df.select("*", *seg_cols, value.alias(_V))
+    ``segment`` expressions cut each key's rows into runs that are contiguous in
+    ``order`` and bounded in size, e.g. (landed_at, landing_id, line_no div 100000)
+    for lines of landed files. Windows then run per (key, segment), so even a key
+    holding a third of all rows is spread over many tasks; the hop from one segment
+    to the next is resolved on a small table with one row per (key, segment)."""
+    seg_names = [f"__s{i}" for i in range(len(segment))]
+    ord_names = [f"__o{i}" for i in range(len(order))]
+    base = df.select("*", *[c.alias(n) for c, n in zip(segment, seg_names)],
+                     *[c.alias(n) for c, n in zip(order, ord_names)], value.alias(_V))
+    ordered = [F.col(n) for n in ord_names]
     w_local = Window.partitionBy(key, *seg_names).orderBy(*ordered)
     local = base.withColumn("__lprev", F.lag(F.col(_V)).over(w_local)) \
         .withColumn("__rn", F.row_number().over(w_local))
-    # One row per (key, segment): its last value.
+    # One row per (key, segment): where it starts and its last value.
     last = base.groupBy(key, *seg_names).agg(
         F.max_by(F.col(_V), F.struct(*ordered)).alias("__last"),
         F.min(F.struct(*ordered)).alias("__start"),
@@ -107,9 +107,35 @@ def segmented_previous(
     )
     joined = local.join(hop, [key, *seg_names], "left")
     is_first_row = F.col("__rn") == 1
-    out = joined.select(
+    return joined.select(
         *[F.col(f"`{c}`") for c in df.columns],
         F.when(is_first_row, F.col("__sprev")).otherwise(F.col("__lprev")).alias(prev_name),
         (is_first_row & F.col("__first_seg")).alias(first_name),
     )
-    return out
+
+
+def segmented_running_count(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    segment: Sequence[Column],
+    out: str = "running",
+) -> DataFrame:
+    """Number every row of a key 1, 2, ... in ``order`` (a total order), with the same
+    segmenting as :func:`segmented_previous`: row numbers within a (key, segment),
+    plus the sizes of the key's earlier segments, summed on the small per-segment
+    table."""
+    seg_names = [f"__s{i}" for i in range(len(segment))]
+    ord_names = [f"__o{i}" for i in range(len(order))]
+    base = df.select("*", *[c.alias(n) for c, n in zip(segment, seg_names)],
+                     *[c.alias(n) for c, n in zip(order, ord_names)])
+    ordered = [F.col(n) for n in ord_names]
+    local = base.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(key, *seg_names).orderBy(*ordered)))
+    sizes = base.groupBy(key, *seg_names).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*ordered)).alias("__start"))
+    w = Window.partitionBy(key).orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(key, *seg_names, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    joined = local.join(offsets, [key, *seg_names], "left")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.col("__off") + F.col("__local")).alias(out))
