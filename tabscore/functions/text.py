@@ -20,6 +20,12 @@ ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 # A decimal number with optional sign, fraction and exponent: 12, -1, 12.7, .5, 1., 1e20.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same surrounded by optional ASCII white space. Spark's casts from text to
+# numbers skip surrounding white space themselves, so a value that matches can be
+# cast as it is.
+PADDED_DECIMAL_PATTERN = (r"^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+                          r"[ \t\n\x0B\f\r]*$")
+
 # An integer written as an optional sign followed by digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -45,23 +51,22 @@ def is_blank(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Read text as a double: a decimal number, exponent allowed, surrounding ASCII
     white space ignored. Anything else is NULL."""
-    s = strip_ascii(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    c = _col(c)
+    return F.when(c.rlike(PADDED_DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def parse_int_trunc(c: Column | str) -> Column:
     """Read text as a decimal number and truncate it toward zero to a 32-bit integer;
     NULL when unreadable or outside the 32-bit range ('12.7' -> 12, '1e20' -> NULL)."""
-    d = parse_decimal(c)
-    in_range = (d > F.lit(float(INT32_MIN) - 1.0)) & (d < F.lit(float(INT32_MAX) + 1.0))
-    return F.when(in_range, d.try_cast("int"))
+    # try_cast truncates toward zero and gives NULL outside the 32-bit range.
+    return parse_decimal(c).try_cast("int")
 
 
 def parse_float32(c: Column | str) -> Column:
     """Read text as a decimal number rounded to 32-bit float precision, returned as a
     double ('70.35' -> 70.3499984741211, '$70.35' -> NULL)."""
-    s = strip_ascii(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("float")).cast("double")
+    c = _col(c)
+    return F.when(c.rlike(PADDED_DECIMAL_PATTERN), c.try_cast("float")).cast("double")
 
 
 def parse_numeric_text(c: Column | str) -> Column:

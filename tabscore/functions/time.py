@@ -39,13 +39,29 @@ def utc_day_start(ts: Column | str) -> Column:
 
 
 # Archive keys carry the run time as predictions/predictions_yyyyMMdd_HHmmss.csv.
-RUN_STAMP_PATTERN = r"predictions_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
+RUN_STAMP_PATTERN = r"predictions_([0-9]{8}_[0-9]{6})"
+
+
+def run_stamp(key: Column | str) -> Column:
+    """The yyyyMMdd_HHmmss stamp written in an archive key ('' when absent). Stamps
+    sort in time order, so they can order runs without parsing."""
+    return F.regexp_extract(_col(key), RUN_STAMP_PATTERN, 1)
+
+
+def run_time_from_stamp(stamp: Column | str) -> Column:
+    """A yyyyMMdd_HHmmss stamp read as a UTC timestamp; NULL when not a valid time.
+    Built from the calendar date and the time of day as epoch microseconds, which
+    needs no time-zone lookup per row."""
+    stamp = _col(stamp)
+    day = F.unix_date(F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd")).cast("long")
+    h, mi, s = (F.substring(stamp, pos, 2).try_cast("int") for pos in (10, 12, 14))
+    valid = (F.length(stamp) == 15) & (h < 24) & (mi < 60) & (s < 60)
+    micros = (day * F.lit(MICROS_PER_DAY) + h.cast("long") * F.lit(3_600_000_000)
+              + mi.cast("long") * F.lit(60_000_000) + s.cast("long") * F.lit(1_000_000))
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def run_time_from_key(key: Column | str) -> Column:
     """The run time written in an archive key as yyyyMMdd_HHmmss, read as UTC;
     NULL when the key holds no valid stamp."""
-    key = _col(key)
-    parts = [F.regexp_extract(key, RUN_STAMP_PATTERN, i) for i in range(1, 7)]
-    nums = [F.nullif(p, F.lit("")).try_cast("int") for p in parts]
-    return F.try_make_timestamp(*nums, timezone=F.lit("UTC"))
+    return run_time_from_stamp(run_stamp(key))

@@ -1,16 +1,16 @@
 """Deduplication of records.
 
-All three forms are one hash-partitioned aggregation: each map task first reduces its
-own rows to one per key (partial aggregation), so a key holding a large share of the
-rows (a placeholder account, the NULL key) costs one row per map task in the shuffle
-instead of all its rows in a single reducer.
+Each form is one shuffle on the key, and each map task first cuts its own rows to
+one per key (a partial window group limit or partial aggregation), so a key holding a
+large share of the rows (a placeholder account, the NULL key) costs one row per map
+task in the shuffle instead of all its rows in a single reducer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEPT = "__kept"
@@ -24,21 +24,19 @@ def latest_per_key(
     """Keep, for every distinct value of ``keys``, the row that is greatest by
     ``order_by`` (compared left to right). Keys are compared exactly; all NULL keys
     form one group. Rows tied on every ``order_by`` column must be identical for the
-    choice to be unique; remaining ties are broken by the other columns.
+    choice to be unique.
 
-    Implemented as ``max(struct(order..., rest...))`` per key, so no sort of whole
-    groups and no window over a key is needed."""
+    Planned as ``row_number() == 1`` over the key: Spark applies the limit inside
+    each map task before the shuffle (a partial window group limit), so every key,
+    however hot, sends at most one row per map task."""
     keys = list(keys)
     order_by = list(order_by)
     missing = [c for c in keys + order_by if c not in df.columns]
     if missing:
         raise ValueError(f"columns not in the table: {missing}")
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.struct(*[F.col(f"`{c}`") for c in order_by + rest])
-    kept = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(packed).alias(_KEPT))
-    return kept.select(
-        *[F.col(f"`{c}`") if c in keys else F.col(_KEPT).getField(c).alias(c) for c in df.columns]
-    )
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(
+        *[F.col(f"`{c}`").desc() for c in order_by])
+    return df.withColumn(_KEPT, F.row_number().over(w)).filter(F.col(_KEPT) == 1).drop(_KEPT)
 
 
 def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

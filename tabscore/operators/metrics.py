@@ -4,7 +4,7 @@ already-aggregated tables (one row per group and score value or bin)."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,14 +29,16 @@ def histogram_bins(df: DataFrame, group: str, prob: str) -> DataFrame:
     return counted.select(group, "bin", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
-def psi_against_baseline(df: DataFrame, group: str, time: str, prob: str) -> DataFrame:
+def psi_against_baseline(df: DataFrame, group: str, time: str, prob: str,
+                         time_of: Callable[[Column], Column]) -> DataFrame:
     """Population stability index of every group's bin shares against the earliest
     group (by ``time``, then ``group``) having a score; a bin absent from either side
-    counts as share 0.0001. The baseline itself is not reported."""
+    counts as share 0.0001. ``time_of`` gives a group's time from its key, evaluated
+    once per group. The baseline itself is not reported."""
     scored = df.filter(F.col(prob).isNotNull())
     counted = scored.groupBy(group, probability_bin(prob).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"), F.first(time).alias("t"))
-    runs = counted.groupBy(group).agg(F.sum("n").alias("n_scored"), F.first("t").alias(time))
+        F.count(F.lit(1)).alias("n"))
+    runs = counted.groupBy(group).agg(F.sum("n").alias("n_scored")).withColumn(time, time_of(F.col(group)))
     baseline = runs.agg(F.min_by(group, F.struct(time, group))).scalar()
     grid = runs.select(group, time, "n_scored", F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))).alias("bin"))
     shares = grid.join(counted.select(group, "bin", "n"), [group, "bin"], "left").select(
@@ -76,17 +78,6 @@ def auc_by_group(df: DataFrame, group: Sequence[str], score: str, label: str) ->
     )
 
 
-def confusion_counts(pairs: DataFrame, pred: str = "prediction", actual: str = "churned") -> list[Column]:
-    """Aggregates tp, fp, tn, fn of 0/1 predictions against 0/1 outcomes."""
-    p, a = F.col(pred), F.col(actual)
-    return [
-        F.count_if((p == 1) & (a == 1)).alias("tp"),
-        F.count_if((p == 1) & (a == 0)).alias("fp"),
-        F.count_if((p == 0) & (a == 0)).alias("tn"),
-        F.count_if((p == 0) & (a == 1)).alias("fn"),
-    ]
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.when(den != 0, num.cast("double") / den)

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.functions.time import run_time_from_key
+from tabscore.functions.time import run_stamp, run_time_from_key
 from tabscore.operators.history import latest_per_key_by, merge_latest
 from tabscore.operators.metrics import histogram_bins, psi_against_baseline
 from tabscore.operators import model as scoring_ops
@@ -61,15 +61,17 @@ LATEST_OUTCOME_CTE = """outc AS (
 def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived run: rows, distinct customers, positives, missing scores and the
     mean probability (NULL for a label-only run)."""
-    arch = with_run_time(_archive(spark, data_dir))
-    return arch.groupBy("archive_key").agg(
-        F.first("run_at").alias("run_at"),
+    runs = _archive(spark, data_dir).groupBy("archive_key").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(KEY).alias("n_customers"),
         F.count_if(F.col("prediction") == 1).alias("n_positive"),
         F.count_if(F.col("churn_probability").isNull()).alias("n_null_probability"),
         F.avg("churn_probability").alias("mean_probability"),
     )
+    # The run time is parsed once per run, after aggregation.
+    return runs.select("archive_key", run_time_from_key("archive_key").alias("run_at"),
+                       "n_rows", "n_customers", "n_positive", "n_null_probability",
+                       "mean_probability")
 
 
 ARCHIVE_RUN_SUMMARY_SQL = f"""SELECT archive_key, any_value({RUN_AT_SQL}) AS run_at, count(*) AS n_rows,
@@ -96,8 +98,8 @@ SELECT archive_key, bin, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY archive
 def probability_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of each run's score histogram against the earliest
     scored run (absent bins count 0.0001)."""
-    arch = with_run_time(_archive(spark, data_dir))
-    return psi_against_baseline(arch, "archive_key", "run_at", "churn_probability")
+    return psi_against_baseline(_archive(spark, data_dir), "archive_key", "run_at",
+                                "churn_probability", run_time_from_key)
 
 
 PROBABILITY_DRIFT_PSI_SQL = f"""WITH b AS (
@@ -179,13 +181,17 @@ DEDUPE_PREDICTION_HISTORY_SQL = "SELECT DISTINCT * FROM prediction_archive"
 def latest_predictions(archive: DataFrame) -> DataFrame:
     """Each non-NULL customer's row in its latest run (ties: larger probability, NULL
     lowest, then larger prediction): customerID, run_at, prediction, probability."""
-    arch = with_run_time(archive).filter(F.col(KEY).isNotNull())
-    return latest_per_key_by(
+    arch = archive.filter(F.col(KEY).isNotNull())
+    # Runs are ordered by the stamp text (it sorts in time order); the run time is
+    # parsed only for the kept rows.
+    latest = latest_per_key_by(
         arch, [KEY],
-        order=[F.col("run_at"), F.col("churn_probability").isNotNull(),
+        order=[run_stamp("archive_key"), F.col("churn_probability").isNotNull(),
                F.col("churn_probability"), F.col("prediction")],
-        values=["run_at", "prediction", "churn_probability"],
+        values=["archive_key", "prediction", "churn_probability"],
     )
+    return latest.select(KEY, run_time_from_key("archive_key").alias("run_at"),
+                         "prediction", "churn_probability")
 
 
 def latest_prediction_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,16 +249,15 @@ def rerun_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     and the number of distinct rows. Runs are compared by a fingerprint of their
     distinct rows (row count plus two independent order-free hash sums); runs with
     equal fingerprints are then checked row for row."""
-    arch = with_run_time(_archive(spark, data_dir)).select(
-        "archive_key", "run_at", KEY, "prediction", "churn_probability").distinct()
+    arch = _archive(spark, data_dir).select(
+        "archive_key", KEY, "prediction", "churn_probability").distinct()
     row_h1 = F.xxhash64(KEY, "prediction", "churn_probability")
     row_h2 = F.hash(KEY, "prediction", "churn_probability")
     fp = arch.groupBy("archive_key").agg(
-        F.first("run_at").alias("run_at"),
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(row_h1.cast("decimal(38,0)")).alias("h1"),
         F.sum(row_h2.cast("decimal(38,0)")).alias("h2"),
-    )
+    ).withColumn("run_at", run_time_from_key("archive_key"))
     cand = fp.alias("x").join(
         fp.alias("y"),
         (F.col("x.n_rows") == F.col("y.n_rows")) & (F.col("x.h1") == F.col("y.h1"))
@@ -300,9 +305,9 @@ SELECT archive_key, original_key, n_rows FROM m WHERE rn = 1"""
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose label changed between consecutive runs: runs, flips, first
     and last label. A customer's label in a run is its largest prediction there."""
-    arch = with_run_time(_archive(spark, data_dir)).filter(F.col(KEY).isNotNull())
-    per_run = arch.groupBy(KEY, "archive_key").agg(
-        F.first("run_at").alias("run_at"), F.max("prediction").alias("label"))
+    arch = _archive(spark, data_dir).filter(F.col(KEY).isNotNull())
+    per_run = arch.groupBy(KEY, "archive_key").agg(F.max("prediction").alias("label")) \
+        .withColumn("run_at", run_time_from_key("archive_key"))
     w = Window.partitionBy(KEY).orderBy("run_at", "archive_key")
     flagged = per_run.withColumn("prev", F.lag("label").over(w))
     out = flagged.groupBy(KEY).agg(

@@ -43,7 +43,7 @@ from tabscore.plans.churn import (
     featurize,
     latest_lines,
 )
-from tabscore.plans.validation import failing_lines
+from tabscore.plans.validation import VALIDATION_CTES, failing_lines
 from tabscore.session import new_run_dir, read_table, shared_dir
 from tabscore.sources.raw import read_with_fallback
 
@@ -519,36 +519,8 @@ def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _validate_sql() -> str:
-    from tabscore.plans.churn import ADDON_FIELDS, CATEGORY_LEVELS
-    from tabscore.plans.validation import PLAIN_FLAGS
-
-    def isin(c, vals):
-        return f"coalesce({S.q(c)} IN ({', '.join(S.lit(v) for v in vals)}), false)"
-
-    flag = " AND ".join(
-        [isin(c, ["Yes", "No"]) for c in PLAIN_FLAGS]
-        + [isin("MultipleLines", ["Yes", "No", "No phone service"])]
-        + [isin(c, ["Yes", "No", "No internet service"]) for c in ADDON_FIELDS]
-    )
-    cat = " AND ".join(isin(c, v) for c, v in CATEGORY_LEVELS.items())
-    total = (f"coalesce({S.sql_amount('TotalCharges')} IS NOT NULL OR "
-             f"(replace(TotalCharges, ' ', '') = '' AND tenure = '0'), false)")
-    rules = [
-        ("category", cat), ("flag", flag), ("gender", isin("gender", ["Male", "Female"])),
-        ("key", "coalesce(regexp_full_match(customerID, '[0-9]{4}-[A-Z]{5}'), false)"),
-        ("monthly", f"{S.sql_float('MonthlyCharges')} IS NOT NULL"),
-        ("senior", isin("SeniorCitizen", ["0", "1"])),
-        ("tenure", "coalesce(regexp_full_match(tenure, '[0-9]+'), false)"),
-        ("total", total),
-    ]
-    arr = ", ".join(f"CASE WHEN NOT ({ok}) THEN {S.lit(n)} END" for n, ok in rules)
-    return f"""WITH {S.LINES_CTE},
-r AS (SELECT landing_id, line_no, customerID, list_filter([{arr}], lambda x: x IS NOT NULL) AS reasons FROM lines)
-SELECT * FROM r WHERE len(reasons) > 0"""
-
-
-VALIDATE_RAW_ROWS_SQL = _validate_sql()
+VALIDATE_RAW_ROWS_SQL = f"""WITH {VALIDATION_CTES}
+SELECT * FROM checked WHERE len(reasons) > 0"""
 
 SAVED_SPEC_FOR_DRIFT = "fit-2025-12"
 

@@ -25,8 +25,8 @@ from tabscore.operators.model import (
     threshold_label,
 )
 from tabscore.plans import sqltext as S
-from tabscore.plans.churn import KEY, featurize, latest_lines
-from tabscore.plans.validation import quarantine
+from tabscore.plans.churn import KEY, feature_columns, featurize, latest_lines
+from tabscore.plans.validation import VALIDATION_CTES, quarantine
 from tabscore.session import new_run_dir, read_table
 from tabscore.sinks.files import Sinks, archive, publish, write_csv
 from tabscore.sources.stage import read_stage
@@ -174,6 +174,35 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.inline(F.array(*structs)))
 
 
+def _comparison_sql() -> str:
+    names = feature_columns()
+    case = " ".join(f"WHEN {S.lit(n)} THEN CAST(f.{S.q(n)} AS DOUBLE)" for n in names)
+    versions = ", ".join(S.lit(v) for v in (PRODUCTION_MODEL, CLASSIFIER_MODEL, LABEL_MODEL))
+    return f"""WITH {S.KEPT_CTE},
+{S.features_ctes()},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM feat),
+terms AS (
+  SELECT f.rid, c.model_version, c.weight, c.output_kind, c.label_threshold,
+         CASE WHEN c.feature = '(intercept)' THEN 1.0 ELSE (CASE c.feature {case} END) END AS v
+  FROM numbered f CROSS JOIN (SELECT * FROM model_coefficients WHERE model_version IN ({versions})) c
+),
+zs AS (SELECT rid, model_version, any_value(output_kind) AS kind, any_value(label_threshold) AS thr,
+              CASE WHEN bool_or(v IS NULL) THEN NULL ELSE sum(weight * v) END AS z
+       FROM terms GROUP BY rid, model_version),
+lab AS (SELECT rid, model_version,
+               CASE WHEN kind = 'label' THEN (CASE WHEN z > 0 THEN 1 ELSE 0 END)
+                    ELSE (CASE WHEN 1.0 / (1.0 + exp(-z)) > thr THEN 1 ELSE 0 END) END AS l FROM zs),
+pairs AS (SELECT a.model_version AS version_a, b.model_version AS version_b, a.l AS la, b.l AS lb
+          FROM lab a JOIN lab b ON a.rid = b.rid AND a.model_version < b.model_version)
+SELECT version_a, version_b, count(*) AS n_rows, count(*) FILTER (WHERE la = lb) AS n_agree,
+       count(*) FILTER (WHERE la = 1 AND lb = 0) AS n_a_only, count(*) FILTER (WHERE la = 0 AND lb = 1) AS n_b_only,
+       count(*) FILTER (WHERE la = lb) / count(*) AS agree_share
+FROM pairs GROUP BY ALL"""
+
+
+MODEL_VERSION_COMPARISON_SQL = _comparison_sql()
+
+
 # --- the daily job ---------------------------------------------------------------
 
 def churn_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +349,19 @@ def churn_score_validated(spark: SparkSession, data_dir: str) -> DataFrame:
                        dt.datetime.now(dt.timezone.utc))
 
 
+CHURN_SCORE_VALIDATED_SQL = PREDICT_PROBABILITY_MODEL_SQL.replace(
+    f"WITH {S.KEPT_CTE}",
+    f"""WITH {VALIDATION_CTES},
+bad AS (SELECT landing_id, line_no FROM checked WHERE len(reasons) > 0),
+kept AS (
+  SELECT * FROM churn_raw r
+  WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.landing_id = r.landing_id AND bad.line_no = r.line_no)
+  QUALIFY row_number() OVER (PARTITION BY customerID
+                             ORDER BY landed_at DESC, landing_id DESC, line_no DESC) = 1
+)""",
+)
+
+
 def daily_backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore churn_raw landing day by landing day, each day its own batch
     (deduplication and bounds per day), writing one output partition per day; only
