@@ -12,11 +12,13 @@ Two paths give the same contract (key, prediction int, optional churn_probabilit
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,14 +155,23 @@ def predict_batch(
     with_probability: bool = True,
     threshold: float = 0.5,
     probability_col: str = "churn_probability",
+    ship_by_value: bool = True,
 ) -> DataFrame:
     """Score an ``array<double>`` feature column with a Python model, batch by batch.
 
     ``load_model`` is called at most once per Python worker (the model is cached);
     NULL features reach the model as NaN. A NaN score gives a NULL probability and
-    label 0. ``with_probability=False`` gives the label-only layout."""
+    label 0. ``with_probability=False`` gives the label-only layout.
+
+    Executors may not be able to import the module that defines the loader and the
+    model's class; with ``ship_by_value`` that module is pickled with the task
+    instead of being imported there."""
     if key not in df.columns or features not in df.columns:
         raise ValueError(f"need columns {key!r} and {features!r}")
+    if ship_by_value:
+        module = sys.modules.get(getattr(load_model, "__module__", "") or "")
+        if module is not None and module.__name__ != "__main__" and not module.__name__.startswith("pyspark"):
+            cloudpickle.register_pickle_by_value(module)
     token = id(load_model)
     fields = [T.StructField(key, df.schema[key].dataType), T.StructField("prediction", T.IntegerType())]
     if with_probability:
@@ -175,10 +186,7 @@ def predict_batch(
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.array(
-                [np.asarray(v, dtype="float64") if v is not None else [] for v in pdf[features]],
-                dtype="float64",
-            ) if len(pdf) else np.empty((0, 0))
+            x = np.stack([np.asarray(v, dtype="float64") for v in pdf[features]])
             label, p = _model_outputs(model, x, threshold)
             out = pd.DataFrame({key: pdf[key].values, "prediction": label.astype("int32")})
             if with_probability:
