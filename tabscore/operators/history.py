@@ -139,3 +139,52 @@ def segmented_running_count(
     joined = local.join(offsets, [key, *seg_names], "left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          (F.col("__off") + F.col("__local")).alias(out))
+
+
+def segmented_scan(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    segment: Sequence[Column],
+    value: Column,
+) -> DataFrame:
+    """One segmented pass giving, for every row of a key in ``order``: ``prev`` and
+    ``next`` (the ``value`` of the neighbouring rows, NULL at the ends) and ``seq``
+    (1, 2, ... along the key). Segmenting as in :func:`segmented_previous`: windows
+    per (key, segment), plus one small per-segment table that carries each segment's
+    first and last value and size to its neighbours."""
+    seg_names = [f"__s{i}" for i in range(len(segment))]
+    ord_names = [f"__o{i}" for i in range(len(order))]
+    base = df.select("*", *[c.alias(n) for c, n in zip(segment, seg_names)],
+                     *[c.alias(n) for c, n in zip(order, ord_names)], value.alias(_V))
+    ordered = [F.col(n) for n in ord_names]
+    w_local = Window.partitionBy(key, *seg_names).orderBy(*ordered)
+    w_all = Window.partitionBy(key, *seg_names)
+    local = base.select(
+        "*",
+        F.lag(F.col(_V)).over(w_local).alias("__lprev"),
+        F.lead(F.col(_V)).over(w_local).alias("__lnext"),
+        F.row_number().over(w_local).alias("__rn"),
+        F.count(F.lit(1)).over(w_all).alias("__size"),
+    )
+    summary = base.groupBy(key, *seg_names).agg(
+        F.min_by(F.col(_V), F.struct(*ordered)).alias("__first"),
+        F.max_by(F.col(_V), F.struct(*ordered)).alias("__last"),
+        F.min(F.struct(*ordered)).alias("__start"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    w_seg = Window.partitionBy(key).orderBy("__start")
+    hop = summary.select(
+        key, *seg_names,
+        F.lag("__last").over(w_seg).alias("__sprev"),
+        F.lead("__first").over(w_seg).alias("__snext"),
+        F.coalesce(F.sum("__n").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__off"),
+    )
+    joined = local.join(hop, [key, *seg_names], "left")
+    return joined.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.when(F.col("__rn") == 1, F.col("__sprev")).otherwise(F.col("__lprev")).alias("prev"),
+        F.when(F.col("__rn") == F.col("__size"), F.col("__snext")).otherwise(F.col("__lnext")).alias("next"),
+        (F.col("__off") + F.col("__rn")).alias("seq"),
+    )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.operators.history import segmented_previous, segmented_running_count
-from tabscore.plans.churn import KEY, LINE_KEY, RAW_FIELDS
+from tabscore.operators.history import segmented_previous, segmented_scan
+from tabscore.plans.churn import KEY, LINE_KEY, RAW_FIELDS, distinct_lines
 from tabscore.session import read_table
 
 # Lines of one landing are cut into blocks of this many line numbers for segmenting.
@@ -26,17 +26,13 @@ def _forward():
     return [F.col("landed_at"), F.col("landing_id"), F.col("line_no")]
 
 
-def _backward():
-    return [-F.unix_micros("landed_at"), -F.col("landing_id"), -F.col("line_no")]
-
-
 def _segment():
     return [F.col("landed_at"), F.col("landing_id"), F.floor(F.col("line_no") / SEGMENT_LINES)]
 
 
 def distinct_keyed_lines(raw: DataFrame) -> DataFrame:
     """Distinct (landing_id, line_no) lines with a non-NULL customerID."""
-    return raw.filter(F.col(KEY).isNotNull()).dropDuplicates(LINE_KEY)
+    return distinct_lines(raw.filter(F.col(KEY).isNotNull()))
 
 
 def version_history(lines: DataFrame) -> DataFrame:
@@ -47,12 +43,12 @@ def version_history(lines: DataFrame) -> DataFrame:
     lines = lines.select(*RAW_FIELDS, "landing_id", "line_no", "landed_at")
     marked = segmented_previous(lines, KEY, _forward(), _segment(), fields, "__prev", "__first")
     starts = marked.filter(F.col("__first") | ~F.col("__prev").eqNullSafe(fields)).drop("__prev", "__first")
-    numbered = segmented_running_count(starts, KEY, _forward(), _segment(), "version_no")
-    nxt = segmented_previous(numbered, KEY, _backward(), _segment(), F.col("landed_at"),
-                             "valid_to", "is_current")
-    return nxt.select(
-        KEY, F.col("version_no").cast("int").alias("version_no"),
-        F.col("landed_at").alias("valid_from"), "valid_to", "is_current",
+    # Among version starts: number them and take the next start's landing time.
+    scanned = segmented_scan(starts, KEY, _forward(), _segment(), F.col("landed_at"))
+    return scanned.select(
+        KEY, F.col("seq").cast("int").alias("version_no"),
+        F.col("landed_at").alias("valid_from"), F.col("next").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
         *[c for c in RAW_FIELDS if c != KEY], "landing_id", "line_no",
     )
 

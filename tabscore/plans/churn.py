@@ -8,8 +8,10 @@ batch of raw lines into the 27-column feature table (key + 26 numeric features):
 3. one-hot encode the three category fields with the documented levels,
 4. min-max scale tenure and both charges with bounds fitted on the kept rows.
 
-All of it is one lazy plan: one shuffle for the deduplication, one aggregate for the
-bounds (a scalar subquery over the same shuffle), and projections.
+All of it is one lazy plan: one shuffle for the deduplication, projections, and one
+aggregate for the bounds as a scalar subquery. The subquery repeats the
+deduplication over only the columns it needs; a job that writes its output keeps the
+scored rows, so each input row is read at most twice.
 """
 
 from __future__ import annotations
@@ -126,6 +128,13 @@ def clean_fields(df: DataFrame) -> DataFrame:
     return df.withColumns(exprs)
 
 
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """One row per (landing_id, line_no). Rows equal there are replayed copies, so any
+    one may stay; planned like :func:`latest_lines`, with the per-task limit applied
+    before the shuffle."""
+    return latest_per_key(raw, LINE_KEY, ["landed_at"])
+
+
 def latest_lines(raw: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """The latest raw line per customerID (per batch when ``batch`` columns are given)."""
     return latest_per_key(raw, list(batch) + [KEY], LATEST_ORDER)

@@ -40,6 +40,7 @@ from tabscore.plans.churn import (
     RAW_TEXT_SCHEMA,
     SCALED_FIELDS,
     clean_fields,
+    distinct_lines,
     featurize,
     latest_lines,
 )
@@ -60,7 +61,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct (landing_id, line_no); rows equal there are copies."""
-    return _raw(spark, data_dir).dropDuplicates(LINE_KEY)
+    return distinct_lines(_raw(spark, data_dir))
 
 
 # --- ingest -----------------------------------------------------------------------

@@ -98,7 +98,7 @@ def holdout_churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFr
     scored = model.transform(assembled).select(
         F.lit(1).alias("g"), vector_to_array("probability")[1].alias("p"),
         F.col("label").cast("int").alias("y"))
-    auc = auc_by_group(scored, ["g"], "p", "y")
+    auc = auc_by_group(scored, ["g"], "p", "y").first()
     counts = pairs.agg(F.count_if(~holdout).alias("n_train"), F.count_if(holdout).alias("n_holdout"))
-    return counts.select("n_train", "n_holdout",
-                         auc.agg(F.first("auc")).scalar().alias("holdout_auc"))
+    value = None if auc is None else float(auc["auc"])
+    return counts.select("n_train", "n_holdout", F.lit(value).cast("double").alias("holdout_auc"))

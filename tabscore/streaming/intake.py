@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tabscore.functions.text import parse_float32
 from tabscore.functions.time import MICROS_PER_DAY, utc_day_number, utc_day_start
 from tabscore.operators.history import latest_per_key_by
-from tabscore.plans.churn import KEY, LATEST_ORDER, LINE_KEY, RAW_SCHEMA
+from tabscore.plans.churn import KEY, LATEST_ORDER, LINE_KEY, RAW_SCHEMA, distinct_lines
 from tabscore.plans.validation import failed_reasons
 
 BATCH = "batch_id"
@@ -230,7 +230,7 @@ def quarantine_bad_lines(spark: SparkSession, source: str, checkpoint: str, outp
     replay). Copies of a line arrive in the same landing, so each line appears once."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        bad = (batch.dropDuplicates(LINE_KEY)
+        bad = (distinct_lines(batch)
                .select("landing_id", "line_no", KEY, failed_reasons().alias("reasons"))
                .filter(F.size("reasons") > 0))
         write_batch_partition(bad, output, batch_id)
