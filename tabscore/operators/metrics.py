@@ -1,6 +1,6 @@
 """Score monitoring and evaluation: histograms, drift, ROC AUC, confusion counts,
 calibration and threshold sweeps. All are aggregations; the only windows run over
-already-aggregated tables (one row per group and score value or bin)."""
+already-aggregated tables with at most ten rows per group (histogram bins)."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabscore.operators.rank import running_sum
+
 N_BINS = 10
 EMPTY_BIN_SHARE = 0.0001
 
@@ -57,15 +59,15 @@ def psi_against_baseline(df: DataFrame, group: str, time: str, prob: str,
 def auc_by_group(df: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
     """Exact ROC AUC per group (ties count half): for each group, the share of
     (positive, negative) pairs ranked correctly. Rows are first counted per (group,
-    score value); a running count of negatives per group then gives every positive's
-    number of lower-scored negatives, so no pairs are ever formed."""
+    score value); a distributed running count of negatives per group then gives every
+    positive's number of lower-scored negatives, so no pairs are ever formed and no
+    group's scores need to fit in one task."""
     group = list(group)
     per_score = df.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
-    w = Window.partitionBy(*group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = running_sum(per_score, group, [F.col(score)], F.col("neg"), "neg_below", inclusive=False)
     won = F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))
     out = ranked.groupBy(*group).agg(
         F.sum("pos").cast("long").alias("n_pos"),

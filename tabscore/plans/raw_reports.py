@@ -28,6 +28,7 @@ from tabscore.operators.fit import (
     lazy_bounds,
 )
 from tabscore.operators.encode import min_max_scale
+from tabscore.operators.rank import rank_within
 from tabscore.operators.stats import pearson_matrix
 from tabscore.operators.vector import split_features
 from tabscore.plans import sqltext as S
@@ -152,10 +153,10 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         ]))
     ).filter(F.col("level").isNotNull())
     counted = pairs.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n_customers"))
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("level").cast("binary")))
-    return counted.select(
-        "column_name", "level", rank.cast("int").alias("level_rank"), "n_customers"
-    )
+    # A column may hold very many distinct (broken) values: rank them with a
+    # distributed running count rather than one window over the column.
+    ranked = rank_within(counted, ["column_name"], [F.col("level").cast("binary")], "level_rank")
+    return ranked.select("column_name", "level", F.col("level_rank").cast("int"), "n_customers")
 
 
 CATEGORY_LEVELS_SQL = f"""WITH {S.KEPT_CTE},
@@ -416,9 +417,10 @@ def payment_level_adoption_by_week(spark: SparkSession, data_dir: str) -> DataFr
     counted = lines.groupBy(utc_week_start("landed_at").alias("week_start"), "PaymentMethod").agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    week_total = F.sum("n_lines").over(Window.partitionBy("week_start"))
-    return counted.select("week_start", "PaymentMethod", "n_lines",
-                          (F.col("n_lines") / week_total).alias("share"))
+    # Week totals: one row per week, joined back (no window over a week's values).
+    totals = counted.groupBy("week_start").agg(F.sum("n_lines").alias("week_lines"))
+    return counted.join(totals, "week_start").select(
+        "week_start", "PaymentMethod", "n_lines", (F.col("n_lines") / F.col("week_lines")).alias("share"))
 
 
 PAYMENT_LEVEL_ADOPTION_BY_WEEK_SQL = f"""WITH {S.LINES_CTE},

@@ -287,3 +287,17 @@ def test_merge_latest_is_idempotent_and_matches_one_pass(spark):
         step = merge_latest(step, part)  # merging the same run again changes nothing
     assert sorted(map(tuple, step.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
     assert all(math.isfinite(r["n_runs"]) for r in one_pass.collect())
+
+
+def test_running_sum_spans_slices(spark):
+    from tabscore.operators.rank import rank_within, running_sum
+
+    rnd = random.Random(9)
+    rows = [("hot" if i % 5 else f"g{i % 3}", i, rnd.randint(0, 9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = running_sum(df, ["g"], [F.col("o")], F.col("v"), "s", inclusive=False, slices=8).collect()
+    ranks = {(r["g"], r["o"]): r["r"] for r in rank_within(df, ["g"], [F.col("o")], "r").collect()}
+    for r in got:
+        before = [v for g, o, v in rows if g == r["g"] and o < r["o"]]
+        assert r["s"] == sum(before)
+        assert ranks[(r["g"], r["o"])] == len(before) + 1
