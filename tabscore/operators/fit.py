@@ -2,8 +2,8 @@
 
 Fitting is one aggregation over the table. Bounds for a single batch are returned as
 scalar-subquery columns, so the fit runs inside the same query as the projection that
-applies it (Catalyst merges the subqueries into one aggregate and reuses the shuffle
-they share with the main plan). Bounds per batch are packed into one map, checked
+applies it (Catalyst merges the subqueries into one aggregate, computed once and
+inlined before the projection runs). Bounds per batch are packed into one map, checked
 against a size limit, and looked up by batch key. Only levels, whose number changes
 the output schema, are brought to the driver, and only after a cardinality guard.
 """
@@ -41,7 +41,8 @@ def bound_aggregates(cols: Sequence[str]) -> list[Column]:
 
 
 def lazy_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[Column, Column]]:
-    """Bounds of each column over the whole table as scalar-subquery columns."""
+    """Bounds of each column over the whole table as scalar-subquery columns. The
+    subquery reads only the columns it fits."""
     fitted = df.agg(*bound_aggregates(cols))
     return {
         c: (fitted.select(f"min_{i}").scalar(), fitted.select(f"max_{i}").scalar())
