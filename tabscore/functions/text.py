@@ -83,9 +83,13 @@ def collapse_value(c: Column | str, old: str, new: str) -> Column:
     return F.when(c == F.lit(old), F.lit(new)).otherwise(c)
 
 
-def encode_mapping(c: Column | str, mapping: Mapping[str, int]) -> Column:
+def encode_mapping(c: Column | str, mapping: Mapping[str, int], on_unknown: str = "null") -> Column:
     """Map exact text values to integer codes. Text that is an optional sign plus
-    digits is kept as its integer; anything else, and NULL, becomes NULL."""
+    digits is kept as its integer. Other text: ``"null"`` gives NULL, ``"keep"`` keeps
+    the text (the result is then a string column, as an unmapped CASE would give),
+    ``"error"`` fails the query naming the value. NULL stays NULL."""
+    if on_unknown not in ("null", "keep", "error"):
+        raise ValueError(f"on_unknown must be 'null', 'keep' or 'error', not {on_unknown!r}")
     c = _col(c)
     expr = None
     for text, code in mapping.items():
@@ -93,4 +97,9 @@ def encode_mapping(c: Column | str, mapping: Mapping[str, int]) -> Column:
         expr = F.when(cond, F.lit(int(code))) if expr is None else expr.when(cond, F.lit(int(code)))
     numeric = c.rlike(INTEGER_PATTERN)
     expr = F.when(numeric, c.try_cast("int")) if expr is None else expr.when(numeric, c.try_cast("int"))
+    if on_unknown == "keep":
+        return F.coalesce(expr.cast("string"), c)
+    if on_unknown == "error":
+        return F.when(c.isNull() | expr.isNotNull(), expr).otherwise(
+            F.raise_error(F.concat(F.lit("unmapped value: "), c))).cast("int")
     return expr.cast("int")

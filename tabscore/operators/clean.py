@@ -41,7 +41,12 @@ def collapse_values(df: DataFrame, cols: Iterable[str], old: str, new: str) -> D
     return df.withColumns({c: collapse_value(df[f"`{c}`"], old, new) for c in cols})
 
 
-def encode_values(df: DataFrame, cols: Iterable[str], mapping: Mapping[str, int]) -> DataFrame:
+def encode_values(
+    df: DataFrame, cols: Iterable[str], mapping: Mapping[str, int], on_unknown: str = "null"
+) -> DataFrame:
     """Encode text columns as integers by an exact mapping; integer text keeps its
-    number, other text and NULL become NULL."""
-    return df.withColumns({c: encode_mapping(df[f"`{c}`"].cast("string"), mapping) for c in cols})
+    number, NULL stays NULL, other text follows ``on_unknown`` ("null", "keep" or
+    "error", see :func:`~tabscore.functions.text.encode_mapping`)."""
+    return df.withColumns({
+        c: encode_mapping(df[f"`{c}`"].cast("string"), mapping, on_unknown) for c in cols
+    })

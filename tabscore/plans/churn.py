@@ -16,9 +16,10 @@ scored rows, so each input row is read at most twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,15 @@ from tabscore.functions.text import (
 )
 from tabscore.operators.dedup import latest_per_key
 from tabscore.operators.encode import indicator_name, min_max_scale, one_hot
-from tabscore.operators.fit import FeatureSpec, batch_bounds, lazy_bounds
+from tabscore.operators.fit import (
+    FeatureSpec,
+    approx_level_counts,
+    batch_bounds,
+    bounds_table,
+    check_level_counts,
+    lazy_bounds,
+    load_spec,
+)
 
 KEY = "customerID"
 
@@ -164,3 +173,35 @@ def featurize(
     else:
         bounds = lazy_bounds(kept, SCALED_FIELDS)
     return one_hot(min_max_scale(kept, bounds), levels)
+
+
+def fit_spec_frame(raw: DataFrame, spec_id: str, fitted_at: dt.datetime | Column) -> DataFrame:
+    """The levels and bounds of a raw batch in the saved-spec layout: a 'level' row per
+    distinct non-NULL category value of the latest lines, a 'bound' row per scaled
+    field. Computed as distributed aggregates; nothing reaches the driver."""
+    kept = clean_fields(latest_lines(raw))
+    fitted = fitted_at if isinstance(fitted_at, Column) else F.lit(fitted_at).cast("timestamp")
+    levels = kept.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CATEGORY_FIELDS
+        ]))
+    ).filter(F.col("level").isNotNull()).distinct().select(
+        F.lit(spec_id).alias("spec_id"), fitted.alias("fitted_at"), "column_name",
+        F.lit("level").alias("kind"), "level",
+        F.lit(None).cast("double").alias("min_value"), F.lit(None).cast("double").alias("max_value"),
+    )
+    bounds = bounds_table(kept, SCALED_FIELDS).select(
+        F.lit(spec_id).alias("spec_id"), fitted.alias("fitted_at"), "column_name",
+        F.lit("bound").alias("kind"), F.lit(None).cast("string").alias("level"),
+        "min_value", "max_value",
+    )
+    return levels.unionByName(bounds)
+
+
+def fit_spec(raw: DataFrame, spec_id: str = "fitted") -> FeatureSpec:
+    """Fit the levels and bounds of a raw batch and return them as a
+    :class:`FeatureSpec`, to score later batches with the same feature definition.
+    Only the fitted values (bounded by the level guard's limit) reach the driver."""
+    check_level_counts(approx_level_counts(clean_fields(latest_lines(raw)), CATEGORY_FIELDS))
+    rows = fit_spec_frame(raw, spec_id, F.current_timestamp())
+    return load_spec(rows, spec_id)

@@ -9,16 +9,15 @@ any shuffle, and no report gathers a whole group into one task.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.text import is_blank
 from tabscore.functions.time import MICROS_PER_DAY, utc_date, utc_week_start
 from tabscore.operators.dedup import any_per_key
-from tabscore.operators.encode import one_hot
+from tabscore.operators.encode import min_max_scale, one_hot
 from tabscore.operators.fit import (
     DEFAULT_MAX_LEVELS,
     SPEC_SCHEMA,
@@ -27,7 +26,6 @@ from tabscore.operators.fit import (
     fit_levels,
     lazy_bounds,
 )
-from tabscore.operators.encode import min_max_scale
 from tabscore.operators.rank import rank_within
 from tabscore.operators.stats import pearson_matrix
 from tabscore.operators.vector import split_features
@@ -43,6 +41,7 @@ from tabscore.plans.churn import (
     clean_fields,
     distinct_lines,
     featurize,
+    fit_spec_frame,
     latest_lines,
 )
 from tabscore.plans.validation import VALIDATION_CTES, failing_lines
@@ -194,29 +193,6 @@ SPEC_ID = "fit-current"
 SPEC_STORE = "feature_specs"
 
 
-def fit_spec_frame(raw: DataFrame, spec_id: str, fitted_at: dt.datetime | Column) -> DataFrame:
-    """The levels and bounds of a raw batch in the saved-spec layout: a 'level' row per
-    distinct non-NULL category value of the latest lines, a 'bound' row per scaled
-    field. Computed as distributed aggregates; nothing reaches the driver."""
-    kept = clean_fields(latest_lines(raw))
-    fitted = fitted_at if isinstance(fitted_at, Column) else F.lit(fitted_at).cast("timestamp")
-    levels = kept.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CATEGORY_FIELDS
-        ]))
-    ).filter(F.col("level").isNotNull()).distinct().select(
-        F.lit(spec_id).alias("spec_id"), fitted.alias("fitted_at"), "column_name",
-        F.lit("level").alias("kind"), "level",
-        F.lit(None).cast("double").alias("min_value"), F.lit(None).cast("double").alias("max_value"),
-    )
-    bounds = bounds_table(kept, SCALED_FIELDS).select(
-        F.lit(spec_id).alias("spec_id"), fitted.alias("fitted_at"), "column_name",
-        F.lit("bound").alias("kind"), F.lit(None).cast("string").alias("level"),
-        "min_value", "max_value",
-    )
-    return levels.unionByName(bounds)
-
-
 def save_spec(spec: DataFrame, location: str) -> None:
     """Store spec rows under ``location`` partitioned by spec_id, replacing only the
     specs being saved, so later runs read them with :func:`~tabscore.operators.fit.load_spec`."""

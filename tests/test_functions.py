@@ -81,3 +81,13 @@ def test_run_time_from_archive_key(spark):
     got = _one_col(spark, keys, run_time_from_key)
     assert got[0] == dt.datetime(2026, 1, 5, 3, 15, 0)
     assert got[1:] == [None, None, None]
+
+
+def test_unknown_values_can_be_kept_or_rejected(spark):
+    keep = _one_col(spark, ["Yes", "yes", None, "2"],
+                    lambda c: encode_mapping(c, {"Yes": 1, "No": 0}, on_unknown="keep"))
+    assert keep == ["1", "yes", None, "2"]
+    ok = _one_col(spark, ["Yes", None], lambda c: encode_mapping(c, {"Yes": 1}, on_unknown="error"))
+    assert ok == [1, None]
+    with pytest.raises(Exception, match="unmapped value: maybe"):
+        _one_col(spark, ["maybe"], lambda c: encode_mapping(c, {"Yes": 1}, on_unknown="error"))

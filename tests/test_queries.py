@@ -175,3 +175,17 @@ def test_level_guard_stops_wide_encoding(spark, tmp_dir):
     assert guard["Contract"]["too_many"] and not guard["PaymentMethod"]["too_many"]
     with pytest.raises(ValueError, match="Contract"):
         raw_reports.one_hot_fitted_levels(spark, tmp_dir)
+
+
+def test_saved_spec_scores_like_the_fitted_batch(spark):
+    from tabscore.plans.churn import featurize, fit_spec
+
+    raw = spark.read.parquet(os.path.join(folder("sf0.001"), "churn_raw.parquet"))
+    valid = raw.filter(F.col("InternetService").isin("DSL", "Fiber optic", "No")
+                       & F.col("Contract").isin("Month-to-month", "One year", "Two year")
+                       & F.col("PaymentMethod").isin("Bank transfer", "Credit card", "Electronic check", "Mailed check"))
+    spec = fit_spec(valid)
+    assert spec.levels["Contract"] == ["Month-to-month", "One year", "Two year"]
+    fitted = sorted(map(tuple, featurize(valid).collect()), key=str)
+    saved = sorted(map(tuple, featurize(valid, spec).collect()), key=str)
+    assert fitted == saved
