@@ -376,9 +376,10 @@ def daily_backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "landing_day") -> None:
-    """Write ``df`` partitioned by day, replacing only the days present in ``df``."""
-    (df.repartition(day_col, KEY)
-       .write.mode("overwrite")
+    """Write ``df`` partitioned by day, replacing only the days present in ``df``.
+    The scores arrive hash-partitioned by (day, customer) from the deduplication, so
+    no further shuffle is added before the write."""
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(path))
