@@ -41,8 +41,8 @@ def latest_per_key(
 
 def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one arbitrary row per distinct value of ``keys``; all columns of a kept row
-    come from the same input row. This is the reference behaviour when no ordering
-    is given."""
+    come from the same input row. For batches where no ordering between repeats is
+    known or wanted."""
     return df.dropDuplicates(list(keys))
 
 

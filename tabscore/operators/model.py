@@ -1,6 +1,6 @@
 """Scoring feature rows with a pre-trained model.
 
-Two paths give the same contract (key, prediction int, optional churn_probability):
+Two paths give the same output (key, prediction int, optional churn_probability):
 
 * :func:`score_linear` evaluates a stored linear/logistic model as a native
   expression. The coefficients (one row per feature) are read once on the driver and
