@@ -134,7 +134,7 @@ def test_threshold_label_is_strict_and_nan_safe(spark):
     assert [r[0] for r in df.select(threshold_label("p", 0.5)).collect()] == [0, 1, 0, 0]
 
 
-# Stand-in models for the scoring contract (made up for the tests).
+# Stand-in models for the scoring interface (made up for the tests).
 W = np.array([0.5, -1.0, 2.0])
 B = -0.25
 
