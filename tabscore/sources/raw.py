@@ -38,15 +38,18 @@ def bind_by_name(df: DataFrame, schema: T.StructType, carry: Sequence[str] = ())
     )
 
 
-def read_csv_text(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files with a header, every column as text, and bind the declared
     fields by header name. Quotes are escaped by doubling; surrounding spaces and
-    long quoted values are kept whole."""
+    long quoted values are kept whole. ``multi_line`` allows quoted values that
+    span lines, at the price of reading each file in a single task."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
