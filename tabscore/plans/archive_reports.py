@@ -22,6 +22,8 @@ from tabscore.session import new_run_dir, read_table
 log = logging.getLogger(__name__)
 
 KEY = "customerID"
+# Largest number of candidate run pairs sent to every task in rerun detection.
+MAX_BROADCAST_PAIRS = 100_000
 PRED_COLS = ["archive_key", "customerID", "prediction", "churn_probability"]
 
 
@@ -267,9 +269,14 @@ def rerun_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(F.col("x.archive_key").alias("archive_key"), F.col("y.archive_key").alias("original_key"),
              F.col("y.run_at").alias("orig_at"), F.col("x.n_rows").alias("n_rows"))
     # Row-for-row check of candidate pairs: the rows of the later run missing from the
-    # earlier one must be none (equal counts make the sets equal).
+    # earlier one must be none (equal counts make the sets equal). Candidate pairs are
+    # few (about one per run); they are broadcast when their counted size allows, so
+    # a large run is not gathered into one task by the join on its key.
     left = arch.select("archive_key", KEY, "prediction", "churn_probability")
-    pair_rows = cand.select("archive_key", "original_key").join(left, "archive_key")
+    pairs = cand.select("archive_key", "original_key")
+    if pairs.count() <= MAX_BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
+    pair_rows = pairs.join(left, "archive_key")
     orig = left.withColumnRenamed("archive_key", "original_key")
     missing = pair_rows.alias("p").join(
         orig.alias("o"),
