@@ -9,9 +9,10 @@ batch of raw lines into the 27-column feature table (key + 26 numeric features):
 4. min-max scale tenure and both charges with bounds fitted on the kept rows.
 
 All of it is one lazy plan: one shuffle for the deduplication, projections, and one
-aggregate for the bounds as a scalar subquery. The subquery repeats the
-deduplication over only the columns it needs; a job that writes its output keeps the
-scored rows, so each input row is read at most twice.
+aggregate for the bounds as a scalar subquery. Left lazy, the subquery repeats the
+deduplication over the columns it needs; batch jobs pass ``materialize=True`` so the
+cleaned latest lines are checkpointed once and both the fit and the features read
+them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from tabscore.operators.fit import (
     lazy_bounds,
     load_spec,
 )
+from tabscore.session import shared_dir
 
 KEY = "customerID"
 
@@ -154,10 +156,15 @@ def featurize(
     spec: FeatureSpec | None = None,
     batch: Sequence[str] = (),
     keep: Sequence[str] = (),
+    materialize: bool = False,
 ) -> DataFrame:
     """Raw lines -> feature table (``batch`` columns, ``keep`` columns, customerID and
     the features).
 
+    With ``materialize`` the cleaned latest lines are checkpointed once in the shared
+    folder (this runs a job now): fitting and applying then read that table instead
+    of each deduplicating the raw input.
+
     Without ``spec`` the documented levels are used and bounds are fitted on the kept
     rows of each batch (of the whole table when ``batch`` is empty). With ``spec`` its
     levels and bounds are applied as given: unseen levels give all zeros and scaling
@@ -165,6 +172,9 @@ def featurize(
     batch = list(batch)
     kept = clean_fields(latest_lines(raw, batch))
     kept = kept.select(*batch, *[c for c in keep if c not in batch], *BASE_FEATURES, *CATEGORY_FIELDS)
+    if materialize:
+        shared_dir(kept.sparkSession)
+        kept = kept.checkpoint(eager=True)
     levels = CATEGORY_LEVELS if spec is None else {c: spec.levels.get(c, []) for c in CATEGORY_FIELDS}
     if spec is not None:
         bounds = {c: spec.bounds.get(c, (None, None)) for c in SCALED_FIELDS}

@@ -234,7 +234,7 @@ SELECT 'fit-current', t.fitted_at, column_name, 'bound', CAST(NULL AS VARCHAR),
 
 def split_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """customerID and the 26 features, in table order, packed into one array<double>."""
-    return split_features(featurize(_raw(spark, data_dir)), key=KEY)
+    return split_features(featurize(_raw(spark, data_dir), materialize=True), key=KEY)
 
 
 def _split_sql() -> str:
@@ -423,7 +423,7 @@ APPROX_DISTINCT_CUSTOMERS_BY_DAY_SQL = """SELECT CAST(landed_at AT TIME ZONE 'UT
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of every feature column,
     all in one aggregation pass over the feature table."""
-    feats = featurize(_raw(spark, data_dir))
+    feats = featurize(_raw(spark, data_dir), materialize=True)
     names = [c for c in feats.columns if c != KEY]
     aggs = []
     for i, c in enumerate(names):
@@ -462,7 +462,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of feature columns over the rows where both
     are present; NULL with fewer than two rows or a constant column. One pass: each
     task reduces its rows to co-moment matrices, Spark sums them."""
-    feats = featurize(_raw(spark, data_dir))
+    feats = featurize(_raw(spark, data_dir), materialize=True)
     return pearson_matrix(feats, [c for c in feats.columns if c != KEY])
 
 

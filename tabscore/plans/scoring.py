@@ -55,8 +55,10 @@ def model(spark: SparkSession, data_dir: str, version: str) -> LinearModel:
 
 
 def score_raw(raw: DataFrame, mdl: LinearModel, spec=None) -> DataFrame:
-    """Featurize a raw batch and score every kept customer (the NULL key included)."""
-    return score_linear(featurize(raw, spec), mdl)
+    """Featurize a raw batch and score every kept customer (the NULL key included).
+    When bounds are fitted, the cleaned latest lines are materialized once so the fit
+    and the scoring do not each deduplicate the raw input."""
+    return score_linear(featurize(raw, spec, materialize=spec is None), mdl)
 
 
 def run_scoring(
@@ -92,7 +94,7 @@ def run_sinks(spark: SparkSession, name: str) -> Sinks:
 def churn_featurize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the whole raw batch: latest line per customer, cleaned,
     documented levels one-hot encoded, tenure and charges min-max scaled."""
-    return featurize(raw_table(spark, data_dir))
+    return featurize(raw_table(spark, data_dir), materialize=True)
 
 
 CHURN_FEATURIZE_SQL = f"""WITH {S.KEPT_CTE},
@@ -140,7 +142,7 @@ PREDICT_LABEL_ONLY_MODEL_SQL = _predict_sql(LABEL_MODEL, "label")
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of the labels of the three stored model versions on the same
     feature rows, one row per pair of versions."""
-    feats = featurize(raw_table(spark, data_dir))
+    feats = featurize(raw_table(spark, data_dir), materialize=True)
     versions = sorted([PRODUCTION_MODEL, CLASSIFIER_MODEL, LABEL_MODEL], key=lambda v: v.encode())
     # The three labels are projections of the same feature rows, side by side.
     exprs = []
@@ -224,7 +226,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_table(spark, data_dir)
     sinks = run_sinks(spark, "run_counts")
     kept = latest_lines(raw)
-    feats = featurize(raw)
+    feats = featurize(raw, materialize=True)
     scored = score_linear(feats, model(spark, data_dir, PRODUCTION_MODEL))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -367,7 +369,7 @@ def daily_backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     (deduplication and bounds per day), writing one output partition per day; only
     the days being backfilled are replaced."""
     raw = raw_table(spark, data_dir).withColumn("landing_day", utc_date("landed_at"))
-    feats = featurize(raw, batch=["landing_day"])
+    feats = featurize(raw, batch=["landing_day"], materialize=True)
     scored = score_linear(feats, model(spark, data_dir, PRODUCTION_MODEL),
                           key=["landing_day", KEY])
     out = f"{new_run_dir(spark, 'daily_backfill_scores')}/scores"
