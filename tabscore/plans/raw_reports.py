@@ -428,11 +428,9 @@ def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = []
     for i, c in enumerate(names):
         x = F.col(f"`{c}`").cast("double")
-        n = F.count(x)
-        mean = F.avg(x)
+        # stddev_samp merges moments stably and gives NULL for fewer than two values.
         aggs += [
-            n.alias(f"n{i}"), mean.alias(f"m{i}"),
-            F.when(n >= 2, F.sqrt(F.try_divide(F.sum((x * x)) - n * mean * mean, n - 1))).alias(f"v{i}"),
+            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"v{i}"),
             F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
         ]
     wide = feats.agg(*aggs)
