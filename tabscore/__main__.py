@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from tabscore.operators.fit import load_spec
 from tabscore.operators.model import load_linear_model
-from tabscore.plans.scoring import PRODUCTION_MODEL, run_scoring, score_raw
+from tabscore.plans.scoring import PRODUCTION_MODEL, run_scoring, score_raw, score_with_python_model
 from tabscore.session import read_table
 from tabscore.sinks.files import Sinks
 from tabscore.streaming.arrival import score_on_arrival
@@ -34,6 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("score", help="score one raw batch and publish")
     s.add_argument("--tables", required=True, help="folder with churn_raw, model_coefficients, feature_spec")
     s.add_argument("--model", default=PRODUCTION_MODEL, help="model_version to score with")
+    s.add_argument("--model-pickle", default=None,
+                   help="score with the pickled Python model at this path instead")
     s.add_argument("--spec", default=None, help="saved spec_id to apply instead of fitting")
     s.add_argument("--export", required=True, help="CSV export path (replaced)")
     s.add_argument("--archive", default=None, help="archive location (skipped when absent)")
@@ -53,18 +55,37 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _pickle_loader(path: str):
+    """A loader for the pickled model at ``path`` (a path the caller named; unpickling
+    runs code, so no other source is read)."""
+
+    def load():
+        import pickle
+
+        with open(path, "rb") as f:
+            return pickle.load(f)
+
+    return load
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"tabscore-{args.command}").getOrCreate()
-    model = load_linear_model(read_table(spark, args.tables, "model_coefficients"), args.model)
     spec = load_spec(read_table(spark, args.tables, "feature_spec"), args.spec) if args.spec else None
+    pickled = getattr(args, "model_pickle", None)
+    model = None if pickled else load_linear_model(
+        read_table(spark, args.tables, "model_coefficients"), args.model)
     if args.command == "score":
         run_time = (dt.datetime.fromisoformat(args.run_time).replace(tzinfo=dt.timezone.utc)
                     if args.run_time else dt.datetime.now(dt.timezone.utc))
         sinks = Sinks(export_path=args.export, archive_location=args.archive, table=args.table,
                       jdbc_url=args.jdbc_url)
-        scored = score_raw(read_table(spark, args.tables, "churn_raw"), model, spec)
+        raw = read_table(spark, args.tables, "churn_raw")
+        if pickled:
+            scored = score_with_python_model(raw, _pickle_loader(pickled), spec)
+        else:
+            scored = score_raw(raw, model, spec)
         published = run_scoring(scored, sinks, run_time)
         logging.info("scored %d customers", published.count())
     else:

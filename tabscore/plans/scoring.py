@@ -21,9 +21,11 @@ from tabscore.operators.model import (
     LinearModel,
     linear_score,
     load_linear_model,
+    predict_batch,
     score_linear,
     threshold_label,
 )
+from tabscore.operators.vector import split_features
 from tabscore.plans import sqltext as S
 from tabscore.plans.churn import KEY, feature_columns, featurize, latest_lines
 from tabscore.plans.validation import VALIDATION_CTES, quarantine
@@ -61,6 +63,21 @@ def score_raw(raw: DataFrame, mdl: LinearModel, spec=None) -> DataFrame:
     return score_linear(featurize(raw, spec, materialize=spec is None), mdl)
 
 
+def score_with_python_model(
+    raw: DataFrame,
+    load_model,
+    spec=None,
+    with_probability: bool = True,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Featurize a raw batch and score it with any Python model object (``predict``,
+    optionally ``predict_proba``) returned by ``load_model``, on Arrow batches in the
+    executors: the feature vector is the 26 features in table order."""
+    feats = featurize(raw, spec, materialize=spec is None)
+    return predict_batch(split_features(feats, key=KEY), load_model, key=KEY,
+                         with_probability=with_probability, threshold=threshold)
+
+
 def run_scoring(
     scored: DataFrame,
     sinks: Sinks,

@@ -301,3 +301,32 @@ def test_running_sum_spans_slices(spark):
         before = [v for g, o, v in rows if g == r["g"] and o < r["o"]]
         assert r["s"] == sum(before)
         assert ranks[(r["g"], r["o"])] == len(before) + 1
+
+
+def test_python_model_scores_the_feature_table_like_the_native_path(spark):
+    import os
+
+    from conftest import data_root
+    from tabscore.plans.scoring import score_raw, score_with_python_model
+
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "churn_raw.parquet"))
+    weights = (("tenure", -2.0), ("MonthlyCharges", 1.25), ("Contract_Month-to-month", 1.0))
+    lin = LinearModel("t", "probability", 0.5, -0.5, weights)
+    native = {r["customerID"]: r["churn_probability"] for r in score_raw(raw, lin).collect()}
+    got = {r["customerID"]: r["churn_probability"]
+           for r in score_with_python_model(raw, LinearStandIn).collect()}
+    assert got.keys() == native.keys()
+    for k, p in native.items():
+        assert (p is None and got[k] is None) or got[k] == pytest.approx(p, rel=1e-9)
+
+
+# Column positions of tenure, MonthlyCharges and Contract_Month-to-month in the vector.
+STAND_IN_COLUMNS = (4, 14, 19)
+
+
+class LinearStandIn:
+    """Made-up model over the 26-feature vector, same weights as the native check."""
+
+    def predict(self, x):
+        z = -0.5 - 2.0 * x[:, STAND_IN_COLUMNS[0]] + 1.25 * x[:, STAND_IN_COLUMNS[1]] + x[:, STAND_IN_COLUMNS[2]]
+        return 1.0 / (1.0 + np.exp(-z))
