@@ -141,7 +141,8 @@ def _calibrated(model: LanguageModel, held: list[tuple[int, np.ndarray, np.ndarr
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            counts = sum(np.bincount(b, minlength=1 << _BUCKET_BITS) for b in subwords(text or ""))
+            counts = sum((np.bincount(b, minlength=1 << _BUCKET_BITS) for b in subwords(text or "")),
+                         np.zeros(1 << _BUCKET_BITS, np.int64))
             buckets = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang]), pa.array([buckets.astype(np.int32)]), pa.array([counts[buckets].astype(np.int64)])],
