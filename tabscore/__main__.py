@@ -22,9 +22,11 @@ from pyspark.sql import SparkSession
 
 from tabscore.operators.fit import load_spec
 from tabscore.operators.model import load_linear_model
+from tabscore.plans.churn import LANDING_FIELDS, RAW_TEXT_SCHEMA
 from tabscore.plans.scoring import PRODUCTION_MODEL, run_scoring, score_raw, score_with_python_model
 from tabscore.session import read_table
 from tabscore.sinks.files import Sinks
+from tabscore.sources.raw import read_csv_text
 from tabscore.streaming.arrival import score_on_arrival
 
 
@@ -33,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     s = sub.add_parser("score", help="score one raw batch and publish")
     s.add_argument("--tables", required=True, help="folder with churn_raw, model_coefficients, feature_spec")
+    s.add_argument("--csv", default=None, help="score the landed CSV files at this path instead of churn_raw")
     s.add_argument("--model", default=PRODUCTION_MODEL, help="model_version to score with")
     s.add_argument("--model-pickle", default=None,
                    help="score with the pickled Python model at this path instead")
@@ -77,11 +80,13 @@ def main(argv: list[str] | None = None) -> int:
     model = None if pickled else load_linear_model(
         read_table(spark, args.tables, "model_coefficients"), args.model)
     if args.command == "score":
-        run_time = (dt.datetime.fromisoformat(args.run_time).replace(tzinfo=dt.timezone.utc)
-                    if args.run_time else dt.datetime.now(dt.timezone.utc))
+        run_time = dt.datetime.fromisoformat(args.run_time) if args.run_time else dt.datetime.now(dt.timezone.utc)
+        if run_time.tzinfo is None:
+            run_time = run_time.replace(tzinfo=dt.timezone.utc)
         sinks = Sinks(export_path=args.export, archive_location=args.archive, table=args.table,
                       jdbc_url=args.jdbc_url)
-        raw = read_table(spark, args.tables, "churn_raw")
+        raw = (read_csv_text(spark, args.csv, RAW_TEXT_SCHEMA, [name for name, _ in LANDING_FIELDS]) if args.csv
+               else read_table(spark, args.tables, "churn_raw"))
         if pickled:
             scored = score_with_python_model(raw, _pickle_loader(pickled), spec)
         else:

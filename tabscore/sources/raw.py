@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabscore.sources.csv_files import csv_records, landed_texts
+
 log = logging.getLogger(__name__)
 
 
@@ -39,28 +41,26 @@ def bind_by_name(df: DataFrame, schema: T.StructType, carry: Sequence[str] = ())
 
 
 def read_csv_text(
-    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, multi_line: bool = False
+    spark: SparkSession, path: str | Sequence[str], schema: T.StructType, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Read CSV files with a header, every column as text, and bind the declared
-    fields by header name. Quotes are escaped by doubling; surrounding spaces and
-    long quoted values are kept whole. ``multi_line`` allows quoted values that
-    span lines, at the price of reading each file in a single task."""
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return bind_by_name(df, schema)
+    """Read CSV files, each by its own header, and bind the declared fields by name.
+
+    ``carry`` may name ``source_file``, ``line_no`` (record number, the header is 1),
+    ``landing_id``, ``landed_at`` and ``extracted_at`` (unknown: NULL). Fails naming the
+    fields and file where a header lacks any; quoted values are kept whole."""
+    files = landed_texts(spark, path)
+    names = [f.name for f in schema.fields]
+    lacking = csv_records(files, names, header_only=True).where(F.size("missing") > 0).select("source_file", "missing").first()
+    if lacking:
+        raise ValueError(f"declared fields missing from {lacking['source_file']}: {list(lacking['missing'])}")
+    records = (csv_records(files, names).where("position > 0")
+               .withColumns({"line_no": F.col("position") + 1, "extracted_at": F.lit(None).cast("timestamp")}))
+    return bind_by_name(records, schema, carry)
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType, carry: Sequence[str]) -> DataFrame:
     if fmt == "csv":
-        df = read_csv_text(spark, path, schema)
-        return df
+        return read_csv_text(spark, path, schema, carry)
     return bind_by_name(spark.read.format(fmt).load(path), schema, carry)
 
 

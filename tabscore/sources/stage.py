@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Reading an unquoted empty field as this marks it NULL; a quoted one stays empty text.
+NO_VALUE = "\x00"
+
+
 class StageMissing(FileNotFoundError):
     """A stage table or one of its required columns does not exist."""
 
@@ -28,7 +32,8 @@ def read_stage(
     Declared columns that are absent and not required come back as NULL."""
     try:
         if fmt == "csv":
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+                   .option("multiLine", True).option("nullValue", NO_VALUE).csv(path))
         else:
             raw = spark.read.format(fmt).load(path)
     except AnalysisException as err:
