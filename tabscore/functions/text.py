@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 
 # A decimal number with optional sign, fraction and exponent: 12, -1, 12.7, .5, 1., 1e20.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The same surrounded by optional ASCII white space. Spark's casts from text to
 # numbers skip surrounding white space themselves, so a value that matches can be
 # cast as it is.
 PADDED_DECIMAL_PATTERN = (r"^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                          r"[ \t\n\x0B\f\r]*$")
+                          r"[ \t\n\x0B\f\r]*\z")
 
 # An integer written as an optional sign followed by digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -64,9 +64,10 @@ def parse_int_trunc(c: Column | str) -> Column:
 
 def parse_float32(c: Column | str) -> Column:
     """Read text as a decimal number rounded to 32-bit float precision, returned as a
-    double ('70.35' -> 70.3499984741211, '$70.35' -> NULL)."""
+    double ('70.35' -> 70.3499984741211, '$70.35' -> NULL); NULL beyond the float range."""
     c = _col(c)
-    return F.when(c.rlike(PADDED_DECIMAL_PATTERN), c.try_cast("float")).cast("double")
+    value = F.when(c.rlike(PADDED_DECIMAL_PATTERN), c.try_cast("float")).cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_numeric_text(c: Column | str) -> Column:

@@ -3,8 +3,7 @@
 Fitting is one aggregation over the table. Bounds for a single batch are returned as
 scalar-subquery columns, so the fit runs inside the same query as the projection that
 applies it (Catalyst merges the subqueries into one aggregate, computed once and
-inlined before the projection runs). Bounds per batch are packed into one map, checked
-against a size limit, and looked up by batch key. Only levels, whose number changes
+inlined before the projection runs). Bounds per batch are joined on the batch key. Only levels, whose number changes
 the output schema, are brought to the driver, and only after a cardinality guard.
 """
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_MAX_LEVELS = 50
-DEFAULT_MAX_BATCHES = 100_000
 
 
 def _fit_value(c: str) -> Column:
@@ -65,60 +63,33 @@ def bounds_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return fitted.select(F.inline(F.array(*rows)))
 
 
-def batch_bounds(
-    df: DataFrame,
-    cols: Sequence[str],
-    by: Sequence[str],
-    max_batches: int = DEFAULT_MAX_BATCHES,
-) -> dict[str, tuple[Column, Column]]:
-    """Bounds of each column per batch (the values of ``by``, never NULL), as columns
-    that look up the row's own batch. The fit is one aggregation per batch, packed
-    into a single map subquery; more than ``max_batches`` batches fails the query
-    rather than shipping an unbounded map to every task."""
-    by = list(by)
-    per_batch = df.groupBy(*[F.col(f"`{b}`") for b in by]).agg(*bound_aggregates(cols))
-    key_of = (lambda: F.col(f"`{by[0]}`")) if len(by) == 1 else (
-        lambda: F.struct(*[F.col(f"`{b}`") for b in by])
-    )
-    value = F.struct(*[F.col(f"min_{i}") for i in range(len(cols))],
-                     *[F.col(f"max_{i}") for i in range(len(cols))])
-    packed = per_batch.agg(
-        F.when(
-            F.count(F.lit(1)) > F.lit(max_batches),
-            F.raise_error(F.lit(f"more than {max_batches} batches to fit bounds for")),
-        ).otherwise(F.map_from_entries(F.collect_list(F.struct(key_of(), value)))).alias("m")
-    ).scalar()
-    mine = F.try_element_at(packed, key_of())
-    return {
-        c: (mine.getField(f"min_{i}"), mine.getField(f"max_{i}"))
-        for i, c in enumerate(cols)
-    }
+def with_batch_bounds(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
+    """Join to each row the bounds of its batch (the values of ``by``, never NULL).
+    Returns the joined table, whose new columns start with ``__bound_``, and the bounds
+    as columns of it."""
+    fitted = df.groupBy(*[F.col(f"`{b}`") for b in by]).agg(*bound_aggregates(cols))
+    fitted = fitted.select(*[F.col(f"`{b}`") for b in by],
+                           *[F.col(f"{end}_{i}").alias(f"__bound_{end}_{i}") for i in range(len(cols)) for end in ("min", "max")])
+    return df.join(fitted, list(by)), {
+        c: (F.col(f"__bound_min_{i}"), F.col(f"__bound_max_{i}")) for i, c in enumerate(cols)}
 
 
-def approx_level_counts(
-    df: DataFrame, cols: Sequence[str], max_levels: int = DEFAULT_MAX_LEVELS
-) -> dict[str, int]:
-    """Number of distinct non-NULL values per column: a HyperLogLog estimate (1%
-    relative error) in one pass; columns whose estimate is within twice
-    ``max_levels`` are then counted exactly from their (small) value sets."""
-    est = df.agg(
-        *[F.approx_count_distinct(F.col(f"`{c}`"), 0.01).alias(f"e{i}") for i, c in enumerate(cols)]
-    ).first()
-    counts = {c: int(est[f"e{i}"]) for i, c in enumerate(cols)}
-    small = [c for c in cols if counts[c] <= 2 * max_levels]
-    if small:
-        exact = df.agg(
-            *[F.size(F.collect_set(F.col(f"`{c}`"))).alias(f"x{i}") for i, c in enumerate(small)]
-        ).first()
-        counts.update({c: int(exact[f"x{i}"]) for i, c in enumerate(small)})
-    return counts
+def level_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Exact number of distinct non-NULL values per column, counted from the distinct
+    (column, value) rows."""
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols]))).where("value is not null")
+    found = {r["name"]: r["count"] for r in values.distinct().groupBy("name").count().collect()}
+    return {c: found.get(c, 0) for c in cols}
 
 
 def check_level_counts(counts: Mapping[str, int], max_levels: int = DEFAULT_MAX_LEVELS) -> None:
     """Stop an encoding job whose columns have more than ``max_levels`` levels."""
     wide = {c: n for c, n in counts.items() if n > max_levels}
     if wide:
-        names = ", ".join(f"{c} (~{n} levels)" for c, n in wide.items())
+        names = ", ".join(f"{c} ({n} levels)" for c, n in wide.items())
         raise ValueError(f"too many levels to one-hot encode, limit {max_levels}: {names}")
 
 
@@ -127,7 +98,7 @@ def fit_levels(
 ) -> dict[str, list[str]]:
     """Distinct non-NULL values of each column, sorted by Unicode code point. The
     cardinality guard runs first, so only bounded value lists reach the driver."""
-    check_level_counts(approx_level_counts(df, cols, max_levels), max_levels)
+    check_level_counts(level_counts(df, cols), max_levels)
     row = df.agg(
         *[F.sort_array(F.collect_set(F.col(f"`{c}`").cast("string"))).alias(f"l{i}")
           for i, c in enumerate(cols)]
@@ -164,22 +135,17 @@ SPEC_SCHEMA = T.StructType([
     T.StructField("max_value", T.DoubleType()),
 ])
 
-MAX_SPEC_ROWS = 100_000
-
-
-def load_spec(spec_rows: DataFrame, spec_id: str) -> FeatureSpec:
+def load_spec(spec_rows: DataFrame, spec_id: str, features: Sequence[str] | None = None) -> FeatureSpec:
     """Read one saved spec from a table of spec rows; fails when ``spec_id`` is absent.
-    Spec tables are small (levels plus one row per bound); the read is capped."""
-    rows = (
-        spec_rows.filter(F.col("spec_id") == F.lit(spec_id))
-        .select("column_name", "kind", "level", "min_value", "max_value")
-        .limit(MAX_SPEC_ROWS + 1)
-        .collect()
-    )
+    With ``features``, the names a model lists, only their levels are read, however many
+    the spec holds."""
+    rows = spec_rows.filter(F.col("spec_id") == F.lit(spec_id)).select("column_name", "kind", "level", "min_value", "max_value")
+    if features is not None:
+        named = F.concat_ws("_", "column_name", F.replace("level", F.lit(" "), F.lit("_")))
+        rows = rows.filter((F.col("kind") != "level") | named.isin(list(features)))
+    rows = rows.collect()
     if not rows:
         raise ValueError(f"feature spec {spec_id!r} not found")
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"feature spec {spec_id!r} has more than {MAX_SPEC_ROWS} rows")
     spec = FeatureSpec()
     for r in rows:
         if r["kind"] == "level":

@@ -6,8 +6,7 @@ Two paths give the same output (key, prediction int, optional churn_probability)
   expression. The coefficients (one row per feature) are read once on the driver and
   inlined; the rows never leave the JVM.
 * :func:`predict_batch` runs any Python model object with ``predict`` (and optionally
-  ``predict_proba``) on Arrow batches inside the executors, loading it once per task
-  with a caller-supplied loader. This is the path for opaque pickled models.
+  ``predict_proba``) on Arrow batches inside the executors. This is the path for opaque pickled models.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTERCEPT = "(intercept)"
-MAX_MODEL_ROWS = 100_000
 OUTPUT_KINDS = ("probability", "classifier", "label")
 
 
@@ -54,13 +52,10 @@ def load_linear_model(coefficients: DataFrame, version: str) -> LinearModel:
     rows = (
         coefficients.filter(F.col("model_version") == F.lit(version))
         .select("output_kind", "label_threshold", "feature", "weight")
-        .limit(MAX_MODEL_ROWS + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"model version {version!r} not found")
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model version {version!r} has more than {MAX_MODEL_ROWS} rows")
     kinds = {r["output_kind"] for r in rows}
     thresholds = {r["label_threshold"] for r in rows}
     if len(kinds) != 1 or len(thresholds) != 1:
@@ -122,9 +117,6 @@ def score_linear(
 
 # --- arbitrary Python models on Arrow batches -------------------------------------
 
-_MODEL_CACHE: dict[int, object] = {}
-
-
 def _model_outputs(model, x: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray | None]:
     """Label and optional probability for one batch, following the model's interface:
     ``predict_proba`` gives class-1 probabilities beside ``predict``'s own labels; a
@@ -159,8 +151,8 @@ def predict_batch(
 ) -> DataFrame:
     """Score an ``array<double>`` feature column with a Python model, batch by batch.
 
-    ``load_model`` is called at most once per Python worker (the model is cached);
-    NULL features reach the model as NaN. A NaN score gives a NULL probability and
+    ``load_model`` is called once, on Spark's driver, and each Python worker unpacks the model
+    once; NULL features reach the model as NaN. A NaN score gives a NULL probability and
     label 0. ``with_probability=False`` gives the label-only layout.
 
     Executors may not be able to import the module that defines the loader and the
@@ -172,17 +164,18 @@ def predict_batch(
         module = sys.modules.get(getattr(load_model, "__module__", "") or "")
         if module is not None and module.__name__ != "__main__" and not module.__name__.startswith("pyspark"):
             cloudpickle.register_pickle_by_value(module)
-    token = id(load_model)
+    # Loaded once here and sent as bytes: workers need neither its file nor the library.
+    shipped = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(load_model()))
     fields = [T.StructField(key, df.schema[key].dataType), T.StructField("prediction", T.IntegerType())]
     if with_probability:
         fields.append(T.StructField(probability_col, T.DoubleType()))
     schema = T.StructType(fields)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _MODEL_CACHE.get(token)
-        if model is None:
-            model = load_model()
-            _MODEL_CACHE[token] = model
+        # A worker keeps the broadcast between tasks, and the model with it.
+        if not hasattr(shipped, "model"):
+            shipped.model = cloudpickle.loads(shipped.value)
+        model = shipped.model
         for pdf in batches:
             if len(pdf) == 0:
                 continue

@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 
 KEY = "customerID"
 # Largest number of candidate run pairs sent to every task in rerun detection.
-MAX_BROADCAST_PAIRS = 100_000
 PRED_COLS = ["archive_key", "customerID", "prediction", "churn_probability"]
 
 
@@ -260,39 +259,23 @@ def rerun_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(row_h1.cast("decimal(38,0)")).alias("h1"),
         F.sum(row_h2.cast("decimal(38,0)")).alias("h2"),
     ).withColumn("run_at", run_time_from_key("archive_key"))
-    cand = fp.alias("x").join(
-        fp.alias("y"),
-        (F.col("x.n_rows") == F.col("y.n_rows")) & (F.col("x.h1") == F.col("y.h1"))
-        & (F.col("x.h2") == F.col("y.h2"))
-        & ((F.col("y.run_at") < F.col("x.run_at"))
-           | ((F.col("y.run_at") == F.col("x.run_at")) & (F.col("y.archive_key") < F.col("x.archive_key")))),
-    ).select(F.col("x.archive_key").alias("archive_key"), F.col("y.archive_key").alias("original_key"),
-             F.col("y.run_at").alias("orig_at"), F.col("x.n_rows").alias("n_rows"))
-    # Row-for-row check of candidate pairs: the rows of the later run missing from the
-    # earlier one must be none (equal counts make the sets equal). Candidate pairs are
-    # few (about one per run); they are broadcast when their counted size allows, so
-    # a large run is not gathered into one task by the join on its key.
-    left = arch.select("archive_key", KEY, "prediction", "churn_probability")
-    pairs = cand.select("archive_key", "original_key")
-    if pairs.count() <= MAX_BROADCAST_PAIRS:
-        pairs = F.broadcast(pairs)
-    pair_rows = pairs.join(left, "archive_key")
-    orig = left.withColumnRenamed("archive_key", "original_key")
-    missing = pair_rows.alias("p").join(
-        orig.alias("o"),
+    # Each copy is compared with the earliest run of its fingerprint, never with all.
+    same = ["n_rows", "h1", "h2"]
+    originals = fp.groupBy(*same).agg(F.min(F.struct("run_at", "archive_key")).alias("o"))
+    cand = (fp.join(originals, same).where(F.col("run_at") > F.col("o.run_at"))
+            .select("archive_key", F.col("o.archive_key").alias("original_key"), "n_rows"))
+    # Equal counts make the sets equal if no row of the copy is missing from the original.
+    copies = arch.join(cand.select("archive_key", "original_key"), "archive_key")
+    rows = arch.withColumnRenamed("archive_key", "original_key")
+    missing = copies.alias("p").join(
+        rows.alias("o"),
         (F.col("p.original_key") == F.col("o.original_key"))
         & F.col(f"p.{KEY}").eqNullSafe(F.col(f"o.{KEY}"))
         & F.col("p.prediction").eqNullSafe(F.col("o.prediction"))
         & F.col("p.churn_probability").eqNullSafe(F.col("o.churn_probability")),
         "left_anti",
     )
-    broken = missing.select(F.col("p.archive_key").alias("archive_key"),
-                            F.col("p.original_key").alias("original_key")).distinct()
-    verified = cand.join(broken, ["archive_key", "original_key"], "left_anti")
-    first = verified.groupBy("archive_key").agg(
-        F.min_by("original_key", F.struct("orig_at", "original_key")).alias("original_key"),
-        F.first("n_rows").alias("n_rows"),
-    )
+    first = cand.join(missing.select("archive_key").distinct(), "archive_key", "left_anti")
     return first.select("archive_key", "original_key", "n_rows")
 
 

@@ -35,12 +35,12 @@ from tabscore.operators.dedup import latest_per_key
 from tabscore.operators.encode import indicator_name, min_max_scale, one_hot
 from tabscore.operators.fit import (
     FeatureSpec,
-    approx_level_counts,
-    batch_bounds,
     bounds_table,
     check_level_counts,
     lazy_bounds,
+    level_counts,
     load_spec,
+    with_batch_bounds,
 )
 from tabscore.session import shared_dir
 
@@ -179,10 +179,14 @@ def featurize(
     if spec is not None:
         bounds = {c: spec.bounds.get(c, (None, None)) for c in SCALED_FIELDS}
     elif batch:
-        bounds = batch_bounds(kept, SCALED_FIELDS, batch)
+        kept, bounds = with_batch_bounds(kept, SCALED_FIELDS, batch)
     else:
         bounds = lazy_bounds(kept, SCALED_FIELDS)
-    return one_hot(min_max_scale(kept, bounds), levels)
+    scaled = min_max_scale(kept, bounds)
+    scaled = scaled.drop(*[c for c in scaled.columns if c.startswith("__bound_")])
+    # Documented levels keep their plain names; others that read alike get a suffix.
+    levels = {c: sorted(found, key=lambda level: level not in CATEGORY_LEVELS[c]) for c, found in levels.items()}
+    return one_hot(scaled, levels, on_collision="suffix")
 
 
 def fit_spec_frame(raw: DataFrame, spec_id: str, fitted_at: dt.datetime | Column) -> DataFrame:
@@ -212,6 +216,6 @@ def fit_spec(raw: DataFrame, spec_id: str = "fitted") -> FeatureSpec:
     """Fit the levels and bounds of a raw batch and return them as a
     :class:`FeatureSpec`, to score later batches with the same feature definition.
     Only the fitted values (bounded by the level guard's limit) reach the driver."""
-    check_level_counts(approx_level_counts(clean_fields(latest_lines(raw)), CATEGORY_FIELDS))
+    check_level_counts(level_counts(clean_fields(latest_lines(raw)), CATEGORY_FIELDS))
     rows = fit_spec_frame(raw, spec_id, F.current_timestamp())
     return load_spec(rows, spec_id)

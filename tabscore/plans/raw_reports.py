@@ -21,9 +21,9 @@ from tabscore.operators.encode import min_max_scale, one_hot
 from tabscore.operators.fit import (
     DEFAULT_MAX_LEVELS,
     SPEC_SCHEMA,
-    approx_level_counts,
     bounds_table,
     fit_levels,
+    level_counts,
     lazy_bounds,
 )
 from tabscore.operators.rank import rank_within
@@ -253,7 +253,7 @@ SPLIT_FEATURE_VECTOR_SQL = _split_sql()
 def level_cardinality_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values of each category field over all raw lines
     (exact up to twice the limit), flagged when wider than the encoder accepts."""
-    counts = approx_level_counts(_raw(spark, data_dir), CATEGORY_FIELDS, DEFAULT_MAX_LEVELS)
+    counts = level_counts(_raw(spark, data_dir), CATEGORY_FIELDS)
     rows = [(c, int(counts[c]), counts[c] > DEFAULT_MAX_LEVELS) for c in CATEGORY_FIELDS]
     for c, n, wide in rows:
         if wide:

@@ -29,7 +29,7 @@ from tabscore.operators.vector import split_features
 from tabscore.plans import sqltext as S
 from tabscore.plans.churn import KEY, feature_columns, featurize, latest_lines
 from tabscore.plans.validation import VALIDATION_CTES, quarantine
-from tabscore.session import new_run_dir, read_table
+from tabscore.session import new_run_dir, read_table, shared_dir
 from tabscore.sinks.files import Sinks, archive, publish, write_csv
 from tabscore.sources.stage import read_stage
 
@@ -82,14 +82,16 @@ def run_scoring(
     scored: DataFrame,
     sinks: Sinks,
     run_time: dt.datetime | None = None,
+    rows_read: int | None = None,
 ) -> DataFrame:
     """Publish one run's predictions to every sink (the rows are computed once and
-    kept while the sinks write) and return them as read back from the export."""
+    kept while the sinks write), log the rows read, scored and loaded, and return the
+    predictions as read back from the export."""
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = publish(scored, sinks, run_time)
-        log.info("run published: export %s, archive %s, %s rows loaded",
-                 report.export_path, report.archive_key, report.rows_loaded)
+        log.info("run published: export %s, archive %s; rows: %s read, %d scored, %s loaded",
+                 report.export_path, report.archive_key, rows_read, scored.count(), report.rows_loaded)
     finally:
         scored.unpersist()
     spark = scored.sparkSession
@@ -101,8 +103,8 @@ def run_sinks(spark: SparkSession, name: str) -> Sinks:
     return Sinks(
         export_path=f"{root}/export/predictions.csv",
         archive_location=f"{root}/archive",
-        table=f"{name}_{root.rsplit('-', 1)[-1][:12]}",
-        table_location=f"{root}/table/{PREDICTIONS_TABLE}",
+        table=PREDICTIONS_TABLE,
+        table_location=f"{shared_dir(spark).rstrip('/')}/{PREDICTIONS_TABLE}",
     )
 
 
@@ -231,7 +233,7 @@ def churn_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_table(spark, data_dir)
     scored = score_raw(raw, model(spark, data_dir, PRODUCTION_MODEL))
     return run_scoring(scored, run_sinks(spark, "churn_score_batch"),
-                       dt.datetime.now(dt.timezone.utc))
+                       dt.datetime.now(dt.timezone.utc), rows_read=raw.count())
 
 
 CHURN_SCORE_BATCH_SQL = PREDICT_PROBABILITY_MODEL_SQL
@@ -248,15 +250,14 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_read = raw.count()
-        n_scored = scored.count()
+        n_kept, n_features, n_scored = kept.count(), feats.count(), scored.count()
         report = publish(scored, sinks, dt.datetime.now(dt.timezone.utc))
     finally:
         scored.unpersist()
-    # Featurizing and scoring keep exactly the deduplicated rows.
     stages = [
         ("read", n_read, len(raw.columns)),
-        ("deduplicated", n_scored, len(kept.columns)),
-        ("featurized", n_scored, len(feats.columns)),
+        ("deduplicated", n_kept, len(kept.columns)),
+        ("featurized", n_features, len(feats.columns)),
         ("scored", n_scored, len(scored.columns)),
         ("loaded", int(report.rows_loaded or 0), len(scored.columns)),
     ]
@@ -324,11 +325,12 @@ READ_STAGE_TABLE_SQL = PREDICT_PROBABILITY_MODEL_SQL
 def score_with_saved_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job with the saved feature spec: its levels and bounds are applied
     as stored (one pass over the raw batch), then scored and published."""
-    spec = load_spec(read_table(spark, data_dir, "feature_spec"), CURRENT_SPEC)
+    production = model(spark, data_dir, PRODUCTION_MODEL)
+    spec = load_spec(read_table(spark, data_dir, "feature_spec"), CURRENT_SPEC, production.features)
     raw = raw_table(spark, data_dir)
-    scored = score_raw(raw, model(spark, data_dir, PRODUCTION_MODEL), spec)
+    scored = score_raw(raw, production, spec)
     return run_scoring(scored, run_sinks(spark, "score_with_saved_spec"),
-                       dt.datetime.now(dt.timezone.utc))
+                       dt.datetime.now(dt.timezone.utc), rows_read=raw.count())
 
 
 def _saved_spec_sql() -> str:
@@ -396,9 +398,9 @@ def daily_backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "landing_day") -> None:
     """Write ``df`` partitioned by day, replacing only the days present in ``df``.
-    The scores arrive hash-partitioned by (day, customer) from the deduplication, so
-    no further shuffle is added before the write."""
-    (df.write.mode("overwrite")
+    Rows of a day are brought together first, so a day has as many files as its size
+    needs and not one per task."""
+    (df.hint("rebalance", day_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(path))

@@ -12,8 +12,10 @@ is MLlib's ``regParam * 0.5 * ||w||^2`` with regParam 0.01, elastic net 0 and
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,10 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.metrics import auc_by_group
-from tabscore.operators.model import INTERCEPT
+from tabscore.operators.model import (
+    INTERCEPT,
+    LinearModel,
+    linear_score,
+    load_linear_model,
+    threshold_label,
+)
 from tabscore.plans.churn import KEY, featurize
 from tabscore.plans.outcome_reports import latest_outcomes
-from tabscore.session import new_run_dir, read_table, shared_dir
+from tabscore.plans.scoring import PRODUCTION_MODEL
+from tabscore.session import read_table, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +49,7 @@ def training_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     shared_dir(spark)
     # Training passes over the features many times: materialise them once in the
     # shared checkpoint folder, which also ends the lineage the optimizer must analyse.
-    feats = featurize(read_table(spark, data_dir, "churn_raw")).checkpoint(eager=True)
+    feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True).checkpoint(eager=True)
     names = [c for c in feats.columns if c != KEY]
     outs = latest_outcomes(read_table(spark, data_dir, "churn_outcomes")).select(KEY, "churned")
     # One predicate for "no feature is NULL": per-column isNotNull filters would be
@@ -80,10 +89,40 @@ def train_churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, names = training_pairs(spark, data_dir)
     intercept, weights, _ = fit_logistic(pairs, names)
     rows = model_rows(spark, intercept, weights, names)
-    path = f"{new_run_dir(spark, 'model_coefficients')}/model_coefficients.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    path = model_store(spark)
+    trained_at = dt.datetime.now(dt.timezone.utc)
+    rows.withColumn("trained_at", F.lit(trained_at)).write.mode("append").parquet(path)
     log.info("retrained model saved to %s", path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).where(F.col("trained_at") == F.lit(trained_at)).drop("trained_at")
+
+
+def model_store(spark: SparkSession) -> str:
+    """Where retrained weights are kept, each training beside the earlier ones."""
+    return f"{shared_dir(spark).rstrip('/')}/retrained_models"
+
+
+def saved_model(spark: SparkSession, version: str = RETRAINED_VERSION) -> LinearModel:
+    """The latest saved training of a model version; fails when there is none."""
+    try:
+        rows = spark.read.parquet(model_store(spark))
+    except AnalysisException as err:
+        raise ValueError("no retrained model is saved") from err
+    latest = rows.where(F.col("model_version") == version).agg(F.max("trained_at")).first()[0]
+    return load_linear_model(rows.where(F.col("trained_at") == F.lit(latest)), version)
+
+
+def score_with_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on all observed outcomes, then score the raw batch with the saved weights
+    next to the production model, to compare both before switching."""
+    train_churn_logistic(spark, data_dir)
+    feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True)
+    production = load_linear_model(read_table(spark, data_dir, "model_coefficients"), PRODUCTION_MODEL)
+    scores = {"": saved_model(spark), "production_": production}
+    sides = feats.select(KEY, *[
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-linear_score(m)))).alias(f"{name}probability") for name, m in scores.items()])
+    return sides.select(
+        KEY, threshold_label("probability").alias("prediction"), F.col("probability").alias("churn_probability"),
+        threshold_label("production_probability").alias("production_prediction"), "production_probability")
 
 
 def holdout_churn_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

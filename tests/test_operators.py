@@ -15,11 +15,11 @@ from tabscore.operators.dedup import any_per_key, latest_per_key
 from tabscore.operators.encode import min_max_scale, one_hot
 from tabscore.operators.fit import (
     FeatureSpec,
-    batch_bounds,
     bounds_table,
     fit_levels,
     lazy_bounds,
     load_spec,
+    with_batch_bounds,
 )
 from tabscore.operators.history import merge_latest, segmented_previous, segmented_running_count
 from tabscore.operators.metrics import auc_by_group, threshold_sweep
@@ -83,7 +83,7 @@ def test_batch_bounds_match_per_batch_fit(spark):
     rnd = random.Random(3)
     rows = [(b, rnd.choice([None, rnd.uniform(-5, 5)])) for b in range(4) for _ in range(30)]
     df = spark.createDataFrame(rows, "b int, x double")
-    out = min_max_scale(df, batch_bounds(df, ["x"], ["b"])).collect()
+    out = min_max_scale(*with_batch_bounds(df, ["x"], ["b"])).collect()
     for b in range(4):
         xs = [x for bb, x in rows if bb == b and x is not None]
         lo, hi = min(xs), max(xs)
