@@ -49,10 +49,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring sources to their target weights: documents are left out, kept, or repeated
     as a second row."""
-    mix = mixing.document_mix(docs, Workspace(spark, "stage-mixing"))
-    times = mix.groupBy("doc_id").agg(F.max("times").alias("__times"))
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["doc_id"])).drop(times["doc_id"])
-    return joined.withColumn("__copy", F.explode(F.expr("if(__times > 0, sequence(1, __times), array())"))).select(*docs.columns)
+    return mixing.mixed(docs, Workspace(spark, "stage-mixing"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -49,20 +49,24 @@ def source_targets(sources: DataFrame, total_share: float = TOTAL_SHARE, max_rep
     return sources.withColumn("target", F.least(full, F.lit(rate) * F.col("weight")).cast("double"))
 
 
-def mix_sources(sizes: DataFrame, targets: DataFrame, space: Workspace) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``times`` (how often the mix repeats the
-    document) to rows with ``source_key``, ``hash`` (long) and ``size``.
+def source_key(source: Column) -> Column:
+    """Names a source, also the one without a name, for joins."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def mix_thresholds(sizes: DataFrame, targets: DataFrame, space: Workspace) -> DataFrame:
+    """The mix as one row per source, for ``times``, from rows with ``source_key``,
+    ``hash`` (long) and ``size`` and the sources' targets.
 
     Each source's whole documents are taken as often as fits its target; the rest of the
-    target goes to those with the lowest hash. Documents with an equal hash are taken
-    alike. A source without words has target 0, and its documents are taken once."""
+    target goes to those with the lowest hash. A source without words has target 0, and
+    its documents are taken once."""
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(1)
     budget = (targets.withColumn("whole", whole.cast("int"))
               .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
               .withColumn("low", F.lit(0).cast("long")))
     for level in range(1, _LEVELS + 1):
-        bits = level * _BITS
-        bucket = F.shiftrightunsigned("hash", 64 - bits)
+        bucket = F.shiftrightunsigned("hash", 64 - level * _BITS)
         inside = sizes.join(budget.select("source_key", "low"), "source_key").withColumn("bucket", bucket)
         if level > 1:
             inside = inside.where(F.shiftrightunsigned("bucket", _BITS) == F.col("low"))
@@ -76,14 +80,42 @@ def mix_sources(sizes: DataFrame, targets: DataFrame, space: Workspace) -> DataF
             budget.join(reached, "source_key", "left")
             .withColumn("low", F.coalesce("at.bucket", F.shiftleft("low", _BITS)))
             .withColumn("budget", F.col("budget") - F.coalesce("at.before", F.lit(0))).drop("at"), f"thresholds-{level}")
-    place = F.shiftrightunsigned("hash", 64 - _LEVELS * _BITS)
     # The last bucket, mostly one document, is taken if that comes nearer to the target.
-    last = space.store(sizes.join(budget, "source_key").where(place == F.col("low")).groupBy("source_key")
-                       .agg((F.sum("size") <= 2 * F.first("budget")).alias("last_too")), "last-buckets")
-    budget = budget.join(last, "source_key", "left")
-    extra = (place < F.col("low")) | ((place == F.col("low")) & F.coalesce("last_too", F.lit(False)) & (F.col("budget") > 0))
-    return (sizes.join(budget, "source_key").withColumn("times", F.col("whole") + extra.cast("int"))
-            .select(*sizes.columns, "source_size", "target", "times"))
+    last = (sizes.join(budget, "source_key").where(_place("hash") == F.col("low")).groupBy("source_key")
+            .agg(((F.sum("size") <= 2 * F.first("budget")) & (F.first("budget") > 0)).alias("last_too")))
+    return space.store(budget.join(last, "source_key", "left").select(
+        "source_key", "source_size", "target", "whole", "low", F.coalesce("last_too", F.lit(False)).alias("last_too")), "thresholds")
+
+
+def _place(hash_col: str) -> Column:
+    return F.shiftrightunsigned(hash_col, 64 - _LEVELS * _BITS)
+
+
+def times(hash_col: str) -> Column:
+    """How often the mix takes a document, given its hash and its source's thresholds.
+    Documents with an equal hash are taken alike."""
+    extra = (_place(hash_col) < F.col("low")) | ((_place(hash_col) == F.col("low")) & F.col("last_too"))
+    return F.col("whole") + extra.cast("int")
+
+
+def document_hash(doc_id: Column) -> Column:
+    return F.xxhash64(doc_id.cast("long"))
+
+
+def _sized(docs: DataFrame, space: Workspace, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    source = F.col(f"`{source_col}`").cast("string")
+    return space.store(docs.select(
+        F.col(f"`{id_col}`").cast("long").alias("doc_id"), source.alias("source"),
+        word_count(F.col(f"`{text_col}`").cast("string")).alias("size"),
+        source_key(source).alias("source_key"), document_hash(F.col(f"`{id_col}`")).alias("hash")), "sizes")
+
+
+def _thresholds(sizes: DataFrame, space: Workspace, weights: tuple[int, ...]) -> DataFrame:
+    sources = space.store(sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")), "sources")
+    ranked = rank_within(sources, [], [F.col("source").isNull(), F.col("source")], "place")
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1).cast("int"))
+    targets = source_targets(space.store(ranked.select("source_key", "source_size", weight.alias("weight")), "weights"))
+    return mix_thresholds(sizes, space.store(targets, "targets"), space)
 
 
 def document_mix(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -91,16 +123,21 @@ def document_mix(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``times``
     of every document. Sources without a name are one source, the last in order. Empty
     texts have size 0. Documents that repeat an id are taken alike; those without id too."""
-    source = F.col(f"`{source_col}`").cast("string")
-    sizes = space.store(docs.select(
-        F.col(f"`{id_col}`").cast("long").alias("doc_id"), source.alias("source"), word_count(F.col(f"`{text_col}`").cast("string")).alias("size"),
-        F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"), F.xxhash64(F.col(f"`{id_col}`").cast("long")).alias("hash")), "sizes")
-    sources = space.store(sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")), "sources")
-    ranked = rank_within(sources, [], [F.col("source").isNull(), F.col("source")], "place")
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("place") - 1, F.lit(len(weights))) + 1).cast("int"))
-    targets = space.store(source_targets(space.store(
-        ranked.select("source_key", "source_size", weight.alias("weight")), "weights")), "targets")
-    return mix_sources(sizes, targets, space).drop("source_key", "hash")
+    sizes = _sized(docs, space, id_col, text_col, source_col)
+    return (sizes.join(_thresholds(sizes, space, weights), "source_key")
+            .select("doc_id", "source", "size", "source_size", "target", times("hash").alias("times")))
+
+
+def mixed(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+          weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as ``document_mix`` says. Texts
+    meet the thresholds of their source and are not shuffled while these are few."""
+    found = _thresholds(_sized(docs, space, id_col, text_col, source_col), space, weights)
+    found = found.select(*[F.col(c).alias(c if c in ("whole", "low", "last_too") else f"__{c}") for c in found.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"), source_key(F.col(f"`{source_col}`")).alias("__source_key"),
+                       document_hash(F.col(f"`{id_col}`")).alias("__hash"))
+    return (rows.join(found, "__source_key").withColumn("__times", times("__hash")).where("__times > 0")
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select("__row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,9 +191,12 @@ def redact(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col:
     text = F.col(f"`{text_col}`")
     found = space.store(personal_data(docs, space, id_col, text_col).where(F.size("spans") > 0)
                         .select(F.col("text_key").alias("__text_key"), F.col("spans").alias("__spans")).dropDuplicates(["__text_key"]), "found")
-    joined = docs.withColumn("__text_key", text_key(text.cast("string"))).join(found, "__text_key", "left")
-    return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), text).otherwise(replaced(text.cast("string"), "__spans"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    # Every identifier holds a digit or an at sign; other texts need not meet any spans.
+    plain = ~F.coalesce(F.regexp_like(text.cast("string"), F.lit(r"[0-9@]|[\[(]at[\])]")), F.lit(False))
+    joined = docs.where(~plain).withColumn("__text_key", text_key(text.cast("string"))).join(found, "__text_key", "left")
+    changed = F.when(F.col("__spans").isNull(), text).otherwise(replaced(text.cast("string"), "__spans"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.where(plain).unionByName(joined.withColumn(text_col, changed).select(*columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
