@@ -174,11 +174,10 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
 def identified(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """Struct of ``lang``, ``score`` (0 to 1) and ``rejected`` for a text column."""
-    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score", "rejected"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score", "rejected"])
 
     return predicted(text.cast("string"))
 

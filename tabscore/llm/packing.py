@@ -172,11 +172,11 @@ def pack_documents(docs: DataFrame, space: Workspace, id_col: str = "doc_id", te
     pieces = space.store(token_pieces(docs, id_col, text_col, size, tokenizer_path)
                          .withColumn("row", F.monotonically_increasing_id()), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = docs.sparkSession.sparkContext.broadcast(Places(counts, size))
+    places = Places(counts, size)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = places.value.find(length.to_numpy(), rank.to_numpy() - 1)
+        sequence, offset = places.find(length.to_numpy(), rank.to_numpy() - 1)
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     ranked = rank_within(pieces, ["length"], [F.col("row")], "rank")
