@@ -26,8 +26,8 @@ MIN_SUPPORT = 5
 
 _ROUNDS = 3
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_EMAIL_CHARACTERS = re.compile(r"[A-Za-z0-9._%+@-]*")
+_EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A match never begins inside a run of digits: what fails at its start fails further in.
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -50,22 +50,23 @@ def _digits(found: str) -> str:
     return "".join(filter(str.isdecimal, found))
 
 
-def _emails(text: str) -> Iterator[re.Match]:
-    """As ``_EMAIL.finditer``, but only where there is an at sign: addresses lie within
-    runs of their characters, and long texts without any are passed over quickly."""
-    at = text.find("@")
-    while at >= 0:
-        start = at
-        while start and _EMAIL_CHARACTERS.fullmatch(text, start - 1, start):
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of e-mail addresses: a domain after an at sign, with all characters
+    of a name before it that no earlier address has taken. Each character is read a
+    bounded number of times, also in long runs without white space."""
+    taken = 0
+    for domain in _EMAIL_DOMAIN.finditer(text):
+        start = domain.start()
+        while start > taken and text[start - 1] in _EMAIL_NAME:
             start -= 1
-        end = _EMAIL_CHARACTERS.match(text, at).end()
-        yield from _EMAIL.finditer(text, start, end)
-        at = text.find("@", end)
+        if start < domain.start():
+            taken = domain.end()
+            yield start, taken
 
 
 def exact_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of all identifiers in exact form, in code points."""
-    found = [("email", *m.span()) for m in _emails(text)]
+    found = [("email", *span) for span in _emails(text)]
     found += [("ip", *m.span()) for m in _IP.finditer(text)
               if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))]
     for m in _CARD.finditer(text):

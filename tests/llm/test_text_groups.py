@@ -119,6 +119,15 @@ def test_exact_identifiers():
     assert pii.exact_spans("1" * 5000 + ".1.1.1") == []
 
 
+def test_addresses_are_those_of_one_pattern():
+    whole = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    rng = random.Random(9)
+    for _ in range(3000):
+        text = "".join(rng.choice("ab@@.._- é") for _ in range(rng.randrange(30)))
+        assert [s[1:] for s in pii.exact_spans(text)] == [m.span() for m in whole.finditer(text)]
+    assert pii.exact_spans("a" * 500_000 + "@b") == []
+
+
 def test_contexts_reveal_other_writings_of_identifiers(spark):
     known = [(i, f"In case of doubt please call +1 269 555 {1000 + i} today") for i in range(12)]
     other = [(50, "Well, please call (269) 555-7777 now"), (51, "It weighs about 269 555 7777 grams"), (52, None), (53, "")]
