@@ -35,8 +35,8 @@ def _record(fields: dict[str, Column], payload: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), payload, F.lit("\r\n"))
 
 
-def _urn(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+def _urn(page_id: Column, *more: Column) -> Column:
+    return F.concat(F.lit("<urn:page:"), F.concat_ws(":", F.coalesce(page_id.cast("string"), F.lit("none")), *more), F.lit(">"))
 
 
 def _one_line(text: Column) -> Column:
@@ -44,12 +44,13 @@ def _one_line(text: Column) -> Column:
 
 
 def revisits(pages: DataFrame, space: Workspace) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload an earlier one (by id) has."""
+    """``page_id``, ``digest`` and ``refers_to`` of the pages whose payload an earlier one
+    (by id) has."""
     digests = space.store(
         pages.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("page_id", F.sha2("payload", 256).alias("digest")), "digests")
     first = space.store(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                         .where("n > 1").drop("n"), "first-pages")
-    return digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    return digests.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
@@ -57,15 +58,15 @@ def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id",
     """Write a record per page to gzipped archives in the run's folder, which is returned.
 
     Equal payloads are stored once, with the smallest id; the others refer to it. NULL
-    bodies are empty payloads. Control characters in URLs become spaces. Pages that
-    repeat an id with another body, or have no id, fail nothing but can't be told apart."""
-    pages = pages.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("page_id"), F.col(f"`{url_col}`").cast("string").alias("url"),
+    bodies are empty payloads. Control characters in URLs become spaces. Rows that repeat
+    an id have a record each. Pages without id are stored whole, and none refers to them."""
+    pages = pages.select(F.col(f"`{id_col}`").cast("long").alias("page_id"), F.col(f"`{url_col}`").cast("string").alias("url"),
                          F.encode(F.coalesce(F.col(f"`{body_col}`").cast("string"), F.lit("")), "UTF-8").alias("payload"))
     earlier = space.store(revisits(pages, space), "revisits")
     size = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     length = F.octet_length("payload")
     chunks = F.greatest(F.lit(1), F.ceil(length / chunk_bytes)).cast("int")
-    rows = (pages.join(earlier, "page_id", "left").withColumn("bytes", length).withColumn("digest", F.sha2("payload", 256))
+    rows = (pages.withColumn("digest", F.sha2("payload", 256)).join(earlier, ["page_id", "digest"], "left").withColumn("bytes", length)
             .withColumn("chunks", F.when(F.col("refers_to").isNull(), chunks).otherwise(1))
             .withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
             .withColumn("payload", F.when(F.col("refers_to").isNotNull(), F.lit(b""))
@@ -76,13 +77,12 @@ def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id",
     # Fields whose value is NULL are left out.
     record = _record({
         "WARC-Type": kind,
-        "WARC-Record-ID": F.when(F.col("chunk") == 1, _urn(F.col("page_id"))).otherwise(
-            F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(":"), F.col("chunk").cast("string"), F.lit(">"))),
+        "WARC-Record-ID": F.when(F.col("chunk") == 1, _urn(F.col("page_id"))).otherwise(_urn(F.col("page_id"), F.col("chunk").cast("string"))),
         "WARC-Date": F.lit("1970-01-01T00:00:00Z"),
         "WARC-Target-URI": _one_line(F.col("url")),
         "Content-Type": F.lit("text/html"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")),
-        "WARC-Refers-To": _urn(F.col("refers_to")),
+        "WARC-Refers-To": F.when(F.col("refers_to").isNotNull(), _urn(F.col("refers_to"))),
         "WARC-Profile": F.when(F.col("refers_to").isNotNull(), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "X-Payload-Length": F.when(F.col("refers_to").isNotNull(), F.col("bytes").cast("string")),
         "WARC-Segment-Number": F.when(series, F.col("chunk").cast("string")),
@@ -126,17 +126,18 @@ def _records(data: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _number(urn: str | None) -> int | None:
-    return int(urn.strip("<>").split(":")[2]) if urn else None
+    number = urn.strip("<>").split(":")[2] if urn else "none"
+    return None if number == "none" else int(number)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The chunks of all records: ``page_id``, ``chunk`` from 1, ``chunks`` (on a series'
-    last chunk, 1 for a whole record), ``record_type``, ``refers_to``, ``payload`` and,
-    for revisits, the ``referred_bytes`` and ``referred_digest`` they stand for."""
+    """The chunks of all records: ``page_id``, ``chunk`` from 1, ``whole`` (whether it is
+    all of the record), ``record_type``, ``refers_to``, ``payload``, the ``stated_digest``
+    of the full payload and, for revisits, the ``referred_bytes`` they stand for."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.int32(), pa.bool_(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string())
-        names = ["page_id", "chunk", "whole", "record_type", "refers_to", "payload", "referred_bytes", "referred_digest"]
+        names = ["page_id", "chunk", "whole", "record_type", "refers_to", "payload", "referred_bytes", "stated_digest"]
 
         def batch(rows):
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
@@ -149,7 +150,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((
                         _number(head["WARC-Record-ID"]), int(head.get("WARC-Segment-Number", 1)), "WARC-Segment-Number" not in head,
                         head["WARC-Type"], _number(head.get("WARC-Refers-To")), payload,
-                        int(head["X-Payload-Length"]) if revisit else None, head["WARC-Payload-Digest"].split(":")[1] if revisit else None))
+                        int(head["X-Payload-Length"]) if revisit else None, head["WARC-Payload-Digest"].split(":")[1]))
                     size += len(payload)
                     if size > 4 << 20:
                         yield batch(rows)
@@ -158,36 +159,43 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield batch(rows)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
-        read, "page_id long, chunk int, whole boolean, record_type string, refers_to long, payload binary, referred_bytes long, referred_digest string")
+        read, "page_id long, chunk int, whole boolean, record_type string, refers_to long, payload binary, referred_bytes long, stated_digest string")
 
 
 def record_digests(chunks: DataFrame) -> DataFrame:
     """Per record ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-256),
     ``record_type`` and ``refers_to``. The chunks of a series meet in order and update one
-    digest, so only one of them is in memory."""
+    digest, so only one of them is in memory. Of series that repeat an id and a payload
+    one is read, and its row repeated."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page, size, state = None, 0, hashlib.sha256()
+        series, last, copies, size, state = None, 0, 0, 0, hashlib.sha256()
 
         def row():
-            return pa.RecordBatch.from_arrays([pa.array([page], pa.int64()), pa.array([size], pa.int64()), pa.array([state.hexdigest()])],
-                                              ["page_id", "payload_bytes", "payload_digest"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([series[0]] * copies, pa.int64()), pa.array([size] * copies, pa.int64()), pa.array([state.hexdigest()] * copies, pa.string())],
+                ["page_id", "payload_bytes", "payload_digest"])
 
         for batch in batches:
-            for own, payload in zip(batch.column("page_id").to_pylist(), batch.column("payload"), strict=True):
-                if own != page:
-                    if page is not None:
+            keys = zip(batch.column("page_id").to_pylist(), batch.column("stated_digest").to_pylist(), strict=True)
+            for own, chunk, payload in zip(keys, batch.column("chunk").to_pylist(), batch.column("payload"), strict=True):
+                if own != series:
+                    if series is not None:
                         yield row()
-                    page, size, state = own, 0, hashlib.sha256()
-                state.update(payload.as_buffer())
-                size += len(payload.as_buffer())
-        if page is not None:
+                    series, last, copies, size, state = own, 0, 0, 0, hashlib.sha256()
+                copies += chunk == 1
+                if chunk != last:
+                    state.update(payload.as_buffer())
+                    size += len(payload.as_buffer())
+                last = chunk
+        if series is not None:
             yield row()
 
     whole = chunks.where("whole").select(
         "page_id", F.coalesce("referred_bytes", F.octet_length("payload")).cast("long").alias("payload_bytes"),
-        F.coalesce("referred_digest", F.sha2("payload", 256)).alias("payload_digest"), "record_type", "refers_to")
-    series = (chunks.where("not whole").select("page_id", "chunk", "payload").repartition("page_id").sortWithinPartitions("page_id", "chunk")
+        F.when(F.col("record_type") == "revisit", F.col("stated_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type", "refers_to")
+    series = (chunks.where("not whole").select("page_id", "stated_digest", "chunk", "payload")
+              .repartition("page_id", "stated_digest").sortWithinPartitions("page_id", "stated_digest", "chunk")
               .mapInArrow(digest, "page_id long, payload_bytes long, payload_digest string"))
     return whole.unionByName(series.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")))
 
