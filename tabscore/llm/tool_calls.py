@@ -22,22 +22,40 @@ _TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOA
 def call_steps(calls: DataFrame, space: Workspace) -> DataFrame:
     """``conv_id``, ``call_id`` and ``step`` of each call: 0 if it needs no other call,
     else one more than the last it needs. Calls on a circle, and those that need them,
-    are left out. There are as many rounds as the longest chain has calls."""
-    needs = space.store(
-        calls.select(*_KEY, F.explode(F.array_distinct("needs")).alias("need"))
-        .join(calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"]), "needs-0")
-    waiting = needs.select(*_KEY).distinct()
-    ready = space.store(calls.select(*_KEY).join(waiting, _KEY, "left_anti").withColumn("step", F.lit(0)), "steps-0")
-    steps, turn = ready, 0
-    while not ready.isEmpty():
+    are left out; needs that are no call of the conversation count for nothing.
+
+    A call that waits for a single other one is replaced, where it is waited for, by that
+    one and the gap between them. So chains take as many rounds as the logarithm of their
+    length; only calls that each wait for several others are settled one after another."""
+    most = calls.count()
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        each = rows.groupBy(*_KEY, "need").agg(F.max("gap").alias("gap"), F.max("least").alias("least"), F.max("moved").alias("moved"))
+        return each.groupBy(*_KEY).agg(
+            F.max("least").alias("least"), F.max("moved").alias("moved"),
+            F.collect_list(F.when(F.col("need").isNotNull(), F.struct("need", "gap"))).alias("waits"))
+
+    known = calls.select("conv_id", F.col("call_id").alias("need"), F.lit(1).cast("long").alias("gap"))
+    state = space.store(gathered(
+        calls.select(*_KEY, F.explode_outer("needs").alias("need")).join(known, ["conv_id", "need"], "left")
+        .select(*_KEY, F.when(F.col("gap").isNotNull(), F.col("need")).alias("need"), "gap",
+                F.lit(0).cast("long").alias("least"), F.lit(True).alias("moved"))), "waits-0")
+    settled, waiting, turn = state.where(F.size("waits") == 0), state.where(F.size("waits") > 0), 0
+    while not (waiting.isEmpty() or state.where("moved").isEmpty()):
         turn += 1
-        met = ready.select("conv_id", F.col("call_id").alias("need"), F.lit(True).alias("met"))
-        left = space.store(needs.join(met, ["conv_id", "need"], "left").where("met is null").drop("met"), f"needs-{turn}")
-        ready = space.store(needs.select(*_KEY).distinct().join(left.select(*_KEY).distinct(), _KEY, "left_anti")
-                            .withColumn("step", F.lit(turn)), f"steps-{turn}")
-        needs = left
-        steps = steps.unionByName(ready)
-    return steps
+        needed = settled.unionByName(waiting).select(
+            "conv_id", F.col("call_id").alias("need"), F.col("least").alias("reached"), F.col("waits").alias("on"))
+        links = (waiting.select(*_KEY, "least", F.explode("waits").alias("wait")).select(*_KEY, "least", "wait.*")
+                 .join(needed, ["conv_id", "need"]))
+        onward = F.get("on", F.lit(0))
+        gap = F.col("gap") + F.when(F.size("on") == 1, onward["gap"]).otherwise(0)
+        # A gap of more calls than there are goes round a circle.
+        need = F.when(gap > most, None).when(F.size("on") == 1, onward["need"]).when(F.size("on") > 1, F.col("need"))
+        state = space.store(gathered(links.select(
+            *_KEY, need.alias("need"), gap.alias("gap"), (F.size("on") <= 1).alias("moved"),
+            F.greatest("least", F.col("reached") + F.col("gap"), F.when(gap > most, gap)).alias("least"))), f"waits-{turn}")
+        settled, waiting = settled.unionByName(state.where(F.size("waits") == 0)), state.where(F.size("waits") > 0)
+    return settled.where(F.col("least") < most).select(*_KEY, F.col("least").cast("int").alias("step"))
 
 
 def _argument_errors(arguments: Column, fields: Column) -> Column:

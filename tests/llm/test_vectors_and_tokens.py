@@ -139,6 +139,37 @@ def test_archives_round_trip(spark):
     assert warc.record_digests(warc.read_archives(spark, warc.write_archives(df.limit(0), Workspace(spark, "t")))).count() == 0
 
 
+def test_repeated_pages_have_a_record_each(spark):
+    long, other = "x" * 2500, "y" * 2500
+    pages = [(1, long), (1, long), (1, other), (2, long), (2, long), (None, other), (None, "z" * 2500), (None, None)]
+    df = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string")
+    found = warc.record_digests(warc.read_archives(spark, warc.write_archives(df, Workspace(spark, "t"), chunk_bytes=1000))).collect()
+    want = [(i, len(html or ""), hashlib.sha256((html or "").encode()).hexdigest(), 1 if i == 2 else None) for i, html in pages]
+    assert sorted(map(str, want)) == sorted(str((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to)) for r in found)
+
+
+def longest_steps(needs):
+    """Steps by settling one layer after another; calls on circles have none."""
+    steps = {}
+    while ready := {c: 1 + max((steps[n] for n in own if n in needs), default=-1) for c, own in needs.items()
+                    if c not in steps and all(n in steps for n in own if n in needs)}:
+        steps |= ready
+    return steps
+
+
+def test_steps_of_chains_circles_and_ladders(spark):
+    rng = np.random.default_rng(2)
+    needs = {(0, f"c{i}"): [f"c{i - 1}"] for i in range(70)}  # a chain that begins with an unknown call
+    needs |= {(1, f"c{i}"): [f"c{(i + 1) % 3}"] for i in range(3)} | {(1, "after"): ["c0"], (1, "free"): [], (1, "self"): ["self"]}
+    needs |= {(2, f"c{i}"): [f"c{i - 1}", f"c{i - 2}", "c0"] for i in range(1, 9)} | {(2, "c0"): None}
+    needs |= {(3, f"c{i}"): [f"c{j}" for j in range(5) if j != i] for i in range(5)} | {(3, "x"): ["y"], (3, "y"): ["c1"]}
+    for conv in range(4, 24):
+        needs |= {(conv, f"c{i}"): [f"c{j}" for j in rng.integers(0, 14 if conv % 4 == 0 else max(i, 1), rng.integers(0, 3))] for i in range(1, 14)}
+    calls = spark.createDataFrame([(*key, own) for key, own in needs.items()], "conv_id long, call_id string, needs array<string>")
+    found = {(r.conv_id, r.call_id): r.step for r in tool_calls.call_steps(calls, Workspace(spark, "t")).collect()}
+    assert found == longest_steps({key: [(key[0], n) for n in own or []] for key, own in needs.items()})
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [
         (1, "b", 2, "read", '{"path": "x", "depth": 1.50}', ["a"]), (1, "a", 5, "read", '{"path":"y"}', []), (1, "c", 1, "read", '{"depth":"deep","more":1}', ["b", "z"]),
