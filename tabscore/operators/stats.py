@@ -41,13 +41,13 @@ def _partial_moments(k: int):
             sa += xz.T @ mf
             saa += (xz * xz).T @ mf
             sab += xz.T @ xz
-            for j in range(k):
-                rows = m[:, j]
-                if rows.any():
-                    sub = np.where(m[rows], x[rows], np.nan)
-                    with np.errstate(all="ignore"):
-                        mina[:, j] = np.fmin(mina[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                        maxa[:, j] = np.fmax(maxa[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+            low, high = np.where(m, x, np.inf), np.where(m, x, -np.inf)
+            whole = m.all(axis=0)  # only columns with gaps need a look at their own rows
+            mina[:, whole] = np.minimum(mina[:, whole], low.min(axis=0)[:, None])
+            maxa[:, whole] = np.maximum(maxa[:, whole], high.max(axis=0)[:, None])
+            for j in np.flatnonzero(~whole & m.any(axis=0)):
+                mina[:, j] = np.minimum(mina[:, j], low[m[:, j]].min(axis=0))
+                maxa[:, j] = np.maximum(maxa[:, j], high[m[:, j]].max(axis=0))
         if seen:
             yield pd.DataFrame({s: [v.ravel()] for s, v in zip(_STATS, (n, sa, saa, sab, mina, maxa))})
     return run

@@ -114,9 +114,9 @@ SELECT landing_id, line_no, {S.clean_select()} FROM lines"""
 
 def min_max_scale_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """tenure and both charges of every distinct line, min-max scaled with bounds
-    fitted over the same lines."""
+    fitted over the same lines; copies of a line don't change them."""
     clean = clean_fields(_lines(spark, data_dir)).select("landing_id", "line_no", *SCALED_FIELDS)
-    return min_max_scale(clean, lazy_bounds(clean, SCALED_FIELDS))
+    return min_max_scale(clean, lazy_bounds(clean_fields(_raw(spark, data_dir)), SCALED_FIELDS))
 
 
 MIN_MAX_SCALE_CHARGES_SQL = f"""WITH {S.LINES_CTE},
@@ -369,14 +369,16 @@ FROM d GROUP BY landing_day"""
 
 def charges_consistency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines whose total charges are below half or above 1.5 times tenure
-    times monthly charges (tenure and monthly charges positive, total present)."""
-    clean = clean_fields(_lines(spark, data_dir))
+    times monthly charges (tenure and monthly charges positive, total present). Copies
+    of a line are removed last, among the few outliers."""
+    clean = clean_fields(_raw(spark, data_dir))
     considered = clean.filter(
         (F.col("tenure") > 0) & (F.col("MonthlyCharges") > 0) & F.col("TotalCharges").isNotNull()
     )
     ratio = F.col("TotalCharges") / (F.col("tenure").cast("double") * F.col("MonthlyCharges"))
-    out = considered.select("landing_id", "line_no", KEY, ratio.alias("ratio"))
-    return out.filter((F.col("ratio") < 0.5) | (F.col("ratio") > 1.5))
+    out = considered.select("landing_id", "line_no", "landed_at", KEY, ratio.alias("ratio"))
+    out = out.filter((F.col("ratio") < 0.5) | (F.col("ratio") > 1.5))
+    return distinct_lines(out).select("landing_id", "line_no", KEY, "ratio")
 
 
 CHARGES_CONSISTENCY_OUTLIERS_SQL = f"""WITH {S.LINES_CTE},
@@ -421,26 +423,18 @@ APPROX_DISTINCT_CUSTOMERS_BY_DAY_SQL = """SELECT CAST(landed_at AT TIME ZONE 'UT
 # --- feature statistics -------------------------------------------------------------
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of every feature column,
-    all in one aggregation pass over the feature table."""
+    """Count, mean, sample standard deviation, min and max of every feature column. The
+    features become (feature, value) rows, reduced in each task before the shuffle; one
+    aggregate per column and measure would be too wide for generated code."""
     feats = featurize(_raw(spark, data_dir), materialize=True)
     names = [c for c in feats.columns if c != KEY]
-    aggs = []
-    for i, c in enumerate(names):
-        x = F.col(f"`{c}`").cast("double")
-        # stddev_samp merges moments stably and gives NULL for fewer than two values.
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"v{i}"),
-            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-        ]
-    wide = feats.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("n_non_null"),
-                 F.col(f"m{i}").alias("mean"), F.col(f"v{i}").alias("stddev"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(names)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    values = feats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"`{c}`").cast("double").alias("x")) for c in names])))
+    # A NULL for each feature counts for nothing, but lists it where there are no customers.
+    listed = spark.createDataFrame([(c, None) for c in names], "feature string, x double")
+    return values.unionByName(listed).groupBy("feature").agg(
+        F.count("x").alias("n_non_null"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
 
 
 def _summary_sql() -> str:

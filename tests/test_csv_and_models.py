@@ -10,7 +10,7 @@ from tabscore.functions.text import encode_mapping, parse_float32, parse_int_tru
 from tabscore.plans import csv_intake, model_objects, scoring, training
 from tabscore.plans.churn import RAW_FIELDS, RAW_TEXT_SCHEMA, featurize, fit_spec_frame
 from tabscore.operators.fit import load_spec
-from tabscore.operators.model import score_linear
+from tabscore.operators.model import LinearModel, score_linear
 from tabscore.sinks.files import write_csv
 from tabscore.sources.csv_files import csv_records
 from tabscore.sources.raw import read_csv_text
@@ -95,3 +95,31 @@ def test_runs_append_to_one_predictions_table(spark):
     before = spark.table(scoring.PREDICTIONS_TABLE).count() if spark.catalog.tableExists(scoring.PREDICTIONS_TABLE) else 0
     rows = scoring.churn_score_batch(spark, TABLES).count() + scoring.churn_score_batch(spark, TABLES).count()
     assert spark.table(scoring.PREDICTIONS_TABLE).count() == before + rows
+
+
+# A made-up extract with a repeated line, a charge with a space in it, a blank charge, and
+# a missing contract; 20 fields in the order of the schema.
+EXTRACT = """\
+A1,Female,0,Yes,No,10,No,No phone service,DSL,No,Yes,No,No,No,No,Month-to-month,Yes,Electronic check,20,200
+A1,Female,0,Yes,No,10,No,No phone service,DSL,No,Yes,No,No,No,No,Month-to-month,Yes,Electronic check,20,200
+A2,Male,1,No,No,40,Yes,Yes,Fiber optic,Yes,No,Yes,Yes,Yes,Yes,One year,No,Mailed check,100,4 200
+A3,Male,0,Yes,Yes,0,Yes,No,No,{none},{none},{none},{none},{none},{none},Two year,No,Bank transfer,40," "
+A4,Female,0,No,No,20,Yes,No,DSL,Yes,No,No,Yes,No,No,,Yes,Credit card,60,1200
+""".format(none="No internet service")
+
+
+def test_an_extract_from_file_to_scores(spark, tmp_dir):
+    with open(os.path.join(tmp_dir, "extract.csv"), "w") as f:
+        f.write(",".join(RAW_FIELDS) + "\n" + EXTRACT)
+    raw = read_csv_text(spark, tmp_dir, RAW_TEXT_SCHEMA, ["landing_id", "line_no", "landed_at"])
+    features = featurize(raw)
+    contract = [f"Contract_{level}" for level in ("Month-to-month", "One_year", "Two_year")]
+    columns = ["gender", "MultipleLines", "TechSupport", "tenure", "MonthlyCharges", "TotalCharges", *contract]
+    assert {r.customerID: tuple(r[c] for c in columns) for r in features.collect()} == {
+        "A1": (1, 0, 0, 0.25, 0.0, 0.0, 1, 0, 0), "A2": (0, 1, 1, 1.0, 1.0, 1.0, 0, 1, 0),
+        "A3": (0, 0, 0, 0.0, 0.25, None, 0, 0, 1), "A4": (1, 0, 1, 0.5, 0.5, 0.25, 0, 0, 0)}
+    weights = {"tenure": -2, "MonthlyCharges": 1.25, "TotalCharges": -0.5, "SeniorCitizen": 0.25, "TechSupport": -0.5,
+               "InternetService_Fiber_optic": 0.75, "Contract_Month-to-month": 1, "Contract_Two_year": -0.75, "PaymentMethod_Electronic_check": 0.5}
+    scored = score_linear(features, LinearModel("made-up", "probability", 0.5, -0.5, tuple(weights.items())))
+    assert {r.customerID: (r.prediction, r.churn_probability and round(r.churn_probability, 6)) for r in scored.collect()} == {
+        "A1": (1, 0.622459), "A2": (0, 0.2227), "A3": (0, None), "A4": (0, 0.182426)}
