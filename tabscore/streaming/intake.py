@@ -7,17 +7,16 @@ stopped job resumes where it stopped. Results go to tables in an output folder:
 * Stateful counts use Spark's state store (per-day landing counts, latest record
   per key) and are written per micro-batch, partition ``batch_id``, replacing that
   partition on replay; the current result is the latest row per key across
-  partitions. The watermarked extraction-day count keeps its event-time state as
-  per-batch partitions, so its late-data rule is exact.
-* Per-batch jobs (first-seen keys, quarantine) write one partition per micro-batch
-  the same way, so a replayed micro-batch overwrites its own output.
+  partitions. The watermarked extraction-day count hands its largest event time from
+  one micro-batch to the next, so its late-data rule is exact.
+* First-seen keys (from the state store too) and the quarantine are one partition per
+  micro-batch, so a replayed micro-batch overwrites its own output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +24,8 @@ from pyspark.sql import types as T
 from tabscore.functions.text import parse_float32
 from tabscore.functions.time import MICROS_PER_DAY, utc_day_number, utc_day_start
 from tabscore.operators.history import latest_per_key_by
-from tabscore.plans.churn import KEY, LATEST_ORDER, LINE_KEY, RAW_SCHEMA, distinct_lines
-from tabscore.plans.validation import failed_reasons
+from tabscore.plans.churn import KEY, LATEST_ORDER, LINE_KEY, RAW_SCHEMA
+from tabscore.plans.validation import failing_lines
 
 BATCH = "batch_id"
 
@@ -129,26 +128,25 @@ def extract_day_counts(spark: SparkSession, source: str, checkpoint: str, output
     micro-batches minus three days (none for the first); a record whose day ends at
     or before it is dropped as too late. Spark's own watermark only promises not to
     drop data inside the delay, so the rule is applied exactly here: each micro-batch
-    records its largest event time (the watermark state) and its per-day counts of
-    kept records, both as partition ``batch_id`` under ``output``. Returns the
-    current counts per day."""
+    records the largest event time so far and its per-day counts of kept records, both
+    as partition ``batch_id`` under ``output``, and reads only the partition before its
+    own. Returns the current counts per day."""
     counts_path = f"{output.rstrip('/')}/counts"
     state_path = f"{output.rstrip('/')}/event_time"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         timed = batch.filter(F.col("extracted_at").isNotNull())
-        try:
-            earlier = read_batches(spark, state_path, MAX_TIME_SCHEMA).filter(F.col(BATCH) < batch_id)
-            watermark = earlier.agg(F.max(F.unix_micros("max_event")) - F.lit(WATERMARK_DELAY_MICROS)).scalar()
-        except AnalysisException:
-            watermark = F.lit(None).cast("long")
+        earlier = F.lit(None).cast("timestamp")
+        if batch_id > 0:
+            earlier = spark.read.schema(MAX_TIME_SCHEMA).parquet(f"{state_path}/{BATCH}={batch_id - 1}").scalar()
+        watermark = F.unix_micros(earlier) - F.lit(WATERMARK_DELAY_MICROS)
         day_end = (utc_day_number("extracted_at").cast("long") + 1) * F.lit(MICROS_PER_DAY)
         kept = timed.filter(watermark.isNull() | (day_end > watermark))
         counts = kept.groupBy(utc_day_start("extracted_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_rows"))
         write_batch_partition(counts, counts_path, batch_id)
-        write_batch_partition(timed.agg(F.max("extracted_at").alias("max_event"))
-                              .filter(F.col("max_event").isNotNull()), state_path, batch_id)
+        latest = timed.agg(F.max("extracted_at").alias("max_event"))
+        write_batch_partition(latest.select(F.greatest("max_event", earlier).alias("max_event")).coalesce(1), state_path, batch_id)
 
     foreach_batch(raw_stream(spark, source), step, checkpoint, trigger_once)
     rows = read_batches(spark, counts_path, WINDOW_COUNT_SCHEMA)
@@ -168,23 +166,20 @@ FIRST_SEEN_SCHEMA = T.StructType([
 def first_seen_customers(spark: SparkSession, source: str, checkpoint: str, output: str,
                          trigger_once: bool = True) -> DataFrame:
     """Emit each non-NULL customer key once, at the micro-batch where it first
-    appears, with its first line (by landed_at, landing_id, line_no). Keys emitted by
-    earlier micro-batches are the seen-key state, stored in ``output``."""
+    appears, with its first line (by landed_at, landing_id, line_no).
+
+    The state store keeps each key's first line and the smallest and largest hash of the
+    files it came in. Micro-batches are single files, so a key is new exactly while both
+    hashes are equal; no micro-batch reads what earlier ones have emitted."""
+    file = F.xxhash64("_metadata.file_path")
+    keyed = raw_stream(spark, source).select(KEY, *LATEST_ORDER, file.alias("file")).filter(F.col(KEY).isNotNull())
+    seen = keyed.groupBy(KEY).agg(F.min(F.struct(*LATEST_ORDER)).alias("f"), F.min("file").alias("a"), F.max("file").alias("b"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.filter(F.col(KEY).isNotNull())
-        first = keyed.groupBy(KEY).agg(
-            F.min(F.struct(*LATEST_ORDER)).alias("f")).select(
-            KEY, F.col("f.landing_id").alias("landing_id"), F.col("f.line_no").alias("line_no"),
-            F.col("f.landed_at").alias("landed_at"))
-        try:
-            seen = read_batches(spark, output, FIRST_SEEN_SCHEMA).filter(F.col(BATCH) < batch_id)
-            first = first.join(seen.select(KEY), KEY, "left_anti")
-        except AnalysisException:
-            pass  # nothing emitted yet
-        write_batch_partition(first, output, batch_id)
+        new = batch.filter("a = b").select(KEY, "f.landing_id", "f.line_no", "f.landed_at")
+        write_batch_partition(new, output, batch_id)
 
-    foreach_batch(raw_stream(spark, source), emit, checkpoint, trigger_once)
+    run_stream(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger_once)
     return read_batches(spark, output, FIRST_SEEN_SCHEMA).drop(BATCH)
 
 
@@ -230,10 +225,7 @@ def quarantine_bad_lines(spark: SparkSession, source: str, checkpoint: str, outp
     replay). Copies of a line arrive in the same landing, so each line appears once."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        bad = (distinct_lines(batch)
-               .select("landing_id", "line_no", KEY, failed_reasons().alias("reasons"))
-               .filter(F.size("reasons") > 0))
-        write_batch_partition(bad, output, batch_id)
+        write_batch_partition(failing_lines(batch), output, batch_id)
 
     foreach_batch(raw_stream(spark, source), emit, checkpoint, trigger_once)
     return read_batches(spark, output, QUARANTINE_SCHEMA).drop(BATCH).dropDuplicates(LINE_KEY)

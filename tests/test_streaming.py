@@ -92,6 +92,16 @@ def test_quarantine_and_first_seen(spark, stage_root):
     assert None not in got and len(got) == 9
 
 
+def test_first_seen_keys_survive_a_restart(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2])
+    ckpt, out = os.path.join(stage_root, "ckpt"), os.path.join(stage_root, "out")
+    assert intake.first_seen_customers(spark, stage, ckpt, out).count() == 4
+    _stage(spark, stage_root, [3, 4, 5])
+    got = {r[KEY]: (r["landing_id"], r["line_no"]) for r in intake.first_seen_customers(spark, stage, ckpt, out).collect()}
+    assert len(got) == 9 and got["0002-BBBBB"] == (1, 3) and got["0005-EEEEE"] == (3, 3)
+    assert intake.first_seen_customers(spark, stage, ckpt, out).count() == 9
+
+
 def test_day_counts_and_watermark(spark, stage_root):
     stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
     days = intake.landing_day_counts(spark, stage, os.path.join(stage_root, "c1"), os.path.join(stage_root, "o1"))
