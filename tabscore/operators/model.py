@@ -115,6 +115,21 @@ def score_linear(
     )
 
 
+def top_contributions(df: DataFrame, model: LinearModel, n: int = 3, key: str = "customerID") -> DataFrame:
+    """The features that raised the score of each row with label 1 most: ``key``,
+    ``rank`` from 1 to at most ``n``, ``feature`` and its ``contribution``, weight times
+    value. Only contributions above 0 count; equal ones are ranked by feature name. A
+    row's features are ranked within the row, so nothing is shuffled."""
+    z = linear_score(model)
+    label = threshold_label(z, 0.0) if model.output_kind == "label" else threshold_label(
+        F.lit(1.0) / (F.lit(1.0) + F.exp(-z)), model.threshold)
+    parts = F.array(*[F.struct((-F.lit(w) * F.col(f"`{f}`").cast("double")).alias("lowered"), F.lit(f).alias("feature"))
+                      for f, w in model.weights])
+    top = F.slice(F.array_sort(F.filter(parts, lambda part: part["lowered"] < 0)), 1, n)
+    return (df.where(label == 1).select(F.col(f"`{key}`"), F.posexplode(top).alias("place", "part"))
+            .select(F.col(f"`{key}`"), (F.col("place") + 1).alias("rank"), "part.feature", (-F.col("part.lowered")).alias("contribution")))
+
+
 # --- arbitrary Python models on Arrow batches -------------------------------------
 
 def _model_outputs(model, x: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray | None]:

@@ -22,7 +22,6 @@ from tabscore.session import new_run_dir, read_table
 log = logging.getLogger(__name__)
 
 KEY = "customerID"
-# Largest number of candidate run pairs sent to every task in rerun detection.
 PRED_COLS = ["archive_key", "customerID", "prediction", "churn_probability"]
 
 
@@ -292,6 +291,32 @@ m AS (SELECT x.archive_key, y.archive_key AS original_key, x.n AS n_rows,
 SELECT archive_key, original_key, n_rows FROM m WHERE rn = 1"""
 
 
+def trace_prediction_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived prediction with the raw line it was scored from: the customer's
+    latest line landed by the time of the run, NULL where there was none.
+
+    Lines are first reduced to one per customer and landing time. Lines and runs of a
+    customer then pass in order of time, each run taking the largest line so far, so
+    runs and lines are never paired."""
+    place = ["landed_at", "landing_id", "line_no", "source_file"]
+    lines = (read_table(spark, data_dir, "churn_raw").where("landed_at is not null")
+             .groupBy(KEY, F.col("landed_at").alias("at")).agg(F.max(F.struct(*place)).alias("line"))
+             .withColumn("archive_key", F.lit(None).cast("string")).withColumn("is_run", F.lit(False)))
+    runs = with_run_time(_archive(spark, data_dir).select("archive_key", KEY).distinct()).withColumnRenamed("run_at", "at")
+    events = lines.unionByName(runs.withColumn("is_run", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(KEY).orderBy("at", "is_run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("line", F.max("line").over(so_far)).where("is_run")
+            .select("archive_key", KEY, F.col("at").alias("run_at"), "line.landing_id", "line.line_no", "line.source_file", "line.landed_at"))
+
+
+TRACE_PREDICTION_INPUTS_SQL = f"""WITH a AS (SELECT DISTINCT archive_key, customerID, {RUN_AT_SQL} AS run_at FROM prediction_archive),
+l AS (SELECT DISTINCT customerID, landing_id, line_no, source_file, landed_at FROM churn_raw)
+SELECT a.archive_key, a.customerID, a.run_at, l.landing_id, l.line_no, l.source_file, l.landed_at
+FROM a LEFT JOIN l ON a.customerID IS NOT DISTINCT FROM l.customerID AND l.landed_at <= a.run_at
+QUALIFY row_number() OVER (PARTITION BY a.archive_key, a.customerID
+                           ORDER BY l.landed_at DESC NULLS LAST, l.landing_id DESC, l.line_no DESC) = 1"""
+
+
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose label changed between consecutive runs: runs, flips, first
     and last label. A customer's label in a run is its largest prediction there."""

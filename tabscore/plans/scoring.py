@@ -24,6 +24,7 @@ from tabscore.operators.model import (
     predict_batch,
     score_linear,
     threshold_label,
+    top_contributions,
 )
 from tabscore.operators.vector import split_features
 from tabscore.plans import sqltext as S
@@ -224,6 +225,33 @@ FROM pairs GROUP BY ALL"""
 MODEL_VERSION_COMPARISON_SQL = _comparison_sql()
 
 
+def churn_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three features that raised each flagged customer's score most, for the
+    people who call them."""
+    features = featurize(raw_table(spark, data_dir), materialize=True)
+    return top_contributions(features, model(spark, data_dir, PRODUCTION_MODEL), key=KEY)
+
+
+def _reasons_sql() -> str:
+    case = " ".join(f"WHEN {S.lit(n)} THEN CAST(f.{S.q(n)} AS DOUBLE)" for n in feature_columns())
+    return f"""WITH {S.KEPT_CTE},
+{S.features_ctes()},
+numbered AS (SELECT row_number() OVER () AS rid, * FROM feat),
+terms AS (
+  SELECT f.rid, f.customerID, c.feature, c.label_threshold AS thr,
+         c.weight * CASE WHEN c.feature = '(intercept)' THEN 1.0 ELSE (CASE c.feature {case} END) END AS part
+  FROM numbered f CROSS JOIN (SELECT * FROM model_coefficients WHERE model_version = {S.lit(PRODUCTION_MODEL)}) c),
+flagged AS (SELECT rid FROM terms GROUP BY rid
+            HAVING count(part) = count(*) AND 1.0 / (1.0 + exp(-sum(part))) > any_value(thr))
+SELECT customerID, CAST(row_number() OVER (PARTITION BY rid ORDER BY part DESC, encode(feature)) AS INTEGER) AS rank,
+       feature, part AS contribution
+FROM terms WHERE rid IN (SELECT rid FROM flagged) AND feature <> '(intercept)' AND part > 0
+QUALIFY rank <= 3"""
+
+
+CHURN_SCORE_REASONS_SQL = _reasons_sql()
+
+
 # --- the daily job ---------------------------------------------------------------
 
 def churn_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:

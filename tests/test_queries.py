@@ -26,7 +26,7 @@ from tabscore.plans.churn import CATEGORY_FIELDS, KEY
 WITH_SQL = {
     scoring: ["churn_featurize", "churn_score_batch", "churn_score_validated", "daily_backfill_scores",
               "score_with_saved_spec", "predict_probability_model", "predict_classifier_model",
-              "predict_label_only_model", "model_version_comparison", "run_counts", "read_stage_table",
+              "predict_label_only_model", "model_version_comparison", "churn_score_reasons", "run_counts", "read_stage_table",
               "archive_predictions"],
     raw_reports: ["ingest_raw_extract", "dedup_latest_customer", "clean_customer_fields",
                   "min_max_scale_charges", "category_levels", "column_bounds", "fit_feature_spec",
@@ -40,7 +40,7 @@ WITH_SQL = {
     archive_reports: ["archive_run_summary", "score_distribution_by_run", "probability_drift_psi",
                       "threshold_label", "rescore_archived_run", "dedupe_prediction_history",
                       "latest_prediction_per_customer", "upsert_current_predictions",
-                      "top_risk_customers", "rerun_detection", "prediction_flips", "unscored_customers"],
+                      "top_risk_customers", "rerun_detection", "trace_prediction_inputs", "prediction_flips", "unscored_customers"],
     outcome_reports: ["evaluate_latest_predictions", "calibration_deciles", "threshold_sweep",
                       "auc_by_run", "segment_churn_rates", "tenure_band_churn", "service_bundle_churn",
                       "churn_reason_breakdown", "outcome_conflicts", "revenue_at_risk",
