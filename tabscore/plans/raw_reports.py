@@ -44,7 +44,7 @@ from tabscore.plans.churn import (
     fit_spec_frame,
     latest_lines,
 )
-from tabscore.plans.validation import VALIDATION_CTES, failing_lines
+from tabscore.plans.validation import VALIDATION_CTES, failing_lines, repaired_lines
 from tabscore.session import new_run_dir, read_table, shared_dir
 from tabscore.sources.raw import read_with_fallback
 
@@ -493,6 +493,19 @@ def validate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_RAW_ROWS_SQL = f"""WITH {VALIDATION_CTES}
 SELECT * FROM checked WHERE len(reasons) > 0"""
 
+
+def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing lines after repair of case, spacing and number format, with what was
+    repaired and what is still wrong. The repaired lines are stored in the shared folder,
+    those that now pass as ``state=released``, for scoring, the others as
+    ``state=quarantined``."""
+    path = f"{new_run_dir(spark, 'repair_quarantined_lines')}/lines"
+    state = F.when(F.size("reasons") == 0, "released").otherwise("quarantined")
+    lines = repaired_lines(_raw(spark, data_dir)).withColumn("state", state)
+    lines.write.partitionBy("state").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path).select("landing_id", "line_no", KEY, "repaired_fields", "reasons")
+
+
 SAVED_SPEC_FOR_DRIFT = "fit-2025-12"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tabscore.functions.text import encode_mapping, parse_float32, parse_int_trunc
 from tabscore.plans import csv_intake, model_objects, scoring, training
 from tabscore.plans.churn import RAW_FIELDS, RAW_TEXT_SCHEMA, featurize, fit_spec_frame
+from tabscore.plans.validation import failing_lines, repaired_lines
 from tabscore.operators.fit import load_spec
 from tabscore.operators.model import LinearModel, score_linear
 from tabscore.sinks.files import write_csv
@@ -123,3 +124,29 @@ def test_an_extract_from_file_to_scores(spark, tmp_dir):
     scored = score_linear(features, LinearModel("made-up", "probability", 0.5, -0.5, tuple(weights.items())))
     assert {r.customerID: (r.prediction, r.churn_probability and round(r.churn_probability, 6)) for r in scored.collect()} == {
         "A1": (1, 0.622459), "A2": (0, 0.2227), "A3": (0, None), "A4": (0, 0.182426)}
+
+
+def test_slips_of_writing_are_repaired(spark):
+    good = dict(zip(RAW_FIELDS, EXTRACT.splitlines()[0].split(","), strict=True)) | {
+        "customerID": "0001-ABCDE", "PaymentMethod": "Mailed check"}
+    slips = [
+        {}, {"customerID": " 0001-abcde\n", "tenure": " 10.0 ", "gender": "FEMALE"}, {"InternetService": "Fiber_optic", "Contract": "month to month"},
+        {"Partner": "Y", "SeniorCitizen": "0.00", "Dependents": None}, {"tenure": "0.0", "TotalCharges": " "}, {"customerID": None, "OnlineBackup": "yes"}]
+    rows = [tuple((good | slip)[c] for c in RAW_FIELDS) + (1, i, "f", None, None) for i, slip in enumerate(slips)]
+    names = [*RAW_FIELDS, "landing_id", "line_no", "source_file", "extracted_at", "landed_at"]
+    types = ["string"] * 20 + ["long", "long", "string", "timestamp", "timestamp"]
+    raw = spark.createDataFrame(rows + rows[1:2], ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))
+    repaired = repaired_lines(raw)
+    assert sorted((r.line_no, r.customerID, list(r.repaired_fields), list(r.reasons)) for r in repaired.collect()) == [
+        (1, "0001-ABCDE", ["customerID", "gender", "tenure"], []), (2, "0001-ABCDE", ["Contract", "InternetService"], []),
+        (3, "0001-ABCDE", [], ["flag", "senior"]), (4, "0001-ABCDE", ["tenure"], []), (5, None, ["OnlineBackup"], ["key"])]
+
+
+def test_a_second_repair_changes_nothing(spark):
+    raw = scoring.raw_table(spark, TABLES)
+    once = repaired_lines(raw).checkpoint()
+    before = {(r.landing_id, r.line_no): set(r.reasons) for r in failing_lines(raw).collect()}
+    after = {(r.landing_id, r.line_no): set(r.reasons) for r in once.collect()}
+    assert before.keys() == after.keys() and all(after[k] <= before[k] for k in after)
+    again = repaired_lines(once.drop("repaired_fields", "reasons")).select("repaired_fields").collect()
+    assert len(again) == sum(map(bool, after.values())) and not any(r.repaired_fields for r in again)
