@@ -6,9 +6,11 @@ Both layers are trained by stochastic gradient descent in NumPy on a bounded sam
 labelled texts, whose subword counts the executors take from the whole texts. For
 prediction the two layers collapse into one table of scores per subword.
 
-Scores are calibrated on texts kept out of the training: a temperature makes them
-probabilities, and a threshold that all but a small share of the right answers pass
-rejects texts that look like none of the languages.
+Scores are calibrated on texts kept out of the training, by a temperature that makes them
+probabilities. They only weigh the languages against each other, so a text in none of them
+can score high. Each language therefore also knows how common its subwords are, and a text
+is rejected if its score, or how familiar its subwords are to its language, lies below
+what all but a small share of right answers of its length reach.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from tabscore.session import read_table
 
 #: Training and calibration texts taken of each language.
 SAMPLE_PER_LANGUAGE = 500
-#: Share of rightly labelled texts that the rejection threshold may cost.
+#: Share of rightly labelled texts that each rejection threshold may cost.
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
 
@@ -37,6 +39,8 @@ _DIMENSIONS = 16
 _EPOCHS = 8
 _RATE = 8.0
 _BLOCK = 1 << 20
+#: Lengths in characters of the excerpts that calibrate short texts.
+_EXCERPTS = (8, 32, 128, 512)
 _LETTER = regex.compile(r"\p{L}")
 #: Bytes below 128 that are no letters end a word.
 _WORDS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -54,36 +58,68 @@ def subwords(text: str) -> Iterator[np.ndarray]:
             yield (piece * np.uint32(factor)) >> np.uint32(32 - _BUCKET_BITS)
 
 
+def excerpts(text: str) -> list[np.ndarray]:
+    """Buckets of short pieces from three places of the text, cut between words if it has
+    spaces there."""
+    found = []
+    for length in _EXCERPTS:
+        for quarter in (1, 2, 3) if len(text) > 4 * length else ():
+            start = len(text) * quarter // 4
+            start = text.find(" ", start, start + 64) + 1 or start
+            end = text.find(" ", start + length, start + length + 64)
+            buckets = np.concatenate([*subwords(text[start:end if end > 0 else start + length]), np.zeros(0, np.uint32)])
+            if len(buckets):
+                found.append(buckets)
+    return found
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The least ``score`` and ``familiarity`` of texts from each number of subwords on."""
+
+    subwords: np.ndarray
+    score: np.ndarray
+    familiarity: np.ndarray
+
+    def reject(self, n: int, score: float, familiarity: float) -> bool:
+        i = max(0, int(np.searchsorted(self.subwords, n, "right")) - 1)
+        return bool(score < self.score[i] or familiarity < self.familiarity[i])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores per subword bucket and language, with the calibration."""
+    """Scores and familiarity per subword bucket and language, with the calibration."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    limits: Limits | None = None
 
     @cached_property
     def columns(self) -> list[np.ndarray]:
-        return [np.ascontiguousarray(column) for column in self.table.T]
+        return [np.ascontiguousarray(column) for column in np.concatenate([self.table, self.familiar], 1).T]
 
-    def probabilities(self, text: str) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+    def measures(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """Probability of each language, familiarity to each, and the number of subwords."""
+        total, n = np.zeros(2 * len(self.languages)), 0
         for found in subwords(text):
             found = found.astype(np.intp)
             total += [column.take(found).sum(dtype=np.float64) for column in self.columns]
             n += len(found)
-        return _softmax((total / max(n, 1) + self.bias) / self.temperature)
+        scores, familiarity = np.split(total / max(n, 1), 2)
+        return _softmax((scores + self.bias) / self.temperature), familiarity, n
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability and whether to reject the text. A NULL text
         and one without any letter are undetermined, with score 0, and rejected."""
         if text is None or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0, True
-        p = self.probabilities(text)
+        p, familiarity, n = self.measures(text)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] < self.threshold)
+        rejected = self.limits is not None and self.limits.reject(n, p[best], familiarity[best])
+        return self.languages[best], float(p[best]), rejected
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -91,9 +127,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def train(samples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[str], seed: int = 7) -> LanguageModel:
-    """Fit on (language number, buckets, counts) of texts by stochastic gradient descent;
-    every fifth text calibrates instead. Equal samples give equal models."""
+#: Language number, buckets and their counts of a text, and the buckets of its excerpts.
+Sample = tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]
+
+
+def train(samples: list[Sample], languages: list[str], seed: int = 7) -> LanguageModel:
+    """Fit by stochastic gradient descent; every fifth text calibrates instead. Equal
+    samples give equal models."""
     rng = np.random.default_rng(seed)
     k = len(languages)
     embeddings = rng.normal(0, 0.1, (1 << _BUCKET_BITS, _DIMENSIONS)).astype(np.float32)
@@ -104,7 +144,7 @@ def train(samples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[str
     steps, step = _EPOCHS * max(1, len(used)), 0
     for _ in range(_EPOCHS):
         for i in rng.permutation(used):
-            label, buckets, counts = samples[i]
+            label, buckets, counts, _ = samples[i]
             if not len(buckets):
                 continue
             rate = np.float32(_RATE * (1 - step / steps))
@@ -117,25 +157,46 @@ def train(samples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[str
             bias -= rate * np.float32(0.01) * error
             embeddings[buckets] -= rate * share[:, None] * back
             step += 1
-    model = LanguageModel(languages, embeddings @ weights, bias)
-    return _calibrated(model, [samples[i] for i in held])
+    common = np.full((1 << _BUCKET_BITS, k), 0.5)
+    for i in used:
+        label, buckets, counts, _ = samples[i]
+        common[buckets, label] += counts
+    familiar = np.log(common / common.sum(0)).astype(np.float32)
+    return _calibrated(LanguageModel(languages, embeddings @ weights, bias, familiar), [samples[i] for i in held])
 
 
-def _calibrated(model: LanguageModel, held: list[tuple[int, np.ndarray, np.ndarray]]) -> LanguageModel:
+def _calibrated(model: LanguageModel, held: list[Sample]) -> LanguageModel:
     held = [s for s in held if len(s[1])]
     if not held:
         return model
-    logits = np.array([(c / c.sum()) @ model.table[b] + model.bias for _, b, c in held], np.float64)
     label = np.array([s[0] for s in held])
+    logits = np.array([(c / c.sum()) @ model.table[b] + model.bias for _, b, c, _ in held], np.float64)
     at = np.arange(len(label))
     choices = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(logits / t)[at, label] + 1e-12).mean() for t in choices]
     temperature = float(choices[int(np.argmin(loss))])
-    p = _softmax(logits / temperature)
-    right = p.max(1)[p.argmax(1) == label]
-    # Half of the lowest score that the allowed share leaves: short texts score lower than the sample.
-    threshold = float(np.quantile(right, REJECTED_SHARE)) / 2 if len(right) else 0.0
-    return LanguageModel(model.languages, model.table, model.bias, temperature, max(threshold, 1.0 / (2 * len(model.languages))))
+    # Languages differ in how varied their subwords are: each is measured from its usual
+    # familiarity. One without texts here has no usual one, and all texts are familiar to it.
+    own = np.array([(c / c.sum()) @ model.familiar[b, k] for k, b, c, _ in held])
+    usual = np.array([np.median(own[label == k]) if (label == k).any() else model.familiar[:, k].min() for k in range(len(model.languages))])
+    familiar = (model.familiar - usual).astype(np.float32)
+    pieces = [(k, int(c.sum()), (c / c.sum()) @ model.table[b], (c / c.sum()) @ familiar[b, k]) for k, b, c, _ in held]
+    pieces += [(k, len(b), model.table[b].mean(0), familiar[b, k].mean()) for k, _, _, short in held for b in short]
+    p = _softmax((np.array([x[2] for x in pieces], np.float64) + model.bias) / temperature)
+    right = np.flatnonzero(p.argmax(1) == [x[0] for x in pieces])
+    limits = _limits(np.array([pieces[i][1] for i in right]), p[right].max(1), np.array([pieces[i][3] for i in right])) if len(right) else None
+    return LanguageModel(model.languages, model.table, model.bias, familiar, temperature, limits)
+
+
+def _limits(n: np.ndarray, score: np.ndarray, familiarity: np.ndarray) -> Limits:
+    """Thresholds for texts of each length from the right answers next shorter than they,
+    as many as it takes to tell the allowed share."""
+    order = np.argsort(n, kind="stable")
+    n, score, familiarity = n[order], score[order], familiarity[order]
+    least = int(1 / REJECTED_SHARE)
+    ends = [*range(min(least, len(n)), len(n), least // 4), len(n)]
+    low = [[np.quantile(x[max(0, end - least):end], REJECTED_SHARE, method="lower") for end in ends] for x in (score, familiarity)]
+    return Limits(n[np.array(ends) - 1], *map(np.array, low))
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +205,10 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts = sum((np.bincount(b, minlength=1 << _BUCKET_BITS) for b in subwords(text or "")),
                          np.zeros(1 << _BUCKET_BITS, np.int64))
             buckets = np.flatnonzero(counts)
+            short = [b.astype(np.int32) for b in excerpts(text or "")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([buckets.astype(np.int32)]), pa.array([counts[buckets].astype(np.int64)])],
-                ["lang", "buckets", "counts"])
+                [pa.array([lang]), pa.array([buckets.astype(np.int32)]), pa.array([counts[buckets].astype(np.int64)]),
+                 pa.array([short], pa.list_(pa.list_(pa.int32())))], ["lang", "buckets", "counts", "excerpts"])
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -154,19 +216,21 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit on about ``per_language`` texts of each language, chosen by the hash of the id.
 
     Rows with a NULL language are left out, and NULL texts add nothing. The sample's
-    subword counts are all that reaches Spark's driver: at most 2^16 pairs a text. No
-    labelled rows give a model that finds every text undetermined."""
+    subword counts are all that reaches Spark's driver: at most 2^16 pairs a text, and
+    those of a few short excerpts. No labelled rows give a model that finds every text undetermined."""
     rows = labelled.select(F.col(f"`{id_col}`").cast("string").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"),
                            F.col(f"`{lang_col}`").cast("string").alias("lang")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((1 << _BUCKET_BITS, 0), np.float32), np.zeros(0, np.float32))
+        nothing = np.zeros((1 << _BUCKET_BITS, 0), np.float32)
+        return LanguageModel([], nothing, np.zeros(0, np.float32), nothing)
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     counted = chosen.select("id", "lang", "text").mapInArrow(
-        _count_subwords, "lang string, buckets array<int>, counts array<long>").toPandas()
-    samples = [(languages.index(r.lang), np.asarray(r.buckets, np.int64), np.asarray(r.counts, np.float64))
+        _count_subwords, "lang string, buckets array<int>, counts array<long>, excerpts array<array<int>>").toPandas()
+    samples = [(languages.index(r.lang), np.asarray(r.buckets, np.int64), np.asarray(r.counts, np.float64),
+                [np.asarray(b, np.int64) for b in r.excerpts])
                for r in counted.itertuples()]
     samples.sort(key=lambda s: (len(s[1]), s[0], float(s[2].sum()), int(s[1].sum())))  # tasks end in any order
     return train(samples, languages)

@@ -7,6 +7,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabscore.llm import language_id, pii, simhash
@@ -110,6 +111,16 @@ def test_languages_of_texts_not_trained_on(spark):
     assert nothing.predict("the") == ("und", 0.0, True)
 
 
+@pytest.mark.parametrize("known", [["en"], ["de", "en"]])
+def test_texts_in_no_labelled_language_are_rejected(spark, known):
+    rng = random.Random(7)
+    model = language_id.fit_language_model(labelled(spark)[1].where(F.col("lang").isin(known)))
+    for n in (10, 30, 300):
+        assert model.predict(made_text(rng, "fr", n))[2]
+        assert model.predict(" ".join("".join(rng.choices("bcdfgjkqxz", k=6)) for _ in range(n)))[2]
+        assert [model.predict(made_text(rng, lang, n))[::2] for lang in known] == [(lang, False) for lang in known]
+
+
 def test_exact_identifiers():
     # The card number passes its check digit; none belongs to anyone.
     text = "a.b@c.example.org, 10.0.0.255 and 10.0.0.256; 4539 1488 0343 6467 or 4539 1488 0343 6468; +1 (269) 555-3211 x@y"
