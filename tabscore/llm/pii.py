@@ -83,7 +83,7 @@ def _pattern(text: str, start: int) -> str | None:
 
 def _seen(text: str | None) -> tuple[list, list]:
     """Exact spans and everything else that may be an identifier, each with its value and
-    the two words before it."""
+    the two words before it, or None where there are fewer."""
     text = text or ""
     exact = exact_spans(text)
     known = [(kind, start, end, text[start:end].lower(), _pattern(text, start)) for kind, start, end in exact]
@@ -95,8 +95,8 @@ def _seen(text: str | None) -> tuple[list, list]:
         if any(s[1] < end and s[2] > start for s in exact[i:i + len(KINDS)]):
             continue
         form = "number" if (m[0][0] == "(" or m[0][0].isdecimal()) and "@" not in m[0] else "email"
-        if (form == "email" or 7 <= len(_digits(m[0])) <= 19) and (pattern := _pattern(text, start)):
-            loose.append((form, start, end, m[0].lower(), pattern))
+        if form == "email" or 7 <= len(_digits(m[0])) <= 19:
+            loose.append((form, start, end, m[0].lower(), _pattern(text, start)))
     return known, loose
 
 
@@ -109,9 +109,10 @@ def trusted_identifiers(seen: DataFrame, space: Workspace, min_trust: float = MI
 
     A pattern's trust in a kind is the trust in the different identifiers of that kind
     after it, by the number of all identifiers of that form after it; it needs at least
-    ``min_support`` known ones. An identifier has the trust of its best pattern."""
+    ``min_support`` known ones. An identifier has the trust of its best pattern. Spans
+    without a pattern have no say here, but their values may be trusted for others."""
     form = F.when(F.col("s.kind") == "email", "email").otherwise("number")
-    loose = space.store(seen.select(F.explode("loose").alias("s")).select(
+    loose = space.store(seen.select(F.explode("loose").alias("s")).where("s.pattern is not null").select(
         F.col("s.kind").alias("form"), F.col("s.pattern").alias("pattern"), F.col("s.value").alias("value")).distinct(), "loose")
     # Only patterns before unknown identifiers can find any.
     known = (seen.select(F.explode("known").alias("s")).where("s.pattern is not null")

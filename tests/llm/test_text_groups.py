@@ -151,6 +151,14 @@ def test_contexts_reveal_other_writings_of_identifiers(spark):
     assert texts[50] == "Well, please call [PHONE] now" and texts[52] is None and texts[3].endswith("please call [PHONE] today")
 
 
+def test_trusted_identifiers_are_found_without_words_before_them(spark):
+    rows = [(i, f"In case of doubt please call +1 269 555 {1000 + i} today") for i in range(12)]
+    rows += [(50, "Well, please call (269) 555-7777 now"), (51, "Call (269) 555-7777"), (52, "(269) 555-7777 is mine"), (53, "Call (269) 555-8888")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in pii.redact(df, Workspace(spark, "t")).collect()}
+    assert [texts[i] for i in (51, 52, 53)] == ["Call [PHONE]", "[PHONE] is mine", "Call (269) 555-8888"]
+
+
 def test_pipeline_keeps_clean_documents_and_bears_odd_rows(spark):
     rows, _ = labelled(spark, 60)
     rng = random.Random(8)
