@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers have exact forms. Other writings of them
 are found by bootstrapping: the words before known entities are patterns; a pattern is
 trusted as far as what follows it is known, and an unknown identifier as far as its
-patterns are. A few rounds over the graph of patterns and identifiers let
-trusted patterns bring in new identifiers, which in turn support further patterns.
+patterns are. A few rounds over the graph of patterns and identifiers let trusted patterns
+bring in new identifiers. These then count as known and support further patterns, until
+no more identifiers are found.
 """
 
 from __future__ import annotations
@@ -109,8 +110,9 @@ def trusted_identifiers(seen: DataFrame, space: Workspace, min_trust: float = MI
 
     A pattern's trust in a kind is the trust in the different identifiers of that kind
     after it, by the number of all identifiers of that form after it; it needs at least
-    ``min_support`` known ones. An identifier has the trust of its best pattern. Spans
-    without a pattern have no say here, but their values may be trusted for others."""
+    ``min_support`` known or already trusted ones. An identifier has the trust of its best
+    pattern. Spans without a pattern have no say here, but their values may be trusted
+    for others."""
     form = F.when(F.col("s.kind") == "email", "email").otherwise("number")
     loose = space.store(seen.select(F.explode("loose").alias("s")).where("s.pattern is not null").select(
         F.col("s.kind").alias("form"), F.col("s.pattern").alias("pattern"), F.col("s.value").alias("value")).distinct(), "loose")
@@ -120,18 +122,28 @@ def trusted_identifiers(seen: DataFrame, space: Workspace, min_trust: float = MI
              .distinct().join(loose.select("form", "pattern").distinct(), ["form", "pattern"], "left_semi"))
     known = space.store(known.groupBy("form", "pattern", "kind").agg(F.count("*").alias("support")), "known")
     after = space.store(
-        known.groupBy("form", "pattern").agg(F.sum("support").alias("n"))
-        .join(loose.groupBy("form", "pattern").agg(F.count("*").alias("unknown")), ["form", "pattern"])
-        .select("form", "pattern", (F.col("n") + F.col("unknown")).alias("all")), "after")
-    candidates = space.store(loose.join(known.where(F.col("support") >= min_support), ["form", "pattern"]), "candidates")
-    trust = candidates.select("form", "value", "kind", F.lit(0.0).alias("trust")).distinct()
-    for turn in range(_ROUNDS):
-        patterns = (candidates.join(trust, ["form", "value", "kind"]).groupBy("form", "pattern", "kind")
-                    .agg((F.first("support") + F.sum("trust")).alias("trusted")).join(after, ["form", "pattern"])
-                    .select("form", "pattern", "kind", (F.col("trusted") / F.col("all")).alias("rate")))
-        trust = space.store(candidates.join(patterns, ["form", "pattern", "kind"]).groupBy("form", "value", "kind")
-                            .agg(F.max("rate").alias("trust")), f"trust-{turn}")
-    return (trust.where(F.col("trust") >= min_trust).groupBy("form", "value").agg(F.max_by("kind", "trust").alias("kind")))
+        loose.groupBy("form", "pattern").agg(F.count("*").alias("unknown"))
+        .join(known.groupBy("form", "pattern").agg(F.sum("support").alias("n")), ["form", "pattern"], "left")
+        .select("form", "pattern", (F.coalesce("n", F.lit(0)) + F.col("unknown")).alias("all")), "after")
+    trusted, support, rest, step = None, known, loose, 0
+    while True:
+        candidates = space.store(rest.join(support.where(F.col("support") >= min_support), ["form", "pattern"]), f"candidates-{step}")
+        trust = candidates.select("form", "value", "kind", F.lit(0.0).alias("trust")).distinct()
+        for turn in range(_ROUNDS):
+            patterns = (candidates.join(trust, ["form", "value", "kind"]).groupBy("form", "pattern", "kind")
+                        .agg((F.first("support") + F.sum("trust")).alias("trusted")).join(after, ["form", "pattern"])
+                        .select("form", "pattern", "kind", (F.col("trusted") / F.col("all")).alias("rate")))
+            trust = space.store(candidates.join(patterns, ["form", "pattern", "kind"]).groupBy("form", "value", "kind")
+                                .agg(F.max("rate").alias("trust")), f"trust-{step}-{turn}")
+        new = trust.where(F.col("trust") >= min_trust).groupBy("form", "value").agg(F.max_by("kind", "trust").alias("kind"))
+        found = space.store(new, f"found-{step}")
+        trusted = found if trusted is None else trusted.unionByName(found)
+        if found.isEmpty():
+            return trusted
+        # What is trusted now counts as known, and may give further patterns their least support.
+        gained = loose.join(trusted, ["form", "value"]).groupBy("form", "pattern", "kind").agg(F.count("*").alias("support"))
+        support = known.unionByName(gained).groupBy("form", "pattern", "kind").agg(F.sum("support").alias("support"))
+        rest, step = loose.join(trusted, ["form", "value"], "left_anti"), step + 1
 
 
 def personal_data(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

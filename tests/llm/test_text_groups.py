@@ -159,6 +159,19 @@ def test_trusted_identifiers_are_found_without_words_before_them(spark):
     assert [texts[i] for i in (51, 52, 53)] == ["Call [PHONE]", "[PHONE] is mine", "Call (269) 555-8888"]
 
 
+def test_trusted_identifiers_support_further_contexts(spark):
+    def calls(before, numbers, form):
+        return [f"Well, {before} {form.format(n)} now" for n in numbers]
+
+    texts = calls("please call", range(1000, 1040), "+1 269 555 {}") + calls("please call", range(2000, 2006), "(269) 555-{}")
+    texts += calls("my mobile", range(2000, 2007), "(269) 555-{}")  # six of them trusted, one new
+    texts += calls("ring me", range(2001, 2008), "(269) 555-{}")  # at least five of them trusted by now, one new
+    texts += calls("it weighs", range(3000, 3009), "269 555 {}")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.text for r in pii.redact(df, Workspace(spark, "t")).collect()}
+    assert found == {f"Well, {before} [PHONE] now" for before in ("please call", "my mobile", "ring me")} | set(texts[-9:])
+
+
 def test_pipeline_keeps_clean_documents_and_bears_odd_rows(spark):
     rows, _ = labelled(spark, 60)
     rng = random.Random(8)
