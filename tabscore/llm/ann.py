@@ -24,6 +24,15 @@ ROWS_PER_SHARD = 16384
 BEAM = 256
 
 
+def nearest_nodes(graph: Graph, asked: np.ndarray, count: int) -> np.ndarray:
+    """Numbers of the ``count`` nearest vectors found for each query, of at least as many.
+    A search that ends with fewer was cut off from the others, so it compares them all."""
+    found = graph.search(asked, count)
+    for i in np.flatnonzero((found < 0).any(1)):
+        found[i] = graph.search(asked[i:i + 1], len(graph.vectors))[0, :count]
+    return found
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, space: Workspace, id_col: str = "vec_id",
                        vector_col: str = "embedding", rows_per_shard: int = ROWS_PER_SHARD, beam: int = BEAM) -> DataFrame:
     """Per row of ``queries`` the ``k`` nearest rows of ``vectors`` found: ``query_id``,
@@ -46,13 +55,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, space: Wo
             different, sorted_ids, starts, _ = distinct_vectors(ids, own)
             graph = Graph(different)
             for query_ids, asked in questions:
-                found = graph.search(asked, min(max(beam, 2 * k), len(different)))
+                found = nearest_nodes(graph, asked, min(max(beam, 2 * k), len(different)))
                 gap = np.sqrt(((different[found] - asked[:, None]) ** 2).sum(2))
-                gap[found < 0] = np.inf
                 rows = []
                 for query, nodes, far in zip(query_ids, found, gap, strict=True):
                     nearest = np.lexsort((sorted_ids[starts[nodes]], far))[:k + 1]
-                    near = [(far[i], other) for i in nearest if far[i] < np.inf
+                    near = [(far[i], other) for i in nearest
                             for other in sorted_ids[starts[nodes[i]]:starts[nodes[i] + 1]][:k + 1] if other != query]
                     rows += [(query, other, score) for score, other in sorted(near)[:k]]
                 if rows:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tabscore.llm import ann, embedding_dedup, mixing, packing, token_counts, tokens, tool_calls, warc
+from tabscore.llm.hnsw import Graph
 from tabscore.llm.workspace import Workspace
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -46,6 +47,16 @@ def test_nearest_neighbours_agree_with_a_full_search(spark):
     assert {r.query_id for r in found} == set(range(0, 900, 20))
 
 
+def test_searches_cut_off_from_most_of_a_graph_find_all_neighbours():
+    vectors = np.random.default_rng(2).normal(size=(400, 8))
+    graph = Graph(vectors)
+    graph.layers[0][:] = -1  # no node leads to another
+    found = ann.nearest_nodes(graph, vectors[:5], 256)
+    far = ((vectors - vectors[:5, None]) ** 2).sum(2)
+    assert (graph.search(vectors[:5], 256) < 0).any()
+    assert found[:, :20].tolist() == np.argsort(far, 1)[:, :20].tolist() and (found >= 0).all()
+
+
 @pytest.mark.parametrize("rows_per_shard", [10_000, 150])
 def test_embedding_groups_agree_with_a_full_comparison(spark, rows_per_shard):
     rows = made_vectors() + [(3000, made_vectors()[0][1], None)]
