@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,38 +39,56 @@ _MOST = 1024
 _FILTER_BITS = 27
 _BLOCK_BYTES = 1 << 20
 
-_PIECE_END, _SHARED = 10, 13
+#: Bytes that end a piece of text, a text or chunk among others, and a chunk's own words.
+_PIECE_END, _END, _SHARED = 10, 11, 13
 #: Texts in lower case (A to Z only) with a line feed for every character that ends a piece.
 _NORMAL = bytes(_PIECE_END if chr(b) in ".,;:!?\n\x0b\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def _before(x: np.ndarray, kinds: tuple[int, ...], places: np.ndarray) -> np.ndarray:
+    """How many bytes of these kinds stand before each place."""
+    return np.searchsorted(np.flatnonzero(np.isin(x, kinds)), places)
 
 
 def _word_places(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes as numbers, and where words begin and end."""
     x = np.frombuffer(data, np.uint8)
-    space = (x == 32) | ((x >= 9) & (x <= 13))
-    edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).view(np.int8)))
+    edge = np.flatnonzero(np.diff(np.concatenate([[True], _IS_SPACE[x], [True]]).view(np.int8)))
     return x, edge[::2], edge[1::2]
 
 
-def parse(text: str, overlap: int = MAX_WORDS - 1) -> list[bytes]:
-    """The chunks of a text. A carriage return parts a chunk's own words from the
-    ``overlap`` words that it shares with the next one."""
-    data = text.encode("utf-8", "surrogatepass").translate(_NORMAL)
+def parse(texts: list[bytes], overlap: int = MAX_WORDS - 1) -> tuple[list[bytes], np.ndarray]:
+    """The chunks of all texts, and the number of the text that each is from. A carriage
+    return parts a chunk's own words from the ``overlap`` words shared with the next one."""
+    data = bytes([_END]).join([text.translate(_NORMAL) for text in texts])
     x, begin, end = _word_places(data)
     if not len(begin):
-        return []
-    padded = np.concatenate([np.zeros(3, np.uint8), x]).astype(np.uint32)
+        return [], begin
+    padded = np.concatenate([np.zeros(3, np.uint8), x])
     last = np.zeros(len(begin), np.uint32)
     for back in range(4):  # the last four bytes, or all of a shorter word
-        last |= np.where(end - 1 - back >= begin, padded[end + 2 - back], 0).astype(np.uint32) << np.uint32(8 * back)
-    first = np.flatnonzero((last * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(_TRIGGER - 1) == 0)
-    first = np.unique(np.concatenate([[0], first]))
+        last |= np.where(end - back > begin, padded[end + 2 - back], 0).astype(np.uint32) << np.uint32(8 * back)
+    text = _before(x, (_END,), begin)
+    starts = (last * np.uint32(2654435761)) >> np.uint32(16) & np.uint32(_TRIGGER - 1) == 0
+    starts |= np.diff(text, prepend=-1) > 0
+    first = np.flatnonzero(starts)
     gaps = np.diff(np.append(first, len(begin)))
     if gaps.max() > _MOST:
         first = np.concatenate([np.arange(a, a + n, _MOST) for a, n in zip(first, gaps, strict=True)])
-    starts = begin[first].tolist() + [len(data)]
-    until = end[np.minimum(first[1:] + overlap, len(end)) - 1].tolist() + [len(data)]
-    return [data[a:b] + b"\r" + data[b:c] for a, b, c in zip(starts[:-1], starts[1:], until, strict=True)]
+    following = np.append(first[1:], len(begin))
+    goes_on = np.append(text[first[1:]] == text[first[:-1]], False)
+    own_end = np.where(goes_on, np.append(begin, 0)[following], end[following - 1])
+    words_end = np.searchsorted(text, text[first], "right")
+    shared_end = np.where(goes_on, end[np.minimum(following + overlap, words_end) - 1], own_end)
+    return [data[a:b] + b"\r" + data[b:c] for a, b, c in zip(
+        begin[first].tolist(), own_end.tolist(), shared_end.tolist(), strict=True)], text[first]
+
+
+def _blocks(values: pa.Array) -> Iterator[np.ndarray]:
+    """The places of texts or chunks in groups of about equal size."""
+    sizes = np.cumsum(pc.binary_length(values).to_numpy(zero_copy_only=False))
+    return (part for part in np.split(np.arange(len(values)), np.flatnonzero(np.diff(sizes // _BLOCK_BYTES)) + 1) if len(part))
 
 
 def chunk_dictionary(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", overlap: int = MAX_WORDS - 1) -> DataFrame:
@@ -77,31 +96,23 @@ def chunk_dictionary(docs: DataFrame, text_col: str = "text", lang_col: str = "l
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, found, size = [], [], 0
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                own = parse(text.as_py(), overlap)
-                langs += [lang] * len(own)
-                found += own
-                size += len(text.as_buffer())
-                if size > _BLOCK_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "chunk"])
-                    langs, found, size = [], [], 0
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(found, pa.binary())], ["lang", "chunk"])
+            for part in _blocks(batch.column("text")):
+                found, text = parse(batch.column("text").take(pa.array(part)).to_pylist(), overlap)
+                yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(part[text])), pa.array(found, pa.binary())], ["lang", "chunk"])
 
     lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    return (docs.select(lang.alias("lang"), F.col(f"`{text_col}`").cast("string").alias("text")).where("text is not null")
+    return (docs.select(lang.alias("lang"), F.col(f"`{text_col}`").cast("string").cast("binary").alias("text")).where("text is not null")
             .mapInArrow(chunks, "lang string, chunk binary").groupBy("lang", "chunk").agg(F.count("*").alias("times")))
 
 
-def _slot(lang: str, phrase: bytes) -> int:
-    return zlib.crc32(phrase, zlib.crc32(lang.encode() + b"\n")) & (1 << _FILTER_BITS) - 1
-
+# A phrase's slot in the filter comes from the hash of its language and words, each taken
+# times 31 before the next is added, in 32 bits. Spark and NumPy compute it alike.
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for the hash of each ``phrase`` of a ``lang``: 16 MB, however many there are."""
-    text = F.concat("lang", F.lit("\n"), "phrase").cast("binary")
-    slots = phrases.select((F.crc32(text).bitwiseAND((1 << _FILTER_BITS) - 1) + 1).alias("slot"))  # Spark's bitmaps count from 1
+    """A bit for the slot of each ``phrase`` of a ``lang``: 16 MB, however many there are."""
+    hashed = F.aggregate(F.split("phrase", " "), F.crc32(F.col("lang").cast("binary")),
+                         lambda h, word: (h * 31 + F.crc32(word.cast("binary"))).bitwiseAND((1 << 32) - 1))
+    slots = phrases.select((hashed.bitwiseAND((1 << _FILTER_BITS) - 1) + 1).alias("slot"))  # Spark's bitmaps count from 1
     parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     found = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
@@ -111,51 +122,55 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return found
 
 
-def _weighted_counts(lang: str, chunks: list[bytes], times: np.ndarray, words: int, usual: np.ndarray | None) -> tuple[list[bytes], np.ndarray]:
-    """The phrases of so many words in different chunks of a language, and how often all
+def _weighted_counts(lang: str, chunks: list[bytes], times: np.ndarray, length: int, usual: np.ndarray | None) -> tuple[pa.Array, pa.Array]:
+    """The phrases of ``length`` words in different chunks of a language, and how often all
     texts hold them."""
-    x, begin, _ = _word_places(b"\n".join(chunks))
-    split = np.empty(len(begin), object)
-    split[:] = b"\n".join(chunks).split()
-    number, kinds = pd.factorize(split)
-    chunk = np.searchsorted(np.cumsum([len(c) + 1 for c in chunks]), begin, "right")
-    own = np.cumsum(x == _SHARED)[begin] == chunk
-    piece = np.cumsum(x == _PIECE_END)[begin]
-    phrase, names = number, kinds  # of the phrase that begins at each word, -1 for none
-    for length in range(2, words + 1):
-        slots = np.array([_slot(lang, name) for name in names], np.int64)
-        frequent = np.append(usual[slots >> 3] >> (slots & 7) & 1, 0).astype(bool)[phrase]
-        at = np.arange(max(0, len(number) - length + 1))
-        at = at[frequent[at] & frequent[at + 1] & (piece[at] == piece[at + length - 1])]
-        code, different = pd.factorize(phrase[at] * len(kinds) + number[at + length - 1])
-        names = [names[p // len(kinds)] + b" " + kinds[p % len(kinds)] for p in different.tolist()]
-        phrase = np.full(len(number), -1, np.int64)
-        phrase[at] = code
-    at = np.flatnonzero(own & (phrase >= 0))
-    return list(names), np.bincount(phrase[at], times[chunk[at]], len(names)).astype(np.int64)
-
-
-def phrase_counts(dictionary: DataFrame, words: int, usual: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of so many words occurs in all texts: ``lang``, ``phrase``
+    data = bytes([_END]).join(chunks)
+    x, begin, _ = _word_places(data)
+    words = pa.array(data.split(), pa.binary()).dictionary_encode()
+    number, kinds = words.indices.to_numpy().astype(np.int64), words.dictionary
+    chunk = _before(x, (_END,), begin)
+    own = _before(x, (_SHARED,), begin) == chunk
+    if length > 1:
+        piece = _before(x, (_PIECE_END, _END), begin)
+        at = np.flatnonzero(own[:len(own) - length + 1] & (piece[length - 1:] == piece[:len(piece) - length + 1]))
+        word = np.array([zlib.crc32(w) for w in kinds.to_pylist()], np.uint32)[number]
+        for shift in (0, 1):  # both phrases that are one word shorter
+            slot = np.full(len(at), zlib.crc32(lang.encode()), np.uint32)
+            for j in range(length - 1):
+                slot = slot * np.uint32(31) + word[at + shift + j]
+            slot &= np.uint32((1 << _FILTER_BITS) - 1)
+            at = at[usual[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
+    else:
+        at = np.flatnonzero(own)
+    code = number[at]
+    for j in range(1, length):
+        code = pd.factorize(code * len(kinds) + number[at + j])[0]
+    n = np.bincount(code, times[chunk[at]]).astype(np.int64)
+    place = np.zeros(len(n), np.int64)
+    place[code] = at
+    some = np.flatnonzero(n)
+    parts = [kinds.take(pa.array(number[place[some] + j])) for j in range(length)]
+    return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if length > 1 else parts[0], pa.array(n[some])
+
+
+def phrase_counts(dictionary: DataFrame, length: int, usual: np.ndarray | None = None) -> DataFrame:
+    """How often each phrase of ``length`` words occurs in all texts: ``lang``, ``phrase``
     and ``n``. Phrases with a part that the filter ``usual`` lacks are left out."""
     shared = dictionary.sparkSession.sparkContext.broadcast(usual)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
-            chunks = np.array(batch.column("chunk").to_pylist(), object)
-            times = batch.column("times").to_numpy()
-            for lang in sorted(set(langs)):
-                mine = np.flatnonzero(langs == lang)
-                sizes = np.cumsum([len(c) for c in chunks[mine]])
-                for part in np.split(mine, np.flatnonzero(np.diff(sizes // _BLOCK_BYTES)) + 1):
-                    names, n = _weighted_counts(lang, list(chunks[part]), times[part], words, shared.value)
-                    some = np.flatnonzero(n).tolist()
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([lang] * len(some), pa.string()), pa.array([names[i].decode("utf-8", "replace") for i in some], pa.string()),
-                        pa.array(n[some])], ["lang", "phrase", "n"])
-
-    return dictionary.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                mine = batch.filter(pc.equal(batch.column("lang"), lang))
+                times = mine.column("times").to_numpy()
+                for part in _blocks(mine.column("chunk")):
+                    rows = mine.column("chunk").slice(part[0], len(part)).to_pylist()
+                    phrases, n = _weighted_counts(lang, rows, times[part], length, shared.value)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(n)), phrases, n], ["lang", "phrase", "n"])
+
+    return (dictionary.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .withColumn("phrase", F.col("phrase").cast("string")))
 
 
 def _part(first: Column | int, words: Column) -> Column:
@@ -177,11 +192,9 @@ def collocations(docs: DataFrame, space: Workspace, text_col: str = "text", lang
     repeated rows count each time."""
     dictionary = space.store(chunk_dictionary(docs, text_col, lang_col, max_words - 1), "chunks")
     words = space.store(phrase_counts(dictionary, 1), "words-1")
-    counts, usual = words.where(F.col("n") >= min_count), None
+    counts = words.where(F.col("n") >= min_count)
     for length in range(2, max_words + 1):
-        seen = phrase_filter(counts)
-        usual = seen if usual is None else usual | seen
-        counts = space.store(phrase_counts(dictionary, length, usual).where(F.col("n") >= min_count), f"words-{length}")
+        counts = space.store(phrase_counts(dictionary, length, phrase_filter(counts)).where(F.col("n") >= min_count), f"words-{length}")
     frequent = space.spark.read.schema(words.schema).parquet(*[f"{space.root}/words-{i}" for i in range(1, max_words + 1)]).where(F.col("n") >= min_count)
 
     phrases = frequent.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1).withColumnRenamed("n", "a")

@@ -22,7 +22,13 @@ from tabscore.llm.workspace import Workspace
 #: Text read by one micro-batch; a job that stops loses no more than that.
 BATCH_BYTES = 1 << 40
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk in every executor, its changes saved with the checkpoint; no space is taken ahead.
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+    "rocksdb.allowFAllocate": "false",
+}
 #: Parts into which the documents of one text are dealt where they meet its entry.
 _SALTS = 32
 
@@ -50,8 +56,8 @@ def remember(spark: SparkSession, source: str, folder: str, id_col: str = "doc_i
     ``id``, ``file`` and ``row`` of the document that stays. It has the largest id; rows
     without id stay only if no other has their text."""
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    for name, value in _STATE_STORE.items():
+        session.conf.set(f"spark.sql.streaming.stateStore.{name}", value)
     arriving = (session.readStream.schema(spark.read.parquet(source).schema).option("maxBytesPerTrigger", str(batch_bytes))
                 .parquet(_as_pattern(source)))
     place = F.struct(F.col(f"`{id_col}`").cast("long").alias("id"), F.col("_metadata.file_path").alias("file"),

@@ -53,11 +53,12 @@ def test_phrases_are_those_of_the_definition(spark, most):
 
 
 def test_very_long_texts_are_cut_into_chunks(spark):
-    text = "again and " * 100_000
-    chunks = collocations.parse(text)
-    assert max(map(len, chunks)) < 20_000 and b"".join(c.split(b"\r")[0] for c in chunks) == text.encode()
+    text = "some words " * 100_000
+    chunks, _ = collocations.parse([text.encode()])
+    assert max(map(len, chunks)) < 20_000 and b"".join(c.split(b"\r")[0] for c in chunks) == text.strip().encode()
+    assert max(map(len, chunks)) > 5000  # no word of it begins a chunk
     found = collocations.collocations(spark.createDataFrame([(text, "en")], "text string, lang string"), Workspace(spark, "t"), max_words=2).collect()
-    assert [(r.phrase, r.a, r.l, r.r, r.n) for r in found] == [("again and", 100_000, 100_000, 100_000, 200_000), ("and again", 99_999, 100_000, 100_000, 200_000)]
+    assert [(r.phrase, r.a, r.l, r.r, r.n) for r in found] == [("some words", 100_000, 100_000, 100_000, 200_000), ("words some", 99_999, 100_000, 100_000, 200_000)]
 
 
 def test_exact_scores_of_large_counts(spark):
