@@ -5,8 +5,8 @@ digest, how many documents have it, and which of them stays: its identifier and
 content lies. The state has no expiry, so a text that comes back after years is still a
 copy, and a later call reads only the files that have landed since.
 
-A digest met before is only a hint. The full bytes of all such texts are compared with
-those of the text that stays, and different texts with one digest are kept apart.
+A digest met before is only a hint. The full bytes of all texts with such a digest are
+compared, and different texts with one digest are kept apart.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ _STATE_STORE = {
 }
 #: Parts into which the documents of one text are dealt where they meet its entry.
 _SALTS = 32
+#: Bits of the filter that keeps texts of no other document out of the comparison.
+_FILTER_BITS = 24
 
 
 def normalised(text: Column) -> Column:
@@ -75,6 +77,15 @@ def remember(spark: SparkSession, source: str, folder: str, id_col: str = "doc_i
             .agg(F.max(F.struct("copies", "retained")).alias("last")).select("digest", "last.*"))
 
 
+def _maybe_among(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows whose digest is in ``hits``, and a few others. The filter holds at most
+    2^18 numbers of 64 bits, however many hits there are."""
+    slot = F.pmod(F.xxhash64("digest"), F.lit(1 << _FILTER_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(63).cast("int")
+    filled = hits.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return rows.withColumns({"word": word, "bit": bit}).join(F.broadcast(filled), "word").where(F.getbit("bits", F.col("bit")) == 1)
+
+
 def exact_groups(spark: SparkSession, source: str, space: Workspace, state_folder: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text", digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Every document under ``source`` with the one that stays of those with its text:
@@ -92,18 +103,18 @@ def exact_groups(spark: SparkSession, source: str, space: Workspace, state_folde
                        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     rows = rows.withColumn("salt", (F.col("row") % _SALTS).cast("int"))
     seen = remember(spark, source, state_folder or f"{space.root}/state", id_col, text_col, digest, batch_bytes)
-    hits = space.store(seen.where("copies > 1"), "hits").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    stays = F.coalesce((F.col("file") == F.col("retained.file")) & (F.col("row") == F.col("retained.row")), F.lit(True))
-
-    # Copies fall together before any shuffle; what is left differs from the text that stays.
-    compared = rows.join(hits, ["digest", "salt"]).groupBy("digest", "text").agg(F.max(stays).alias("same"))
-    others = space.store(compared.where("not same").select("digest", "text"), "other-texts")
-    grouped = rows.join(hits, ["digest", "salt"], "left").select(
+    hits = space.store(seen.where("copies > 1"), "hits")
+
+    # Copies fall together before any shuffle; a digest left with several texts is shared.
+    texts = _maybe_among(rows, hits).select("digest", "text").distinct()
+    shared = space.store(texts.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
+    entries = hits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    stays = (F.col("file") == F.col("retained.file")) & (F.col("row") == F.col("retained.row"))
+    grouped = rows.join(entries, ["digest", "salt"], "left").select(
         "doc_id", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("retained.id")).alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"), stays.alias("kept"), "digest")
-    if others.isEmpty():
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"), F.coalesce(stays, F.lit(True)).alias("kept"), "digest")
+    if shared.isEmpty():
         return grouped
-    shared = others.select("digest").distinct()
     apart = rows.join(shared, "digest", "left_semi")
     texts = space.store(apart.groupBy("digest", "text").agg(
         F.count("*").alias("group_size"), F.max(F.struct("doc_id", "file", "row")).alias("stays")), "texts-apart")
