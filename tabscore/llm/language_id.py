@@ -3,8 +3,9 @@
 A text is the average of the embeddings of its hashed subwords (three- and four-byte
 pieces of its words), and a linear softmax over that average names the language.
 Both layers are trained by stochastic gradient descent in NumPy on a bounded sample of
-labelled texts, whose subword counts the executors take from the whole texts. For
-prediction the two layers collapse into one table of scores per subword.
+labelled texts, whose subword counts the executors take from the whole texts. One task
+trains on them and hands back the model, in which the two layers have collapsed into one
+table of scores per subword.
 
 Scores are calibrated on texts kept out of the training, by a temperature that makes them
 probabilities. They only weigh the languages against each other, so a text in none of them
@@ -113,9 +114,11 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability and whether to reject the text. A NULL text
-        and one without any letter are undetermined, with score 0, and rejected."""
-        if text is None or not self.languages or not _LETTER.search(text):
-            return UNDETERMINED, 0.0, True
+        and one without any letter are undetermined, with score 0, and rejected. A model
+        that knows no language finds all texts undetermined and rejects no others."""
+        lettered = text is not None and _LETTER.search(text) is not None
+        if not lettered or not self.languages:
+            return UNDETERMINED, 0.0, not lettered
         p, familiarity, n = self.measures(text)
         best = int(p.argmax())
         rejected = self.limits is not None and self.limits.reject(n, p[best], familiarity[best])
@@ -131,20 +134,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 Sample = tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]
 
 
-def train(samples: list[Sample], languages: list[str], seed: int = 7) -> LanguageModel:
-    """Fit by stochastic gradient descent; every fifth text calibrates instead. Equal
-    samples give equal models."""
+def train(used: list[Sample], held: list[Sample], languages: list[str], seed: int = 7) -> LanguageModel:
+    """Fit to ``used`` by stochastic gradient descent and calibrate on ``held``. Equal
+    samples in equal order give equal models."""
     rng = np.random.default_rng(seed)
     k = len(languages)
     embeddings = rng.normal(0, 0.1, (1 << _BUCKET_BITS, _DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.1, (_DIMENSIONS, k)).astype(np.float32)
     bias = np.zeros(k, np.float32)
-    held = [i for i in range(len(samples)) if i % 5 == 4]
-    used = [i for i in range(len(samples)) if i % 5 != 4]
     steps, step = _EPOCHS * max(1, len(used)), 0
     for _ in range(_EPOCHS):
-        for i in rng.permutation(used):
-            label, buckets, counts, _ = samples[i]
+        for i in rng.permutation(len(used)):
+            label, buckets, counts, _ = used[i]
             if not len(buckets):
                 continue
             rate = np.float32(_RATE * (1 - step / steps))
@@ -158,11 +159,10 @@ def train(samples: list[Sample], languages: list[str], seed: int = 7) -> Languag
             embeddings[buckets] -= rate * share[:, None] * back
             step += 1
     common = np.full((1 << _BUCKET_BITS, k), 0.5)
-    for i in used:
-        label, buckets, counts, _ = samples[i]
+    for label, buckets, counts, _ in used:
         common[buckets, label] += counts
     familiar = np.log(common / common.sum(0)).astype(np.float32)
-    return _calibrated(LanguageModel(languages, embeddings @ weights, bias, familiar), [samples[i] for i in held])
+    return _calibrated(LanguageModel(languages, embeddings @ weights, bias, familiar), held)
 
 
 def _calibrated(model: LanguageModel, held: list[Sample]) -> LanguageModel:
@@ -201,23 +201,37 @@ def _limits(n: np.ndarray, score: np.ndarray, familiarity: np.ndarray) -> Limits
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for i, text in enumerate(batch.column("text").to_pylist()):
             counts = sum((np.bincount(b, minlength=1 << _BUCKET_BITS) for b in subwords(text or "")),
                          np.zeros(1 << _BUCKET_BITS, np.int64))
             buckets = np.flatnonzero(counts)
-            short = [b.astype(np.int32) for b in excerpts(text or "")]
+            held = batch.column("held")[i].as_py()
+            short = [b.astype(np.int32) for b in excerpts(text or "")] if held else []
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([buckets.astype(np.int32)]), pa.array([counts[buckets].astype(np.int64)]),
-                 pa.array([short], pa.list_(pa.list_(pa.int32())))], ["lang", "buckets", "counts", "excerpts"])
+                [batch.column("lang").slice(i, 1), pa.array([held]), pa.array([buckets.astype(np.int32)]), pa.array([counts[buckets].astype(np.int64)]),
+                 pa.array([short], pa.list_(pa.list_(pa.int32())))], ["lang", "held", "buckets", "counts", "excerpts"])
+
+
+def _samples(batches: Iterator[pa.RecordBatch], languages: list[str]) -> tuple[list[Sample], list[Sample]]:
+    """The texts to train on and those to calibrate with, in an order of their own."""
+    found = ([], [])
+    for batch in batches:
+        for lang, held, buckets, counts, short in zip(*batch.columns, strict=True):
+            found[held.as_py()].append((languages.index(lang.as_py()), buckets.values.to_numpy(), counts.values.to_numpy(),
+                                        [b.values.to_numpy() for b in short]))
+    for samples in found:
+        samples.sort(key=lambda s: (len(s[1]), s[0], int(s[2].sum()), int(s[1].sum(dtype=np.int64))))
+    return found
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language, chosen by the hash of the id.
+    """Fit on about ``per_language`` texts of each language, chosen by the hash of the id
+    (of the text where there is none); a fifth of them calibrates the scores.
 
-    Rows with a NULL language are left out, and NULL texts add nothing. The sample's
-    subword counts are all that reaches Spark's driver: at most 2^16 pairs a text, and
-    those of a few short excerpts. No labelled rows give a model that finds every text undetermined."""
+    Rows with a NULL language are left out, and NULL texts add nothing. The task that
+    trains holds the sample's subword counts, at most 2^16 pairs a text; only the model
+    reaches Spark's driver. Without labelled rows the model knows no language."""
     rows = labelled.select(F.col(f"`{id_col}`").cast("string").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"),
                            F.col(f"`{lang_col}`").cast("string").alias("lang")).where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -226,14 +240,22 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         nothing = np.zeros((1 << _BUCKET_BITS, 0), np.float32)
         return LanguageModel([], nothing, np.zeros(0, np.float32), nothing)
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, per_language / sizes[name]))])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    counted = chosen.select("id", "lang", "text").mapInArrow(
-        _count_subwords, "lang string, buckets array<int>, counts array<long>, excerpts array<array<int>>").toPandas()
-    samples = [(languages.index(r.lang), np.asarray(r.buckets, np.int64), np.asarray(r.counts, np.float64),
-                [np.asarray(b, np.int64) for b in r.excerpts])
-               for r in counted.itertuples()]
-    samples.sort(key=lambda s: (len(s[1]), s[0], float(s[2].sum()), int(s[1].sum())))  # tasks end in any order
-    return train(samples, languages)
+    place = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")))
+    chosen = rows.where(F.pmod(place, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = train(*_samples(batches, languages), languages)
+        limits = [model.limits.subwords, model.limits.score, model.limits.familiarity] if model.limits else []
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([np.stack([model.table, model.familiar]).astype("<f4").tobytes()]), pa.array([model.bias.tolist()], pa.list_(pa.float32())), pa.array([model.temperature]),
+             pa.array([[x.tolist() for x in limits]], pa.list_(pa.list_(pa.float64())))], ["tables", "bias", "temperature", "limits"])
+
+    counted = chosen.select("lang", "text", (F.pmod(F.shiftright(place, 32), F.lit(5)) == 0).alias("held")).mapInArrow(
+        _count_subwords, "lang string, held boolean, buckets array<int>, counts array<long>, excerpts array<array<int>>")
+    fitted = counted.repartition(1).mapInArrow(fit, "tables binary, bias array<float>, temperature double, limits array<array<double>>").first()
+    table, familiar = np.frombuffer(fitted["tables"], "<f4").reshape(2, -1, len(languages))
+    limits = Limits(*map(np.array, fitted["limits"])) if fitted["limits"] else None
+    return LanguageModel(languages, table, np.array(fitted["bias"], np.float32), familiar, fitted["temperature"], limits)
 
 
 def identified(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

@@ -74,7 +74,7 @@ def mix_thresholds(sizes: DataFrame, targets: DataFrame, space: Workspace) -> Da
         before = F.coalesce(F.sum("words").over(
             Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         reached = (sums.withColumn("before", before).join(budget.select("source_key", "budget"), "source_key")
-                   .where(F.col("before") <= F.col("budget"))
+                   .where((F.col("before") <= F.col("budget")) & (F.col("budget") > 0))
                    .groupBy("source_key").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("at")))
         budget = space.store(
             budget.join(reached, "source_key", "left")
@@ -98,8 +98,9 @@ def times(hash_col: str) -> Column:
     return F.col("whole") + extra.cast("int")
 
 
-def document_hash(doc_id: Column) -> Column:
-    return F.xxhash64(doc_id.cast("long"))
+def document_hash(doc_id: Column, text: Column) -> Column:
+    """A hash of the id, or of the text where there is none."""
+    return F.xxhash64(doc_id.cast("long"), F.when(doc_id.isNull(), text.cast("string")))
 
 
 def _sized(docs: DataFrame, space: Workspace, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -107,7 +108,7 @@ def _sized(docs: DataFrame, space: Workspace, id_col: str, text_col: str, source
     return space.store(docs.select(
         F.col(f"`{id_col}`").cast("long").alias("doc_id"), source.alias("source"),
         word_count(F.col(f"`{text_col}`").cast("string")).alias("size"),
-        source_key(source).alias("source_key"), document_hash(F.col(f"`{id_col}`")).alias("hash")), "sizes")
+        source_key(source).alias("source_key"), document_hash(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("hash")), "sizes")
 
 
 def _thresholds(sizes: DataFrame, space: Workspace, weights: tuple[int, ...]) -> DataFrame:
@@ -122,7 +123,7 @@ def document_mix(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text
                  weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``times``
     of every document. Sources without a name are one source, the last in order. Empty
-    texts have size 0. Documents that repeat an id are taken alike; those without id too."""
+    texts have size 0. Documents that repeat an id are taken alike; so are copies of a text without id."""
     sizes = _sized(docs, space, id_col, text_col, source_col)
     return (sizes.join(_thresholds(sizes, space, weights), "source_key")
             .select("doc_id", "source", "size", "source_size", "target", times("hash").alias("times")))
@@ -135,7 +136,7 @@ def mixed(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: s
     found = _thresholds(_sized(docs, space, id_col, text_col, source_col), space, weights)
     found = found.select(*[F.col(c).alias(c if c in ("whole", "low", "last_too") else f"__{c}") for c in found.columns])
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"), source_key(F.col(f"`{source_col}`")).alias("__source_key"),
-                       document_hash(F.col(f"`{id_col}`")).alias("__hash"))
+                       document_hash(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("__hash"))
     return (rows.join(found, "__source_key").withColumn("__times", times("__hash")).where("__times > 0")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select("__row.*"))
 

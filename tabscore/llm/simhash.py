@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.components import connected_components
@@ -177,28 +177,35 @@ def close_fingerprints(prints: DataFrame, space: Workspace, max_bits: int = MAX_
             .mapInArrow(lambda batches: _close_groups(batches, max_bits), "a long, b long"))
 
 
-def simhash_groups(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: str = "text",
-                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest id reachable
-    over fingerprints at most ``max_bits`` apart, for every row of ``docs``.
-
-    Rows repeat as they do in ``docs``. NULL, empty and blank texts have fingerprint 0
-    and link like any other. A row without id keeps its fingerprint but links nothing;
-    it has the component of documents with an equal fingerprint, or else NULL."""
+def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of each text as a signed number."""
 
     @F.pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="uint64").astype("int64")
 
+    return of_text(text.cast("string"))
+
+
+def simhash_groups(docs: DataFrame, space: Workspace, id_col: str = "doc_id", text_col: str = "text",
+                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long), ``group`` (the smallest fingerprint reachable
+    over others at most ``max_bits`` apart) and ``component_id`` (the smallest id in the
+    group) for every row of ``docs``.
+
+    Rows repeat as they do in ``docs``. NULL, empty and blank texts have fingerprint 0
+    and link like any other, as do rows without id or with a repeated one; a group
+    without any id has ``component_id`` NULL."""
     prints = space.store(
-        docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), of_text(F.col(f"`{text_col}`").cast("string")).alias("fingerprint")),
+        docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), fingerprints(F.col(f"`{text_col}`"), shingle_words).alias("fingerprint")),
         "fingerprints")
-    nodes = space.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    links = close_fingerprints(nodes.where("node is not null"), space, max_bits)
+    nodes = space.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    links = close_fingerprints(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), space, max_bits)
     found = connected_components(links, space)
-    groups = space.store(nodes.join(found, "node", "left")
-                         .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = nodes.join(found, F.col("fingerprint") == F.col("node"), "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    groups = space.store(grouped.join(smallest, "group").select("fingerprint", "group", "component_id"), "groups")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "group", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

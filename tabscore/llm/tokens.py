@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -23,6 +24,27 @@ END_OF_TEXT = "<|endoftext|>"
 #: How the vocabulary splits a text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 1 << 20
+#: White space so long that the pattern above, which looks back through it, is spared it.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+
+
+def _space_encoding(tokenizer: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary for white space alone, made at its first use."""
+    if not hasattr(tokenizer, "space"):
+        ranks = {token: tokenizer.encode_single_token(token) for token in tokenizer.token_byte_values()}
+        tokenizer.space = tiktoken.Encoding(f"{tokenizer.name}-space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+    return tokenizer.space
+
+
+def _text_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text without end markers. The last character of white space stays
+    with the word after it, as the pattern has it."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[at:run.start()]) + _space_encoding(tokenizer).encode_ordinary(text[run.start():end])
+        at = end
+    return ids + tokenizer.encode_ordinary(text[at:])
 
 
 def encoding(path: str | None = None) -> tiktoken.Encoding:
@@ -49,8 +71,10 @@ def id_blocks(tokenizer: tiktoken.Encoding, text: str | None) -> Iterator[list[i
     at = 0
     while text and at < len(text):
         upto = _cut(text, at + _BLOCK)
-        part = text[at:upto]
-        yield tokenizer.encode(part, allowed_special="all") if END_OF_TEXT in part else tokenizer.encode_ordinary(part)
+        first, *others = text[at:upto].split(END_OF_TEXT)
+        yield _text_ids(tokenizer, first)
+        for part in others:
+            yield [tokenizer.eot_token, *_text_ids(tokenizer, part)]
         at = upto
 
 

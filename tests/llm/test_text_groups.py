@@ -108,7 +108,7 @@ def test_languages_of_texts_not_trained_on(spark):
         assert model.predict(empty) == ("und", 0.0, True)
     assert model.predict("the and of " * 200_000)[0] == "en"
     nothing = language_id.fit_language_model(docs.where("false"))
-    assert nothing.predict("the") == ("und", 0.0, True)
+    assert nothing.predict("the") == ("und", 0.0, False) and nothing.predict("12") == ("und", 0.0, True)
 
 
 @pytest.mark.parametrize("known", [["en"], ["de", "en"]])
@@ -193,3 +193,16 @@ def test_pipeline_keeps_clean_documents_and_bears_odd_rows(spark):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_stages_of_an_empty_table(spark, stage):
     assert stage(spark, spark.createDataFrame([], DOCS), "").count() == 0
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s", 9), (2, "12 3", None, "s", 4), (3, None, None, "s", 0)], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_rows_that_repeat_an_id_are_told_apart_by_their_texts(spark):
+    a, b, c, d = (" ".join(f"{w}{i}" for i in range(60)) for w in "abcd")
+    rows = [(0, a), (1, a), (1, b), (2, c), (2, c), (3, c), (None, d), (None, d), (None, a), (4, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], DOCS)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(0, a), (1, b), (2, c), (4, d)]

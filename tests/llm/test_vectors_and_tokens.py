@@ -5,10 +5,12 @@ All rows here are made up for the tests."""
 import hashlib
 import json
 import math
+import os
 import zlib
 
 import numpy as np
 import pytest
+import tokenizers
 
 from tabscore.llm import ann, embedding_dedup, mixing, packing, token_counts, tokens, tool_calls, warc
 from tabscore.llm.hnsw import Graph
@@ -109,6 +111,21 @@ def test_long_texts_have_the_same_ids_in_blocks(monkeypatch):
     assert tokens.id_bytes(tokenizer, text) == np.array(tokenizer.encode_ordinary(text), "<u4").tobytes()
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t \n", "\u2003"])
+def test_ids_of_long_white_space(space):
+    run = space * (1_000_000 // len(space))
+    whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = tokens.encoding()
+    for text in (run, f"a{run}b", f"a {run[:5000]}\n{run[:3000]}<|endoftext|>{run[:2000]}, c", f"{run[:1500]} d {run[:999]}e"):
+        assert tokens.id_bytes(tokenizer, text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_empty_documents_are_mixed_at_most_twice(spark):
+    rows = [(i, "" if i % 3 else "two words", f"s{i % 4}") for i in range(200)] + [(None, "", "s1"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.document_mix(docs, Workspace(spark, "t")).where("times > 2").isEmpty()
+
+
 def test_context_limits_from_the_histogram(spark):
     lengths = [0, 0, 3, 3, 3, 8, 20]
     histogram = spark.createDataFrame([(n, lengths.count(n)) for n in set(lengths)], "tokens long, documents long")
