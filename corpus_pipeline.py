@@ -17,27 +17,29 @@ from tabscore.session import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in none of the languages of the labelled ones: NULL texts, texts
-    without letters, and those the calibrated model rejects."""
+    without letters, and those the calibrated model rejects. With no labels at all, every
+    text that has letters stays."""
     model = language_id.fit_language_model(docs)
     found = language_id.identified(spark, model, F.col("text"))
     return docs.withColumn("__found", found).where(~F.col("__found.rejected")).drop("__found")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep of each SimHash group the document with the smallest id. Rows that repeat an
-    id count as copies; of documents without id, one per text stays."""
+    """Keep one row of each SimHash group, that with the smallest id. Rows without id, or
+    with one that others have too, are told apart by their fingerprints."""
     space = Workspace(spark, "stage-simhash")
     groups = simhash.simhash_groups(docs, space)
-    others = space.store(groups.where("doc_id <> component_id").select("doc_id").distinct(), "others")
-    repeated = space.store(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "repeated")
-    kept = docs.join(others, "doc_id", "left_anti")
-    ids = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    again = repeated.select(ids.alias("__id"))
-    single = kept.withColumn("__id", ids).join(again, "__id", "left_anti").drop("__id")
-    several = kept.withColumn("__id", ids).join(again, "__id", "left_semi")
-    first = several.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        several.where("doc_id is null").dropDuplicates(["text"]))
-    return single.unionByName(first.drop("__id")).select(*docs.columns)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    others = space.store(groups.where(~first).select("doc_id").distinct(), "others")
+    again = space.store(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "repeated-ids")
+    own_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("__id")
+    rows, again = docs.withColumn("__id", own_id), again.select(own_id)
+    single = rows.join(again, "__id", "left_anti").join(others, "doc_id", "left_anti")
+    chosen = (groups.where(first).withColumn("__id", own_id).join(again, "__id", "left_semi")
+              .select("__id", F.col("fingerprint").alias("__print"), F.col("group").alias("__group")).distinct())
+    several = (rows.join(again, "__id", "left_semi").withColumn("__print", simhash.fingerprints(F.col("text")))
+               .join(chosen, ["__id", "__print"]).dropDuplicates(["__group"]))
+    return single.select(*docs.columns).unionByName(several.select(*docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
