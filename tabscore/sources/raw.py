@@ -12,16 +12,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabscore.sources.csv_files import csv_records, landed_texts
+from tabscore.sources.csv_files import csv_records, file_blocks
 
 log = logging.getLogger(__name__)
 
 
+#: What Spark raises where a path is missing, access fails, or no file system serves it.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
+
 class SourceUnavailable(RuntimeError):
     """Neither the configured nor the fallback source could be read."""
 
@@ -45,16 +50,11 @@ def read_csv_text(
 ) -> DataFrame:
     """Read CSV files, each by its own header, and bind the declared fields by name.
 
-    ``carry`` may name ``source_file``, ``line_no`` (record number, the header is 1),
-    ``landing_id``, ``landed_at`` and ``extracted_at`` (unknown: NULL). Fails naming the
-    fields and file where a header lacks any; quoted values are kept whole."""
-    files = landed_texts(spark, path)
-    names = [f.name for f in schema.fields]
-    lacking = csv_records(files, names, header_only=True).where(F.size("missing") > 0).select("source_file", "missing").first()
-    if lacking:
-        raise ValueError(f"declared fields missing from {lacking['source_file']}: {list(lacking['missing'])}")
-    records = (csv_records(files, names).where("position > 0")
-               .withColumns({"line_no": F.col("position") + 1, "extracted_at": F.lit(None).cast("timestamp")}))
+    ``carry`` may name ``source_file``, ``line_no`` (where the record begins; the header
+    is on line 1), ``landing_id``, ``landed_at`` and ``extracted_at`` (unknown: NULL). Fails
+    naming the fields and file where a header lacks any; quoted values are kept whole."""
+    records = (csv_records(file_blocks(spark, path), "source_file", [f.name for f in schema.fields], complete=True)
+               .where("line_no > 1").withColumn("extracted_at", F.lit(None).cast("timestamp")))
     return bind_by_name(records, schema, carry)
 
 
@@ -81,7 +81,7 @@ def read_with_fallback(
     if remote:
         try:
             return _read(spark, remote, fmt, schema, carry)
-        except AnalysisException as err:
+        except UNREADABLE as err:
             if not allow_stale:
                 raise SourceUnavailable(f"configured source {remote!r} is unreadable: {err}") from err
             log.warning("source %s unreadable, reading stale fallback %s", remote, fallback)
@@ -89,5 +89,5 @@ def read_with_fallback(
         raise SourceUnavailable("no source configured and no fallback given")
     try:
         return _read(spark, fallback, fmt, schema, carry)
-    except AnalysisException as err:
+    except UNREADABLE as err:
         raise SourceUnavailable(f"fallback source {fallback!r} is unreadable: {err}") from err

@@ -1,7 +1,9 @@
 """Delivered CSV files, exact text rules, and stored models. The values are made up for
 the tests; expected results are stated here."""
 
+import csv
 import os
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -13,8 +15,8 @@ from tabscore.plans.validation import failing_lines, repaired_lines
 from tabscore.operators.fit import load_spec
 from tabscore.operators.model import LinearModel, score_linear
 from tabscore.sinks.files import write_csv
-from tabscore.sources.csv_files import csv_records
-from tabscore.sources.raw import read_csv_text
+from tabscore.sources.csv_files import csv_records, file_blocks, table_blocks
+from tabscore.sources.raw import SourceUnavailable, read_csv_text, read_with_fallback
 from tabscore.sources.stage import read_stage
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -35,12 +37,83 @@ def test_files_are_read_by_their_own_headers(spark, tmp_dir):
 
 
 def test_csv_records_keep_odd_values(spark):
-    text = '﻿a,note,b\r\n 1 ,"x, ""y""\nz",\\\r\n"",,3,4\r\n5\r\n'
-    rows = csv_records(spark.createDataFrame([(1, text), (2, "b\n7"), (3, None), (4, "")], "id long, content string"), ["a", "b"]).collect()
-    got = [(r.id, r.position, list(r.missing), r.aligned, r.a, r.b) for r in rows]
+    text = '\ufeffa,note,b\r\n 1 ,"x, ""y""\nz",\\\r\n"",,3,4\r\n5\r\n'
+    files = spark.createDataFrame([(1, text), (2, "b\n7"), (3, None), (4, "")], "id long, content string")
+    got = sorted((r.id, r.line_no, list(r.missing), r.aligned, r.a, r.b) for r in csv_records(table_blocks(files), "id", ["a", "b"]).collect())
     assert got == [
-        (1, 0, [], True, None, None), (1, 1, [], True, " 1 ", "\\"), (1, 2, [], False, None, "3"), (1, 3, [], False, "5", None),
-        (2, 0, ["a"], True, None, None), (2, 1, ["a"], True, None, "7"), (3, 0, ["a", "b"], True, None, None), (4, 0, ["a", "b"], True, None, None)]
+        (1, 1, [], True, None, None), (1, 2, [], True, " 1 ", "\\"), (1, 4, [], False, None, "3"), (1, 5, [], False, "5", None),
+        (2, 1, ["a"], True, None, None), (2, 2, ["a"], True, None, "7"), (3, 1, ["a", "b"], True, None, None), (4, 1, ["a", "b"], True, None, None)]
+
+
+def plain_records(text):
+    """All records of a CSV text, character by character."""
+    records, values, value, quoted, line, begin, i = [], [], "", False, 1, 1, 0
+    while i < len(text):
+        c = text[i]
+        if quoted and text[i:i + 2] == '""':
+            value, i = value + '"', i + 1
+        elif c == '"':
+            quoted = not quoted
+        elif not quoted and c == ",":
+            values, value = [*values, value], ""
+        elif not quoted and (c == "\n" or text[i:i + 2] == "\r\n"):
+            i += c == "\r"
+            records.append((begin, [*values, value]))
+            values, value, begin = [], "", line + 1
+        else:
+            value += c
+        line += text[i] == "\n"
+        i += 1
+    return records + ([(begin, [*values, value])] if text and text[-1] != "\n" or quoted else [])
+
+
+@pytest.mark.parametrize("size", [3, 11, 64, 10**6])
+def test_records_do_not_depend_on_where_files_are_cut(spark, size):
+    rng = random.Random(4)
+    texts = [None]
+    for _ in range(30):
+        end = rng.choice(["\n", "\r\n"])
+        cells = ["", "plain", "é\U0001F600", " 7 ", "lone\rreturn", "\0", "back\\slash", '"a, ""b"""', '"two\nlines"', '"\r\n\n"', '""""', '""']
+        rows = [",".join(rng.choice(cells) for _ in range(rng.choice([3, 3, 3, 2, 4]))) for _ in range(rng.randrange(12))]
+        texts.append(end.join(['a,"two\nlines",c', *rows]) + rng.choice([end, "", '\n1,"never closed\n2,3']))
+    files = spark.createDataFrame(list(enumerate(texts)), "id long, content string")
+    found = csv_records(table_blocks(files, block_bytes=size), "id").where("line_no > 1").collect()
+    want = [(i, line, ["a", "two\nlines", "c"], len(values) == 3, [*[v or None for v in values], None, None][:3])
+            for i, text in enumerate(texts) for line, values in plain_records(text or "") if line > 1]
+    assert sorted((r.id, r.line_no, r.names, r.aligned, r["values"]) for r in found) == sorted(want, key=lambda r: r[:2])
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_dir):
+    rows = [(f"{i:05}", 'a "quoted"\nvalue' if i % 7 == 0 else "x") for i in range(5000)]
+    with open(f"{tmp_dir}/large.csv", "w", newline="") as f:
+        csv.writer(f, lineterminator="\n").writerows([("k", "v"), *rows])
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "9k")
+    blocks = file_blocks(own, tmp_dir, block_bytes=1000)
+    assert blocks.rdd.getNumPartitions() > 5
+    found = csv_records(blocks, "source_file", ["k", "v"]).where("line_no > 1").orderBy("line_no").collect()
+    assert [(r.k, r.v) for r in found] == rows and found[-1].line_no == 5001 + sum("\n" in v for _, v in rows[:-1])
+
+
+def test_types_of_columns_are_safe(spark):
+    cells = {"key": ["007", "12"], "small": ["-2147483648", "0"], "large": ["2147483648", "1"], "huge": ["9223372036854775808", "1"],
+             "price": ["-1.50", "12"], "exact": ["1234567890.123456", "1"], "odd": [" 7", "1e3"], "empty": ["", ""], "sign": ["+7", "1\n"]}
+    text = "\n".join(",".join(f'"{v}"' for v in row) for row in [list(cells), *zip(*cells.values(), strict=True)]) + "\nonly,two\n"
+    files = spark.createDataFrame([(5, text), (6, "lonely")], "id long, content string")
+    found = {(r.id, r.column_name): (r.inferred_type, r.n_values, r.n_text) for r in csv_intake.infer_types(csv_records(table_blocks(files), "id"), "id").collect()}
+    assert found == {(5, "key"): ("string", 2, 1), (5, "small"): ("int", 2, 0), (5, "large"): ("bigint", 2, 0), (5, "huge"): ("string", 2, 0),
+                     (5, "price"): ("double", 2, 0), (5, "exact"): ("string", 2, 0), (5, "odd"): ("string", 2, 2), (5, "empty"): ("string", 0, 0),
+                     (5, "sign"): ("string", 2, 2), (6, "lonely"): ("string", 0, 0)}
+
+
+@pytest.mark.parametrize("remote", ["nosuch://bucket/raw", "/nowhere/at/all"])
+def test_a_failing_remote_gives_way_to_the_local_copy(spark, tmp_dir, remote):
+    with open(f"{tmp_dir}/a.csv", "w") as f:
+        f.write("a,b\n1,2\n")
+    schema = T.StructType([T.StructField("a", T.StringType())])
+    assert [r.a for r in read_with_fallback(spark, remote, tmp_dir, schema, allow_stale=True).collect()] == ["1"]
+    with pytest.raises(SourceUnavailable):
+        read_with_fallback(spark, remote, tmp_dir, schema)
 
 
 def test_csv_export_round_trip_is_exact(spark, tmp_dir):
