@@ -26,8 +26,10 @@ from tabscore.plans.churn import LANDING_FIELDS, RAW_TEXT_SCHEMA
 from tabscore.plans.scoring import PRODUCTION_MODEL, run_scoring, score_raw, score_with_python_model
 from tabscore.session import read_table
 from tabscore.sinks.files import Sinks
+from tabscore.sources.csv_files import file_lines, line_blocks
 from tabscore.sources.raw import read_csv_text
 from tabscore.streaming.arrival import score_on_arrival
+from tabscore.streaming.publishing import score_csv_on_arrival
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--output", required=True)
     w.add_argument("--archive", default=None)
     w.add_argument("--table", default=None)
+    w.add_argument("--csv", action="store_true", help="the landed files are CSV, each with its own header")
+    w.add_argument("--export", default=None, help="CSV export path, with a folder for each landed CSV file")
     w.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return p
 
@@ -94,9 +98,13 @@ def main(argv: list[str] | None = None) -> int:
         published = run_scoring(scored, sinks, run_time)
         logging.info("scored %d customers", published.count())
     else:
-        sinks = Sinks(archive_location=args.archive, table=args.table)
-        score_on_arrival(spark, args.landed, args.checkpoint, args.output, model, sinks, spec,
-                         trigger_once=args.once)
+        sinks = Sinks(export_path=args.export, archive_location=args.archive, table=args.table)
+        if args.csv:
+            landed = file_lines(spark.readStream.option("maxFilesPerTrigger", 1), args.landed)
+            score_csv_on_arrival(landed, line_blocks, args.checkpoint, args.output, model, sinks, spec, trigger_once=args.once)
+        else:
+            score_on_arrival(spark, args.landed, args.checkpoint, args.output, model, sinks, spec,
+                             trigger_once=args.once)
         if not args.once:
             spark.streams.awaitAnyTermination()
     return 0

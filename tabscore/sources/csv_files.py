@@ -18,9 +18,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tabscore.session import new_run_dir
 
@@ -39,14 +40,18 @@ def table_blocks(files: DataFrame, content: str = "content", block_bytes: int =
         "block", F.col("block").cast("long"))
 
 
-def file_blocks(spark: SparkSession, path: str | Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Each file under ``path`` in blocks: ``source_file``, ``landed_at`` (when it was last
-    written), ``landing_id`` (a hash of both), ``block`` and ``text``. Spark divides large
-    files between tasks at line breaks."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+def file_lines(reader: DataFrameReader | DataStreamReader, path: str | Sequence[str]) -> DataFrame:
+    """The lines of the files under ``path``, read in a batch or as a stream, for
+    ``line_blocks``. Spark divides large files between tasks at line breaks."""
+    return reader.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("text"))
 
+
+def line_blocks(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Lines of files put together to blocks: ``source_file``, ``landed_at`` (when it was last
+    written), ``landing_id`` (a hash of both), ``block`` and ``text``."""
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, kept, size, written = None, [], 0, 0
 
@@ -72,6 +77,11 @@ def file_blocks(spark: SparkSession, path: str | Sequence[str], block_bytes: int
             .withColumn("landing_id", F.xxhash64("source_file", "landed_at")))
 
 
+def file_blocks(spark: SparkSession, path: str | Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The files under ``path`` in blocks."""
+    return line_blocks(file_lines(spark.read, path), block_bytes)
+
+
 def _line_breaks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Places of all line feeds, and whether an odd number of quotes stands before each."""
     x = np.frombuffer(text, np.uint8)

@@ -3,6 +3,7 @@ same lines, and a stop and restart neither skips nor repeats a landing."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import glob
 import os
@@ -14,7 +15,10 @@ from compare import rows_of
 from tabscore.operators.model import LinearModel, score_linear
 from tabscore.plans.churn import KEY, RAW_FIELDS, RAW_SCHEMA, featurize, latest_lines
 from tabscore.plans.validation import failing_lines
-from tabscore.streaming import arrival, intake
+from tabscore.sinks.files import PublishError, Sinks
+from tabscore.sinks.landings import publish_landings
+from tabscore.sources.csv_files import file_lines, line_blocks
+from tabscore.streaming import arrival, intake, publishing
 
 T0 = dt.datetime(2026, 2, 1, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -139,3 +143,84 @@ def test_score_on_arrival_scores_each_new_path_once(spark, stage_root):
     kept = _all_rows(spark, [1, 2, 3, 5])  # landing 4 re-used landing 1's path
     want = score_linear(featurize(kept, batch=["landing_id"]), model, key=["landing_id", KEY])
     assert _as_set(got.select("landing_id", KEY, "prediction", "churn_probability")) == _as_set(want)
+
+
+MODEL = LinearModel("t", "probability", 0.5, -0.5, (("tenure", -2.0), ("MonthlyCharges", 1.25)))
+
+
+def stops_after(sinks_done, times):
+    """A publisher that writes only the first so many sinks and then stops, so many times."""
+    left = [times]
+
+    def publish(scores, sinks):
+        if left[0] == 0:
+            return publish_landings(scores, sinks)
+        left[0] -= 1
+        names = ["export_path", "archive_location", "table"][:sinks_done]
+        publish_landings(scores, Sinks(**{name: getattr(sinks, name) for name in names}))
+        raise RuntimeError("stopped between sinks")
+
+    return publish
+
+
+def published(spark, sinks):
+    rows = [sorted(map(str, spark.read.option("header", True).csv(path).drop("landing_id").collect()))
+            for path in (sinks.export_path, f"{sinks.archive_location}/predictions")]
+    return [*rows, _as_set(spark.table(sinks.table))]
+
+
+def test_predictions_are_published_once_whatever_stops_the_job(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
+    want = score_linear(featurize(_all_rows(spark, [1, 2, 3, 5]), batch=["landing_id"]), MODEL, key=["landing_id", KEY])
+    seen = []
+    for run, (files, done) in enumerate([(1, None), (5, 1), (2, 3)]):
+        root = f"{stage_root}/{run}"
+        sinks = Sinks(f"{root}/export", f"{root}/archive", f"once_{abs(hash(root))}", table_location=f"{root}/table")
+        arguments = (spark, stage, f"{root}/ckpt", f"{root}/out", MODEL, sinks, files)
+        if done is not None:
+            stopping = stops_after(done, 2)
+            for _ in range(2):
+                with pytest.raises(Exception, match="stopped between sinks"):
+                    publishing.publish_on_arrival(*arguments, publish=stopping)
+        ledger = publishing.publish_on_arrival(*arguments).collect()
+        assert sum(r.n_rows for r in ledger) == want.count() == spark.table(sinks.table).count()
+        assert sum(r.n_flagged for r in ledger) == want.where("prediction = 1").count()
+        assert {r.landing_id: r.status for r in ledger} == {1: "published", 2: "published", 3: "published", 4: "skipped", 5: "published"}
+        seen.append(published(spark, sinks))
+    assert all(rows == seen[0] for rows in seen)
+
+
+def test_a_failing_sink_keeps_no_other_from_being_written(spark, stage_root):
+    scores = score_linear(featurize(_all_rows(spark, [1, 2]), batch=["landing_id"]), MODEL, key=["landing_id", KEY])
+    sinks = Sinks("nosuch://bucket/export", f"{stage_root}/archive", f"other_{abs(hash(stage_root))}", table_location=f"{stage_root}/table")
+    with pytest.raises(PublishError, match="export"):
+        publish_landings(scores, sinks)
+    assert spark.read.option("header", True).csv(f"{stage_root}/archive/predictions").count() == scores.count() == spark.table(sinks.table).count()
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_csv_files_are_scored_as_they_land(spark, stage_root, files):
+    def land(name, lines, header=RAW_FIELDS):
+        os.makedirs(f"{stage_root}/csv", exist_ok=True)
+        with open(f"{stage_root}/csv/{name}.csv", "w", newline="") as f:
+            csv.writer(f, lineterminator="\r\n").writerows([header, *[[dict(zip(RAW_FIELDS, line, strict=False))[c] for c in header] for line in lines]])
+
+    def scores():
+        landed = file_lines(spark.readStream.option("maxFilesPerTrigger", files), f"{stage_root}/csv")
+        sinks = Sinks(f"{stage_root}/export", f"{stage_root}/archive", f"csv_{abs(hash(stage_root))}", table_location=f"{stage_root}/table")
+        found = publishing.score_csv_on_arrival(landed, line_blocks, f"{stage_root}/ckpt", f"{stage_root}/out", MODEL, sinks)
+        assert spark.table(sinks.table).count() == found.count()
+        return sorted(found.select(KEY, "prediction", F.round("churn_probability", 9)).collect(), key=str)
+
+    land("a", LANDINGS[1])
+    land("b", LANDINGS[2][::2], RAW_FIELDS[::-1])
+    land("lacking", LANDINGS[3], RAW_FIELDS[:-1])
+    land("only_a_header", [])
+    first = scores()
+    land("c", LANDINGS[5])
+    rows = _all_rows(spark, [1, 2, 5]).dropDuplicates(["landing_id", "line_no"])
+    want = score_linear(featurize(rows, batch=["landing_id"]), MODEL, key=["landing_id", KEY])
+    want = sorted(want.select(KEY, "prediction", F.round("churn_probability", 9)).collect(), key=str)
+    assert scores() == want and len(first) == len(want) - 3 and scores() == want
+    reasons = spark.read.parquet(f"{stage_root}/out/quarantine").where("line_no > 1")
+    assert {r.reason for r in reasons.collect()} == {"missing fields: TotalCharges"} and reasons.count() == 3
