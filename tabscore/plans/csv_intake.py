@@ -66,7 +66,7 @@ def load_delivered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "part").parquet(f"{root}/records")
     stored = spark.read.schema(records.schema.add("part", "string")).parquet(f"{root}/records")
     stored.where("line_no > 1").groupBy("landing_id", "source_file").agg(
-        F.count_if("reason is null").alias("loaded"), F.count_if("reason is not null").alias("left_out")).write.parquet(f"{root}/report")
+        F.count_if(F.col("reason").isNull()).alias("loaded"), F.count_if(F.col("reason").isNotNull()).alias("left_out")).write.parquet(f"{root}/report")
     totals = spark.read.parquet(f"{root}/report").agg(F.sum("loaded").alias("loaded"), F.sum("left_out").alias("left_out")).first()
     log.info("CSV records: %s loaded, %s left out; tables under %s", totals["loaded"], totals["left_out"], root)
     return stored.where("part = 'loaded'").select(F.col("landing_id").alias("file_id"), "line_no", "source_file", "landed_at", *RAW_FIELDS, NOTE)

@@ -165,6 +165,19 @@ def test_delivered_files_are_checked_and_scored(spark):
     assert 0 < scored.count() == scored.select("customerID").distinct().count() <= sound
 
 
+def test_delivered_records_are_loaded_with_their_lines(spark):
+    want = []
+    for file in scoring.read_table(spark, TABLES, "landed_csv").collect():
+        (_, header), *records = plain_records(file.content.removeprefix("\ufeff"))
+        if set(RAW_FIELDS) <= set(header):
+            for line, values in records:
+                row = dict(zip(header, values, strict=False))
+                if len(values) == len(header):
+                    want.append((file.file_id, line, file.path, *[row.get(c) or None for c in [*RAW_FIELDS, csv_intake.NOTE]]))
+    found = csv_intake.load_delivered_csv(spark, TABLES).drop("landed_at").collect()
+    assert len(want) > 100 and sorted(map(tuple, found), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
 def test_runs_append_to_one_predictions_table(spark):
     before = spark.table(scoring.PREDICTIONS_TABLE).count() if spark.catalog.tableExists(scoring.PREDICTIONS_TABLE) else 0
     rows = scoring.churn_score_batch(spark, TABLES).count() + scoring.churn_score_batch(spark, TABLES).count()
