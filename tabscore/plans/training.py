@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 L2_WEIGHT = 0.005
 RETRAINED_VERSION = "retrained"
 # Customers whose key ends in A to F are held out from training.
-HOLDOUT_PATTERN = "[A-F]$"
+HOLDOUT_PATTERN = r"[A-F]\z"
 
 
 def training_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
