@@ -12,12 +12,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabscore.functions.time import run_stamp, run_time_from_key
 from tabscore.operators.history import latest_per_key_by, merge_latest
 from tabscore.operators.metrics import histogram_bins, psi_against_baseline
 from tabscore.operators import model as scoring_ops
 from tabscore.session import new_run_dir, read_table
+from tabscore.sinks.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -202,12 +204,37 @@ def latest_prediction_per_customer(spark: SparkSession, data_dir: str) -> DataFr
 LATEST_PREDICTION_PER_CUSTOMER_SQL = f"WITH {LATEST_PRED_CTE} SELECT * FROM latest"
 
 
+CURRENT_SCHEMA = T.StructType([
+    T.StructField(KEY, T.StringType()),
+    T.StructField("prediction", T.IntegerType()),
+    T.StructField("churn_probability", T.DoubleType()),
+    T.StructField("first_run_at", T.TimestampType()),
+    T.StructField("last_run_at", T.TimestampType()),
+    T.StructField("n_runs", T.LongType()),
+])
+
+
+def current_predictions(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table of every customer's current prediction."""
+    return KeyedTable(spark, path, [KEY], CURRENT_SCHEMA)
+
+
+def merge_runs(table: KeyedTable, archive: DataFrame) -> None:
+    """Merge archived runs into the current predictions in run order, those of a calendar
+    month together. A run that a customer's row has seen already doesn't change it; rows
+    without a customer are skipped."""
+    month = F.substring(run_stamp("archive_key"), 1, 6)
+    runs = with_run_time(archive).filter(F.col(KEY).isNotNull())
+    for (value,) in runs.select(month.alias("month")).distinct().orderBy("month").collect():
+        table.merge(runs.filter(month.eqNullSafe(F.lit(value))), merge_latest)
+
+
 def upsert_current_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-prediction table after merging every run in run order: latest
-    values per customer, first and last run times and the number of runs holding it.
-    Merging is an aggregation per key, so re-merging a run changes nothing."""
-    arch = with_run_time(_archive(spark, data_dir)).filter(F.col(KEY).isNotNull())
-    return merge_latest(None, arch)
+    values per customer, first and last run times and the number of runs holding it."""
+    table = current_predictions(spark, new_run_dir(spark, "current-predictions"))
+    merge_runs(table, _archive(spark, data_dir))
+    return table.read()
 
 
 UPSERT_CURRENT_PREDICTIONS_SQL = f"""WITH {LATEST_PRED_CTE},

@@ -4,10 +4,10 @@ Every job reads a folder of landed files with a fixed schema, one file per
 micro-batch in arrival order, and keeps its progress in a checkpoint folder, so a
 stopped job resumes where it stopped. Results go to tables in an output folder:
 
-* Stateful counts use Spark's state store (per-day landing counts, latest record
-  per key) and are written per micro-batch, partition ``batch_id``, replacing that
-  partition on replay; the current result is the latest row per key across
-  partitions. The watermarked extraction-day count hands its largest event time from
+* Per-day landing counts use Spark's state store and are written per micro-batch,
+  partition ``batch_id``, replacing that partition on replay; the current result is the
+  latest row per key across partitions. The latest record per customer is merged into a
+  stored table with one row per key. The watermarked extraction-day count hands its largest event time from
   one micro-batch to the next, so its late-data rule is exact.
 * First-seen keys (from the state store too) and the quarantine are one partition per
   micro-batch, so a replayed micro-batch overwrites its own output.
@@ -26,6 +26,7 @@ from tabscore.functions.time import MICROS_PER_DAY, utc_day_number, utc_day_star
 from tabscore.operators.history import latest_per_key_by
 from tabscore.plans.churn import KEY, LATEST_ORDER, LINE_KEY, RAW_SCHEMA
 from tabscore.plans.validation import failing_lines
+from tabscore.sinks.keyed import KeyedTable
 
 BATCH = "batch_id"
 
@@ -193,21 +194,24 @@ LATEST_STATE_SCHEMA = T.StructType([
 
 
 def latest_customer_state(spark: SparkSession, source: str, checkpoint: str, output: str,
-                          trigger_once: bool = True) -> DataFrame:
-    """Keep the latest raw line per customer key (NULL keys share one row) as files
-    land: a streaming max over (landed_at, landing_id, line_no) held in the state
-    store, each micro-batch upserting its changed keys into ``output``. Returns the
-    current keyed table."""
-    stream = raw_stream(spark, source)
-    latest = stream.groupBy(KEY).agg(
-        F.max(F.struct(*LATEST_ORDER, parse_float32(F.col("MonthlyCharges")).alias("MonthlyCharges")))
-        .alias("m")
-    ).select(KEY, "m.landing_id", "m.line_no", "m.landed_at", "m.MonthlyCharges")
-    run_stream(latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch_partition(df, output, bid)), checkpoint, trigger_once)
-    rows = read_batches(spark, output, LATEST_STATE_SCHEMA)
-    return latest_per_key_by(rows, [KEY], [F.col(c) for c in LATEST_ORDER],
-                             ["landing_id", "line_no", "landed_at", "MonthlyCharges"])
+                          trigger_once: bool = True, files_per_trigger: int = 1) -> DataFrame:
+    """Keep the latest raw line per customer key (NULL keys share one row) as files land:
+    each micro-batch is merged into the keyed table ``output``, where a line takes its
+    key's place if it is later by (landed_at, landing_id, line_no). A replayed micro-batch
+    holds nothing later and changes nothing. Returns the current table."""
+    table = KeyedTable(spark, output, [KEY], LATEST_STATE_SCHEMA)
+    columns = [f.name for f in LATEST_STATE_SCHEMA]
+    order = [F.col(c) for c in (*LATEST_ORDER, "MonthlyCharges")]
+
+    def newest(current: DataFrame, lines: DataFrame) -> DataFrame:
+        return latest_per_key_by(current.unionByName(lines), [KEY], order, columns[1:])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("MonthlyCharges", parse_float32(F.col("MonthlyCharges")))
+        table.merge(lines.select(*columns), newest)
+
+    foreach_batch(raw_stream(spark, source, files_per_trigger=files_per_trigger), merge, checkpoint, trigger_once)
+    return table.read()
 
 
 QUARANTINE_SCHEMA = T.StructType([
