@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -210,6 +211,16 @@ def test_missing_model_feature_fails_before_running(spark):
         score_linear(df, lin)
 
 
+def test_correlation_of_large_close_values(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=4000)
+    rows = np.stack([1e9 + x, -3e9 + 2 * x + rng.normal(size=4000)], 1)
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["a", "b"])).repartition(6)
+    got = pearson_matrix(df, ["a", "b"]).first()
+    assert got["n_pairs"] == 4000
+    assert got["correlation"] == pytest.approx(np.corrcoef(*(rows - rows[0]).T)[0, 1], abs=1e-9)
+
+
 def test_pearson_matrix_matches_numpy(spark):
     rnd = random.Random(11)
     rows = []
