@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.llm.hnsw import Graph
-from tabscore.llm.vector_shards import distinct_vectors, is_usable, sharded, shards
+from tabscore.llm.vector_shards import distinct_vectors, in_blocks, is_usable, sharded, shards
 from tabscore.llm.workspace import Workspace
 from tabscore.session import read_table
 
 ROWS_PER_SHARD = 16384
 #: Nodes a search keeps on its way; more find more of the true neighbours.
 BEAM = 256
+#: Numbers in the found vectors of a block of queries, which are measured together.
+_BLOCK_NUMBERS = 1 << 22
 
 
 def nearest_nodes(graph: Graph, asked: np.ndarray, count: int) -> np.ndarray:
@@ -54,8 +56,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, space: Wo
         for ids, own, questions in shards(batches):
             different, sorted_ids, starts, _ = distinct_vectors(ids, own)
             graph = Graph(different)
-            for query_ids, asked in questions:
-                found = nearest_nodes(graph, asked, min(max(beam, 2 * k), len(different)))
+            width = min(max(beam, 2 * k), len(different))
+            block = max(1, _BLOCK_NUMBERS // (width * different.shape[1]))
+            for query_ids, asked in in_blocks(questions, block):
+                found = nearest_nodes(graph, asked, width)
                 gap = np.sqrt(((different[found] - asked[:, None]) ** 2).sum(2))
                 rows = []
                 for query, nodes, far in zip(query_ids, found, gap, strict=True):

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings: links by cosine, found in a small-world graph per shard.
 
 Each vector asks every shard of its label for the vectors within the threshold. A shard
-first audits itself: for a spread of its own vectors it compares the links that a search
-finds with those of a full comparison, and widens the beam until nearly all are found.
-A vector whose whole beam consists of links is compared with the full shard, so dense
-groups lose nothing. Found links are verified in double precision, counted, and united
+first audits itself: for a spread of its own vectors, enough to have many links to others,
+it compares the links that a search finds with those of a full comparison, and widens the
+beam until nearly all are found. A vector whose beam ends in links searches again with a
+wider one; one that fills this too is compared with the full shard, so dense groups lose
+nothing. Found links are verified in double precision, counted, and united
 into components; the links themselves are never listed.
 """
 
@@ -26,8 +27,11 @@ from tabscore.session import read_table
 MIN_COSINE = 0.93
 ROWS_PER_SHARD = 16384
 
-_AUDITED = 256
+#: Links between different vectors that an audit gathers, if the shard has as many.
+_AUDITED_LINKS = 1000
 _AUDIT_RECALL = 0.995
+#: A search with a wider beam takes longer than comparing a shard's vectors.
+_WIDEST_BEAM = 256
 _BLOCK = 256
 
 
@@ -56,29 +60,48 @@ class LinkedShard:
         self.beam = self._audited_beam()
 
     def _audited_beam(self) -> int:
-        n, beam = len(self.units), 32
-        asked = self.units[np.linspace(0, n - 1, min(n, _AUDITED)).astype(int)]
-        true = len(self._compare(asked)[0])
-        while beam < n and len(self.links(asked, beam)[0]) < _AUDIT_RECALL * true:
+        n = len(self.units)
+        order, audited, true = np.random.default_rng(11).permutation(n), [], 0
+        for at in range(0, n, _BLOCK):
+            nodes = order[at:at + _BLOCK]
+            links = self._to_others(nodes, self._compare(self.units[nodes]))
+            if links:
+                audited.append(nodes)
+                true += links
+            if true >= _AUDITED_LINKS:
+                break
+        beam = 32
+        while beam < n and self._found(audited, beam) < _AUDIT_RECALL * true:
             beam *= 2
         return beam
 
+    def _found(self, audited: list[np.ndarray], beam: int) -> int:
+        return sum(self._to_others(nodes, self.links(self.units[nodes], beam)) for nodes in audited)
+
+    @staticmethod
+    def _to_others(nodes: np.ndarray, links: tuple[np.ndarray, np.ndarray]) -> int:
+        """How many links of ``nodes`` lead to another vector than their own."""
+        query, node = links
+        return int((nodes[query] != node).sum())
+
     def _compare(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.nonzero(asked @ self.units.T >= self.min_cosine)
 
     def links(self, asked: np.ndarray, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of query and vector of each link found."""
         beam = beam or self.beam
-        if beam >= len(self.units):
+        if beam >= len(self.units) or not len(asked):
             return self._compare(asked)
         found = self.graph.search(asked, beam)
         cosine = np.einsum("ij,ikj->ik", asked, self.units[found])
         near = (cosine >= self.min_cosine) & (found >= 0)
-        full = near[:, -max(1, beam // 8):].any(1)
+        # Links at the beam's end may go on beyond it; a search cut off from the others has gaps.
+        full = near[:, -max(1, beam // 8):].any(1) | (found < 0).any(1)
         near[full] = False
         query, place = np.nonzero(near)
         dense = np.flatnonzero(full)
-        more, node = self._compare(asked[dense])
+        wider = 4 * beam if 4 * beam <= _WIDEST_BEAM else len(self.units)
+        more, node = self.links(asked[dense], wider)
         return np.concatenate([query, dense[more]]), np.concatenate([found[query, place], node])
 
 

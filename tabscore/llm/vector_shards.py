@@ -80,6 +80,13 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
         yield np.concatenate(ids), np.concatenate(vectors), questions()
 
 
+def in_blocks(questions: Iterator[tuple[np.ndarray, np.ndarray]], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same queries, at most ``rows`` at a time."""
+    for ids, vectors in questions:
+        for at in range(0, len(ids), rows):
+            yield ids[at:at + rows], vectors[at:at + rows]
+
+
 def distinct_vectors(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The different vectors; the ids sorted by vector, then id; where each vector's ids
     begin (with the end); and the number of the vector of each sorted id."""

@@ -3,14 +3,14 @@
 A payload longer than a chunk is written as a WARC segment series: a first record and
 continuations, each a row of its own, so no task needs a whole large record. Spark writes the
 archives with its text writer, whose rows end in the line break that closes a record,
-and so to any file system it knows. Reading streams each archive by the records'
-lengths and returns a table of chunks; digests of series are taken chunk by chunk.
+and so to any file system it knows. Reading takes the lines of an archive as they come,
+finds the records by their stated lengths and returns a table of chunks, so neither a file
+nor a record is in memory as a whole; digests of series are taken chunk by chunk.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -95,113 +95,157 @@ def write_archives(pages: DataFrame, space: Workspace, id_col: str = "page_id",
     return f"{space.root}/archives"
 
 
-def _records(data: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Head and payload of each record of a gzipped archive, inflated piece by piece."""
-    inflate, at, buffer = zlib.decompressobj(31), 0, bytearray()
-
-    def more() -> bool:
-        nonlocal at, inflate
-        while at < len(data):
-            end = min(len(data), at + (1 << 18))
-            buffer.extend(inflate.decompress(data[at:end]))
-            at = end - len(inflate.unused_data)
-            if inflate.eof:  # an archive may be a series of gzip members
-                inflate = zlib.decompressobj(31)
-            return True
-        return False
-
-    while buffer or more():
-        if not buffer:
-            continue
-        while (end := buffer.find(_HEAD_END)) < 0:
-            if not more():
-                raise ValueError("an archive ends within a record's head")
-        fields = dict(line.split(": ", 1) for line in buffer[:end].decode("utf-8", "replace").split("\r\n")[1:])
-        start, length = end + len(_HEAD_END), int(fields["Content-Length"])
-        while len(buffer) < start + length + len(_HEAD_END):
-            if not more():
-                raise ValueError("an archive ends within a record's payload")
-        yield fields, bytes(buffer[start:start + length])
-        del buffer[:start + length + len(_HEAD_END)]
-
-
-def _number(urn: str | None) -> int | None:
-    number = urn.strip("<>").split(":")[2] if urn else "none"
-    return None if number == "none" else int(number)
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The chunks of all records: ``page_id``, ``chunk`` from 1, ``whole`` (whether it is
-    all of the record), ``record_type``, ``refers_to``, ``payload``, the ``stated_digest``
-    of the full payload and, for revisits, the ``referred_bytes`` they stand for."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            yield b"\n".join([*batch.column(0).slice(at, 64).to_pylist(), b""])
+
+
+def _head(lines: list[str]) -> dict[str, str]:
+    """The named fields by lower-case name; a line that begins with white space goes on
+    with the field before."""
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _record_chunks(pieces: Iterator[bytes], chunk_bytes: int) -> Iterator[tuple[dict[str, str], int, bool, bytes]]:
+    """Head, chunk number from 1, whether it is the only one, and bytes of every record."""
+    buffer = bytearray()
+
+    def fill(size: int) -> None:
+        while len(buffer) < size:
+            piece = next(pieces, None)
+            if piece is None:
+                raise ValueError("an archive ends within a record")
+            buffer.extend(piece)
+
+    for piece in pieces:
+        buffer.extend(piece)
+        while buffer:
+            seen = 0
+            while (end := buffer.find(_HEAD_END, seen)) < 0:
+                seen = max(0, len(buffer) - len(_HEAD_END))
+                fill(len(buffer) + 1)
+            head = _head(buffer[:end].decode("utf-8", "replace").split("\r\n")[1:])
+            del buffer[:end + len(_HEAD_END)]
+            left, chunk = int(head["content-length"]), 1
+            while left or chunk == 1:
+                size = min(left, chunk_bytes)
+                fill(size)
+                yield head, chunk, chunk == 1 and size == left, bytes(buffer[:size])
+                del buffer[:size]
+                left, chunk = left - size, chunk + 1
+            fill(len(_HEAD_END))
+            del buffer[:len(_HEAD_END)]
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page behind a record id that ``write_archives`` has given."""
+    number = record_id.removeprefix("urn:page:") if record_id else ""
+    return int(number) if number.removeprefix("-").isdecimal() else None
+
+
+def _sha256(stated: str | None) -> str | None:
+    """A stated digest as bare hexadecimal digits, if it is a SHA-256 written so."""
+    kind, _, digits = (stated or "").lower().partition(":")
+    return digits if kind in ("sha256", "sha-256") and len(digits) == 64 else None
+
+
+_CHUNKS = pa.schema([
+    ("record_id", pa.string()), ("page_id", pa.int64()), ("segment", pa.int32()), ("chunk", pa.int32()), ("whole", pa.bool_()),
+    ("record_type", pa.string()), ("refers_to_record", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
+    ("referred_bytes", pa.int64()), ("stated_digest", pa.string())])
+
+
+def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The records of all gzipped archives under ``path``, whoever wrote them, as chunks of
+    at most ``chunk_bytes``.
+
+    ``record_id`` (of a segment series: its first record's), ``segment`` and ``chunk`` from
+    1, ``whole`` (whether the chunk is all of its record), ``record_type``, the
+    ``refers_to_record`` of a revisit, ``payload`` (the record's block, with the HTTP head
+    where an archive keeps one) and the ``stated_digest``, NULL unless it is a SHA-256. Archives
+    of ``write_archives`` also give ``page_id``, ``refers_to`` (a page) and, for revisits, the
+    ``referred_bytes`` they stand for; these are NULL for others. An archive that ends
+    within a record fails."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.int32(), pa.bool_(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string())
-        names = ["page_id", "chunk", "whole", "record_type", "refers_to", "payload", "referred_bytes", "stated_digest"]
-
         def batch(rows):
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-        for files in batches:
-            for content in files.column("content"):
+            return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), _CHUNKS, strict=True)], schema=_CHUNKS)
+
+        rows, size = [], 0
+        for head, chunk, only, payload in _record_chunks(_pieces(batches), chunk_bytes):
+            record, other = (i and i.strip("<>") for i in (head.get("warc-segment-origin-id") or head.get("warc-record-id"), head.get("warc-refers-to")))
+            length = head.get("x-payload-length")
+            rows.append((
+                record, _page(record), int(head.get("warc-segment-number", 1)), chunk, only and "warc-segment-number" not in head, head.get("warc-type"),
+                other, _page(other), payload, int(length) if length else None, _sha256(head.get("warc-payload-digest"))))
+            size += len(payload)
+            if size > 4 << 20 or len(rows) >= 4096:
+                yield batch(rows)
                 rows, size = [], 0
-                for head, payload in _records(memoryview(content.as_buffer())):
-                    revisit = head["WARC-Type"] == "revisit"
-                    rows.append((
-                        _number(head["WARC-Record-ID"]), int(head.get("WARC-Segment-Number", 1)), "WARC-Segment-Number" not in head,
-                        head["WARC-Type"], _number(head.get("WARC-Refers-To")), payload,
-                        int(head["X-Payload-Length"]) if revisit else None, head["WARC-Payload-Digest"].split(":")[1]))
-                    size += len(payload)
-                    if size > 4 << 20:
-                        yield batch(rows)
-                        rows, size = [], 0
-                if rows:
-                    yield batch(rows)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
-        read, "page_id long, chunk int, whole boolean, record_type string, refers_to long, payload binary, referred_bytes long, stated_digest string")
+        if rows:
+            yield batch(rows)
+
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary")).mapInArrow(
+        read, "record_id string, page_id long, segment int, chunk int, whole boolean, record_type string, refers_to_record string, refers_to long, "
+              "payload binary, referred_bytes long, stated_digest string")
 
 
 def record_digests(chunks: DataFrame) -> DataFrame:
-    """Per record ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-256),
-    ``record_type`` and ``refers_to``. The chunks of a series meet in order and update one
-    digest, so only one of them is in memory. Of series that repeat an id and a payload
-    one is read, and its row repeated."""
+    """Per record ``record_id``, ``page_id``, ``payload_bytes``, ``payload_digest``
+    (SHA-256), ``record_type``, ``refers_to_record`` and ``refers_to``. A revisit has the size and
+    digest of the payload it stands for, NULL where its archive does not state them.
+
+    The chunks of a long record or a series meet in order and update one digest, so only one
+    of them is in memory. Of series that repeat an id and a payload one is read, and its
+    row repeated."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        series, last, copies, size, state = None, 0, 0, 0, hashlib.sha256()
+        series, kind, last, copies, size, state = None, None, None, 0, 0, hashlib.sha256()
 
         def row():
+            values = (series[0], series[1], size, state.hexdigest(), kind)
             return pa.RecordBatch.from_arrays(
-                [pa.array([series[0]] * copies, pa.int64()), pa.array([size] * copies, pa.int64()), pa.array([state.hexdigest()] * copies, pa.string())],
-                ["page_id", "payload_bytes", "payload_digest"])
+                [pa.array([v] * copies, t) for v, t in zip(values, (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True)],
+                ["record_id", "page_id", "payload_bytes", "payload_digest", "record_type"])
 
         for batch in batches:
-            keys = zip(batch.column("page_id").to_pylist(), batch.column("stated_digest").to_pylist(), strict=True)
-            for own, chunk, payload in zip(keys, batch.column("chunk").to_pylist(), batch.column("payload"), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("record_id", "page_id", "stated_digest", "segment", "chunk", "record_type"))
+            for *own, segment, chunk, record_type, payload in zip(*columns, batch.column("payload"), strict=True):
                 if own != series:
                     if series is not None:
                         yield row()
-                    series, last, copies, size, state = own, 0, 0, 0, hashlib.sha256()
-                copies += chunk == 1
-                if chunk != last:
+                    series, kind, last, copies, size, state = own, record_type, None, 0, 0, hashlib.sha256()
+                copies += (segment, chunk) == (1, 1)
+                if (segment, chunk) != last:
                     state.update(payload.as_buffer())
                     size += len(payload.as_buffer())
-                last = chunk
+                last = segment, chunk
         if series is not None:
             yield row()
 
+    revisit = F.col("record_type") == "revisit"
     whole = chunks.where("whole").select(
-        "page_id", F.coalesce("referred_bytes", F.octet_length("payload")).cast("long").alias("payload_bytes"),
-        F.when(F.col("record_type") == "revisit", F.col("stated_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type", "refers_to")
-    series = (chunks.where("not whole").select("page_id", "stated_digest", "chunk", "payload")
-              .repartition("page_id", "stated_digest").sortWithinPartitions("page_id", "stated_digest", "chunk")
-              .mapInArrow(digest, "page_id long, payload_bytes long, payload_digest string"))
-    return whole.unionByName(series.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")))
+        "record_id", "page_id", F.when(revisit, F.col("referred_bytes")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.col("stated_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"), "record_type", "refers_to_record", "refers_to")
+    key = ["record_id", "page_id", "stated_digest"]
+    series = (chunks.where("not whole").select(*key, "segment", "chunk", "record_type", "payload")
+              .repartition(*key).sortWithinPartitions(*key, "segment", "chunk")
+              .mapInArrow(digest, "record_id string, page_id long, payload_bytes long, payload_digest string, record_type string"))
+    return whole.unionByName(series, allowMissingColumns=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read these back, and list the records found."""
     space = Workspace(spark, "warc")
     archives = write_archives(read_table(spark, data_dir, "pages"), space)
-    return space.store(record_digests(read_archives(spark, archives)), "records")
+    records = record_digests(read_archives(spark, archives))
+    return space.store(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), "records")

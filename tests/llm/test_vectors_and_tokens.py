@@ -2,6 +2,7 @@
 
 All rows here are made up for the tests."""
 
+import gzip
 import hashlib
 import json
 import math
@@ -14,6 +15,7 @@ import tokenizers
 
 from tabscore.llm import ann, embedding_dedup, mixing, packing, token_counts, tokens, tool_calls, warc
 from tabscore.llm.hnsw import Graph
+from tabscore.llm.vector_shards import in_blocks
 from tabscore.llm.workspace import Workspace
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -176,6 +178,52 @@ def test_repeated_pages_have_a_record_each(spark):
     assert sorted(map(str, want)) == sorted(str((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to)) for r in found)
 
 
+def test_archives_of_other_writers(spark, tmp_dir):
+    """Made-up records as crawlers write them: a gzip member each, other spellings of the
+    names, no digests or other kinds, binary blocks, and one far longer than a chunk."""
+    blocks = {"a": b"HTTP/1.1 200 OK\r\n\r\n<p>\xff\x00 caf\xc3\xa9</p>", "b": b"", "c": bytes(range(256)) * 500, "d": b"\n" * 5000, "e": b"x" * 5000}
+    with open(f"{tmp_dir}/crawl.warc.gz", "wb") as f:
+        for name, block in blocks.items():
+            head = (f"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nX-Note: one\r\n  two\r\n"
+                    f"WARC-Payload-Digest: sha1:ABC\r\nCONTENT-LENGTH: {len(block)}\r\n\r\n")
+            f.write(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+        f.write(gzip.compress(b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:f>\r\n"
+                              b"WARC-Refers-To: <urn:uuid:a>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"))
+    chunks = warc.read_archives(spark, tmp_dir, chunk_bytes=1000)
+    assert chunks.where("length(payload) > 1000").isEmpty() and chunks.where("record_id = 'urn:uuid:c'").count() == 128
+    found = {r.record_id: r for r in warc.record_digests(chunks).collect()}
+    for name, block in blocks.items():
+        r = found.pop(f"urn:uuid:{name}")
+        assert (r.payload_bytes, r.payload_digest, r.record_type, r.page_id) == (len(block), hashlib.sha256(block).hexdigest(), "response", None)
+    (revisit,) = found.values()
+    assert (revisit.record_type, revisit.refers_to_record, revisit.payload_digest) == ("revisit", "urn:uuid:a", None)
+
+
+def test_queries_are_measured_in_blocks():
+    """No block is longer than asked, and no query is lost or moved."""
+    vectors = np.random.default_rng(1).normal(size=(50, 4))
+    blocks = list(in_blocks(iter([(np.arange(50), vectors), (np.arange(3), vectors[:3])]), 20))
+    assert [len(ids) for ids, _ in blocks] == [20, 20, 10, 3]
+    assert (np.concatenate([v for _, v in blocks]) == np.concatenate([vectors, vectors[:3]])).all()
+
+
+def test_links_are_audited_without_self_matches_and_found_in_dense_groups():
+    rng = np.random.default_rng(3)
+    loose = rng.normal(size=(2500, 16))
+    pairs = loose[:40] + 0.02 * rng.normal(size=(40, 16))
+    dense = rng.normal(size=16) + 0.03 * rng.normal(size=(400, 16))
+    units = np.concatenate([loose, pairs, dense])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    shard = embedding_dedup.LinkedShard(units, 0.93)
+    nodes = np.arange(3)
+    assert shard._to_others(nodes, (np.array([0, 1, 1]), np.array([0, 1, 7]))) == 1
+    query, node = shard.links(units)
+    true = np.argwhere(units @ units.T >= 0.93)
+    found = set(zip(query.tolist(), node.tolist(), strict=True))
+    assert found <= set(map(tuple, true.tolist())) and len(found) >= 0.995 * len(true)
+    assert all((i, 2500 + i) in found for i in range(40))
+
+
 def longest_steps(needs):
     """Steps by settling one layer after another; calls on circles have none."""
     steps = {}
