@@ -29,8 +29,8 @@ _STATE_STORE = {
     "rocksdb.boundedMemoryUsage": "true",
     "rocksdb.allowFAllocate": "false",
 }
-#: Parts into which the documents of one text are dealt where they meet its entry.
-_SALTS = 32
+#: Documents of one text from which on they are dealt out over many tasks.
+_MANY = 1000
 #: Bits of the filter that keeps texts of no other document out of the comparison.
 _FILTER_BITS = 24
 
@@ -86,6 +86,20 @@ def _maybe_among(rows: DataFrame, hits: DataFrame) -> DataFrame:
     return rows.withColumns({"word": word, "bit": bit}).join(F.broadcast(filled), "word").where(F.getbit("bits", F.col("bit")) == 1)
 
 
+def _with_entries(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows with the ``entry`` of their digest, NULL where ``hits`` has none.
+
+    Only entries of very many documents are sent to every task. All others are sorted and
+    merged with the rows, so the driver's memory does not depend on how many there are;
+    rows that have their entry already are spread by their number there."""
+    entry = F.struct("copies", "retained")
+    many = hits.where(F.col("copies") >= _MANY).select("digest", entry.alias("large"))
+    few = hits.where(F.col("copies") < _MANY).select("digest", F.lit(-1).cast("long").alias("spread"), entry.alias("small"))
+    spread = F.when(F.col("large").isNull(), F.lit(-1)).otherwise(F.col("row")).cast("long")
+    return (rows.join(F.broadcast(many), "digest", "left").withColumn("spread", spread)
+            .join(few.hint("merge"), ["digest", "spread"], "left").withColumn("entry", F.coalesce("large", "small")))
+
+
 def exact_groups(spark: SparkSession, source: str, space: Workspace, state_folder: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text", digest: Callable[[Column], Column] = sha256, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Every document under ``source`` with the one that stays of those with its text:
@@ -101,18 +115,17 @@ def exact_groups(spark: SparkSession, source: str, space: Workspace, state_folde
     text = normalised(F.col(f"`{text_col}`"))
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), digest(text).alias("digest"), text.alias("text"),
                        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    rows = rows.withColumn("salt", (F.col("row") % _SALTS).cast("int"))
     seen = remember(spark, source, state_folder or f"{space.root}/state", id_col, text_col, digest, batch_bytes)
     hits = space.store(seen.where("copies > 1"), "hits")
 
     # Copies fall together before any shuffle; a digest left with several texts is shared.
     texts = _maybe_among(rows, hits).select("digest", "text").distinct()
     shared = space.store(texts.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
-    entries = hits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    stays = (F.col("file") == F.col("retained.file")) & (F.col("row") == F.col("retained.row"))
-    grouped = rows.join(entries, ["digest", "salt"], "left").select(
-        "doc_id", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("retained.id")).alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"), F.coalesce(stays, F.lit(True)).alias("kept"), "digest")
+    grouped = _with_entries(rows, hits).select(
+        "doc_id", F.when(F.col("entry").isNull(), F.col("doc_id")).otherwise(F.col("entry.retained.id")).alias("keep_id"),
+        F.coalesce("entry.copies", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce((F.col("file") == F.col("entry.retained.file")) & (F.col("row") == F.col("entry.retained.row")), F.lit(True)).alias("kept"),
+        "digest")
     if shared.isEmpty():
         return grouped
     apart = rows.join(shared, "digest", "left_semi")

@@ -68,6 +68,17 @@ def test_different_texts_with_one_digest_stay_apart(spark, tmp_dir):
     assert found.where("kept").count() == len({lowered(t) for _, t in rows})
 
 
+def test_entries_of_few_documents_are_not_sent_to_every_task(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_MANY", 20)
+    rows = [(i, f"pair {i // 2}") for i in range(300)] + [(i, f"often {i % 3}") for i in range(300, 400)]
+    write(spark, rows, f"{tmp_dir}/docs")
+    found = exact_dedup.exact_groups(spark, f"{tmp_dir}/docs", Workspace(spark, "t"))
+    assert found_groups(found) == brute_groups(rows)
+    assert found.where("kept").count() == 153
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [digest" in plan
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_of_a_single_file(spark, tmp_dir, rows):
     spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_dir}/documents.parquet")
