@@ -86,6 +86,18 @@ def test_latest_state_equals_batch_dedup_across_restart(spark, stage_root):
     assert _as_set(got) == _as_set(want) == _as_set(again)
 
 
+def micro_batches(checkpoint):
+    return len(glob.glob(f"{checkpoint}/commits/[0-9]*"))
+
+
+def test_a_backlog_is_merged_into_the_latest_state_at_once(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
+    got = intake.latest_customer_state(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out")
+    one_by_one = intake.latest_customer_state(spark, stage, f"{stage_root}/ckpt1", f"{stage_root}/out1", files_per_trigger=1)
+    assert _as_set(got) == _as_set(one_by_one) and got.count() == 10
+    assert micro_batches(f"{stage_root}/ckpt") == 1 and micro_batches(f"{stage_root}/ckpt1") == 5
+
+
 def test_quarantine_and_first_seen(spark, stage_root):
     stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
     q = intake.quarantine_bad_lines(spark, stage, os.path.join(stage_root, "c1"), os.path.join(stage_root, "o1"))
