@@ -16,7 +16,8 @@ Results go to tables in an output folder:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ BATCH = "batch_id"
 #: Bytes of landed files in one micro-batch where their number is not given.
 BATCH_BYTES = 4 << 30
 
+#: For state that grows with the customers: on each executor's disk, not in its memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def raw_stream(
     spark: SparkSession,
@@ -75,6 +84,23 @@ def run_stream(writer, checkpoint: str, trigger_once: bool = True):
     return q
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the streams started inside, which keep them; the session itself
+    gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   trigger_once: bool = True):
     return run_stream(stream.writeStream.foreachBatch(fn), checkpoint, trigger_once)
@@ -169,22 +195,24 @@ FIRST_SEEN_SCHEMA = T.StructType([
 
 
 def first_seen_customers(spark: SparkSession, source: str, checkpoint: str, output: str,
-                         trigger_once: bool = True) -> DataFrame:
+                         trigger_once: bool = True, files_per_trigger: int | None = None) -> DataFrame:
     """Emit each non-NULL customer key once, at the micro-batch where it first
     appears, with its first line (by landed_at, landing_id, line_no).
 
-    The state store keeps each key's first line and the smallest and largest hash of the
-    files it came in. Micro-batches are single files, so a key is new exactly while both
-    hashes are equal; no micro-batch reads what earlier ones have emitted."""
-    file = F.xxhash64("_metadata.file_path")
-    keyed = raw_stream(spark, source).select(KEY, *LATEST_ORDER, file.alias("file")).filter(F.col(KEY).isNotNull())
-    seen = keyed.groupBy(KEY).agg(F.min(F.struct(*LATEST_ORDER)).alias("f"), F.min("file").alias("a"), F.max("file").alias("b"))
+    The state store keeps each key's first line and the times of the first and the last
+    micro-batch that had it. A key is new exactly while both are equal; no micro-batch reads
+    what earlier ones have emitted. A replayed micro-batch keeps its time."""
+    time = F.unix_micros(F.current_timestamp())
+    keyed = raw_stream(spark, source, files_per_trigger=files_per_trigger).select(KEY, *LATEST_ORDER, time.alias("time"))
+    seen = keyed.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.min(F.struct(*LATEST_ORDER)).alias("f"), F.min("time").alias("a"), F.max("time").alias("b"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         new = batch.filter("a = b").select(KEY, "f.landing_id", "f.line_no", "f.landed_at")
         write_batch_partition(new, output, batch_id)
 
-    run_stream(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger_once)
+    with settings(spark, STATE_ON_DISK):
+        run_stream(seen.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger_once)
     return read_batches(spark, output, FIRST_SEEN_SCHEMA).drop(BATCH)
 
 

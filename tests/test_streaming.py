@@ -118,6 +118,20 @@ def test_first_seen_keys_survive_a_restart(spark, stage_root):
     assert intake.first_seen_customers(spark, stage, ckpt, out).count() == 9
 
 
+def test_first_seen_keys_of_a_backlog_are_emitted_at_once(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2])
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    for name, files in (("all", None), ("single", 1)):
+        assert intake.first_seen_customers(spark, stage, f"{stage_root}/c{name}", f"{stage_root}/{name}", files_per_trigger=files).count() == 4
+    assert spark.conf.get(provider) == before
+    _stage(spark, stage_root, [3, 4, 5])
+    at_once = intake.first_seen_customers(spark, stage, f"{stage_root}/call", f"{stage_root}/all")
+    single = intake.first_seen_customers(spark, stage, f"{stage_root}/csingle", f"{stage_root}/single", files_per_trigger=1)
+    assert _as_set(at_once) == _as_set(single) and at_once.count() == 9
+    assert micro_batches(f"{stage_root}/call") == 2 and micro_batches(f"{stage_root}/csingle") == 5
+
+
 def test_day_counts_and_watermark(spark, stage_root):
     stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
     days = intake.landing_day_counts(spark, stage, os.path.join(stage_root, "c1"), os.path.join(stage_root, "o1"))
