@@ -159,6 +159,12 @@ def test_day_counts_and_watermark(spark, stage_root):
     assert dt.date(2026, 1, 26) not in got  # landing 3's six-day-old line is too late
 
 
+def test_day_counts_keep_their_small_state_in_few_parts(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2])
+    intake.landing_day_counts(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out")
+    assert len(glob.glob(f"{stage_root}/ckpt/state/0/[0-9]*")) == 2
+
+
 def test_score_on_arrival_scores_each_new_path_once(spark, stage_root):
     model = LinearModel("t", "probability", 0.5, -0.5, (("tenure", -2.0), ("MonthlyCharges", 1.25)))
     stage = _stage(spark, stage_root, [1, 2, 3])
