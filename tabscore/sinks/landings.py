@@ -39,7 +39,9 @@ def replace_landings(df: DataFrame, table: str, location: str | None = None) ->
 def publish_landings(df: DataFrame, sinks: Sinks) -> None:
     """Write the scores of whole landings to the CSV export, the archive and the SQL table,
     each by landing. Every sink is tried; then :class:`PublishError` is raised if any failed.
-    An empty ``df`` changes nothing."""
+    An empty ``df`` changes nothing. Each landing is one file in every sink, however many
+    landings are published at once."""
+    df = df.repartition(LANDING)
 
     def write_csv(path: str) -> None:
         csv_writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LANDING).csv(path)

@@ -41,7 +41,7 @@ def _scored(raw: DataFrame, model: LinearModel, path: str, batch_id: int, spec:
 
 
 def publish_on_arrival(spark: SparkSession, source: str, checkpoint: str, output: str, model: LinearModel, sinks: Sinks,
-                       files_per_trigger: int = 1, trigger_once: bool = True,
+                       files_per_trigger: int | None = None, trigger_once: bool = True,
                        publish: Callable[[DataFrame, Sinks], None] = publish_landings) -> DataFrame:
     """Score raw landings, one file each, as they land, and publish each once.
 

@@ -222,6 +222,16 @@ def test_predictions_are_published_once_whatever_stops_the_job(spark, stage_root
     assert all(rows == seen[0] for rows in seen)
 
 
+def test_a_backlog_is_published_at_once_with_one_file_per_landing(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2, 3, 4, 5])
+    sinks = Sinks(f"{stage_root}/export", f"{stage_root}/archive", f"backlog_{abs(hash(stage_root))}", table_location=f"{stage_root}/table")
+    ledger = publishing.publish_on_arrival(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out", MODEL, sinks)
+    assert {r.landing_id for r in ledger.where("n_rows > 0").collect()} == {1, 2, 3, 5}
+    assert micro_batches(f"{stage_root}/ckpt") == 1
+    for folder in ("export", "archive/predictions", "table"):
+        assert len(glob.glob(f"{stage_root}/{folder}/landing_id=*/part-*")) == 4
+
+
 def test_a_failing_sink_keeps_no_other_from_being_written(spark, stage_root):
     scores = score_linear(featurize(_all_rows(spark, [1, 2]), batch=["landing_id"]), MODEL, key=["landing_id", KEY])
     sinks = Sinks("nosuch://bucket/export", f"{stage_root}/archive", f"other_{abs(hash(stage_root))}", table_location=f"{stage_root}/table")
