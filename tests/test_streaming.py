@@ -108,6 +108,14 @@ def test_quarantine_and_first_seen(spark, stage_root):
     assert None not in got and len(got) == 9
 
 
+def test_a_replayed_micro_batch_replaces_its_rows_even_by_none(spark, stage_root):
+    rows = spark.createDataFrame([(1, 2, "0001-AAAAA", ["flag"])], intake.QUARANTINE_SCHEMA)
+    for batch_id in (0, 1):
+        intake.write_batch_partition(rows, f"{stage_root}/out", batch_id)
+    intake.write_batch_partition(rows.where("line_no > 2"), f"{stage_root}/out", 1)
+    assert [r[intake.BATCH] for r in intake.read_batches(spark, f"{stage_root}/out", intake.QUARANTINE_SCHEMA).collect()] == [0]
+
+
 def test_first_seen_keys_survive_a_restart(spark, stage_root):
     stage = _stage(spark, stage_root, [1, 2])
     ckpt, out = os.path.join(stage_root, "ckpt"), os.path.join(stage_root, "out")
