@@ -3,15 +3,15 @@
 A raw extract has 20 customer text fields plus landing details. ``featurize`` turns a
 batch of raw lines into the 27-column feature table (key + 26 numeric features):
 
-1. keep the latest line per customerID (per batch when batches are given),
-2. cast and clean the text fields (:func:`clean_fields`),
+1. cast and clean the text fields (:func:`clean_fields`),
+2. keep the latest line per customerID (per batch when batches are given),
 3. one-hot encode the three category fields with the documented levels,
 4. min-max scale tenure and both charges with bounds fitted on the kept rows.
 
 All of it is one lazy plan: one shuffle for the deduplication, projections, and one
 aggregate for the bounds as a scalar subquery. Left lazy, the subquery repeats the
 deduplication over the columns it needs; batch jobs pass ``materialize=True`` so the
-cleaned latest lines are checkpointed once and both the fit and the features read
+cleaned latest lines are stored once and both the fit and the features read
 them.
 """
 
@@ -42,7 +42,7 @@ from tabscore.operators.fit import (
     load_spec,
     with_batch_bounds,
 )
-from tabscore.session import shared_dir
+from tabscore.session import stored
 
 KEY = "customerID"
 
@@ -161,20 +161,20 @@ def featurize(
     """Raw lines -> feature table (``batch`` columns, ``keep`` columns, customerID and
     the features).
 
-    With ``materialize`` the cleaned latest lines are checkpointed once in the shared
+    With ``materialize`` the cleaned latest lines are stored once in the shared
     folder (this runs a job now): fitting and applying then read that table instead
-    of each deduplicating the raw input.
+    of each deduplicating the raw input. Lines are cleaned before the deduplication, as
+    typed values take less room in its sorts and its shuffle than their texts.
 
     Without ``spec`` the documented levels are used and bounds are fitted on the kept
     rows of each batch (of the whole table when ``batch`` is empty). With ``spec`` its
     levels and bounds are applied as given: unseen levels give all zeros and scaling
     is not clipped."""
     batch = list(batch)
-    kept = clean_fields(latest_lines(raw, batch))
+    kept = latest_lines(clean_fields(raw), batch)
     kept = kept.select(*batch, *[c for c in keep if c not in batch], *BASE_FEATURES, *CATEGORY_FIELDS)
     if materialize:
-        shared_dir(kept.sparkSession)
-        kept = kept.checkpoint(eager=True)
+        kept = stored(kept, "latest-lines")
     levels = CATEGORY_LEVELS if spec is None else {c: spec.levels.get(c, []) for c in CATEGORY_FIELDS}
     if spec is not None:
         bounds = {c: spec.bounds.get(c, (None, None)) for c in SCALED_FIELDS}

@@ -274,3 +274,9 @@ def test_csv_files_are_scored_as_they_land(spark, stage_root, files):
     assert scores() == want and len(first) == len(want) - 3 and scores() == want
     reasons = spark.read.parquet(f"{stage_root}/out/quarantine").where("line_no > 1")
     assert {r.reason for r in reasons.collect()} == {"missing fields: TotalCharges"} and reasons.count() == 3
+
+
+def test_stored_latest_lines_are_read_by_column_and_give_the_same_features(spark):
+    rows = _all_rows(spark, [1, 2, 3, 5])
+    features = featurize(rows, materialize=True)
+    assert features.inputFiles() and _as_set(features) == _as_set(featurize(rows))
