@@ -33,7 +33,7 @@ from tabscore.operators.model import (
 from tabscore.plans.churn import KEY, featurize
 from tabscore.plans.outcome_reports import latest_outcomes
 from tabscore.plans.scoring import PRODUCTION_MODEL
-from tabscore.session import read_table, shared_dir
+from tabscore.session import read_table, shared_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +46,16 @@ HOLDOUT_PATTERN = r"[A-F]\z"
 def training_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Feature rows of keyed customers with their latest outcome as ``label``; rows
     with any NULL feature dropped. Returns the frame and the feature names."""
-    shared_dir(spark)
-    # Training passes over the features many times: materialise them once in the
-    # shared checkpoint folder, which also ends the lineage the optimizer must analyse.
-    feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True).checkpoint(eager=True)
+    feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True)
     names = [c for c in feats.columns if c != KEY]
     outs = latest_outcomes(read_table(spark, data_dir, "churn_outcomes")).select(KEY, "churned")
     # One predicate for "no feature is NULL": per-column isNotNull filters would be
     # propagated through the whole featurize projection by the optimizer.
     complete = F.size(F.array_compact(F.array(*[F.col(f"`{c}`").cast("double") for c in names])))
     pairs = feats.filter(F.col(KEY).isNotNull()).join(outs, KEY).filter(complete == len(names))
-    return pairs.withColumn("label", F.col("churned").cast("double")), names
+    # Training passes over the pairs many times: store them once in the shared folder, so
+    # that features and outcomes meet in one shuffle.
+    return stored(pairs.withColumn("label", F.col("churned").cast("double")), "training-pairs"), names
 
 
 def fit_logistic(pairs: DataFrame, names: list[str], l2: float = L2_WEIGHT):

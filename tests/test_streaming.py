@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from tabscore.operators.model import LinearModel, score_linear
 from tabscore.plans.churn import KEY, RAW_FIELDS, RAW_SCHEMA, featurize, latest_lines
+from tabscore.plans.training import training_pairs
 from tabscore.plans.validation import failing_lines
 from tabscore.sinks.files import PublishError, Sinks
 from tabscore.sinks.landings import publish_landings
@@ -280,3 +281,13 @@ def test_stored_latest_lines_are_read_by_column_and_give_the_same_features(spark
     rows = _all_rows(spark, [1, 2, 3, 5])
     features = featurize(rows, materialize=True)
     assert features.inputFiles() and _as_set(features) == _as_set(featurize(rows))
+
+
+def test_training_pairs_are_joined_once(spark, stage_root):
+    _all_rows(spark, [1, 2, 3]).write.parquet(f"{stage_root}/churn_raw.parquet")
+    outcomes = [("0001-AAAAA", T0, 1, None), ("0002-BBBBB", T0, 0, None), ("0009-IIIII", T0, 1, None)]  # made up
+    spark.createDataFrame(outcomes, "customerID string, observed_at timestamp, churned int, reason string").write.parquet(
+        f"{stage_root}/churn_outcomes.parquet")
+    pairs, names = training_pairs(spark, stage_root)
+    assert {(r[KEY], r["label"]) for r in pairs.collect()} == {("0001-AAAAA", 1.0), ("0002-BBBBB", 0.0)} and len(names) == 26
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
