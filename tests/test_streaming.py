@@ -109,6 +109,15 @@ def test_quarantine_and_first_seen(spark, stage_root):
     assert None not in got and len(got) == 9
 
 
+def test_the_watermark_survives_a_restart_by_the_day_counts_alone(spark, stage_root):
+    stage = _stage(spark, stage_root, [1, 2])
+    intake.extract_day_counts(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out")
+    _stage(spark, stage_root, [3, 4, 5])
+    got = intake.extract_day_counts(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out")
+    at_once = intake.extract_day_counts(spark, stage, f"{stage_root}/ckpt1", f"{stage_root}/out1")
+    assert _as_set(got) == _as_set(at_once) and os.listdir(f"{stage_root}/out") == ["counts"]
+
+
 def test_a_replayed_micro_batch_replaces_its_rows_even_by_none(spark, stage_root):
     rows = spark.createDataFrame([(1, 2, "0001-AAAAA", ["flag"])], intake.QUARANTINE_SCHEMA)
     for batch_id in (0, 1):
