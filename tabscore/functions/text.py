@@ -8,7 +8,7 @@ Anything a rule does not accept becomes NULL; nothing raises.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,3 +104,10 @@ def encode_mapping(c: Column | str, mapping: Mapping[str, int], on_unknown: str
         return F.when(c.isNull() | expr.isNotNull(), expr).otherwise(
             F.raise_error(F.concat(F.lit("unmapped value: "), c))).cast("int")
     return expr.cast("int")
+
+
+def values_digest(columns: Sequence[str]) -> Column:
+    """A digest of 16 bytes over several text columns, equal for rows whose values are all
+    equal (NULL equals NULL only). Each value enters with its length, so that its end is known."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(f"`{c}`")), F.lit("-")) for c in columns]
+    return F.unhex(F.md5(F.concat(*parts).cast("binary")))
