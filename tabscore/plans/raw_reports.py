@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.functions.text import is_blank
+from tabscore.functions.text import is_blank, values_digest
 from tabscore.functions.time import MICROS_PER_DAY, utc_date, utc_week_start
 from tabscore.operators.dedup import any_per_key
 from tabscore.operators.encode import min_max_scale, one_hot
@@ -305,13 +305,14 @@ RAW_FIELD_PROFILE_SQL = _profile_sql()
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer keys with more than one distinct line: rows, lines, landings and
-    distinct versions of the 20 fields."""
-    raw = _raw(spark, data_dir)
+    distinct versions of the 20 fields, told apart by a digest,
+    as the fields themselves would make up most of what is shuffled."""
+    raw = _raw(spark, data_dir).select(KEY, *LINE_KEY, values_digest(RAW_FIELDS).alias("version"))
     rep = raw.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*LINE_KEY)).alias("n_lines"),
         F.count_distinct("landing_id").alias("n_landings"),
-        F.count_distinct(F.struct(*RAW_FIELDS)).alias("n_versions"),
+        F.count_distinct("version").alias("n_versions"),
     )
     return rep.filter(F.col("n_lines") > 1)
 

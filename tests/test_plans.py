@@ -45,3 +45,13 @@ def test_feature_table_has_the_documented_layout(spark):
     feats = featurize(read_table(spark, _folder(), "churn_raw"))
     assert len(feats.columns) == 27
     assert feats.columns[1] == "gender" and feats.columns[-1] == "PaymentMethod_Mailed_check"
+
+
+def test_key_report_shuffles_no_customer_fields(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = _plan(raw_reports.duplicate_key_report(spark, _folder()))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and all("TotalCharges" not in line for line in expanded)
