@@ -43,10 +43,12 @@ RETRAINED_VERSION = "retrained"
 HOLDOUT_PATTERN = r"[A-F]\z"
 
 
-def training_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def training_pairs(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Feature rows of keyed customers with their latest outcome as ``label``; rows
-    with any NULL feature dropped. Returns the frame and the feature names."""
-    feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True)
+    with any NULL feature dropped. Returns the frame and the feature names. ``feats`` is
+    the feature table of the raw batch where the caller has it already."""
+    if feats is None:
+        feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True)
     names = [c for c in feats.columns if c != KEY]
     outs = latest_outcomes(read_table(spark, data_dir, "churn_outcomes")).select(KEY, "churned")
     # One predicate for "no feature is NULL": per-column isNotNull filters would be
@@ -82,10 +84,11 @@ def model_rows(spark: SparkSession, intercept: float, weights: list[float], name
     return spark.createDataFrame(rows, schema)
 
 
-def train_churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_churn_logistic(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> DataFrame:
     """Retrain the churn model on features and latest outcomes and save its weights
-    as model version 'retrained' where scoring jobs read model coefficients."""
-    pairs, names = training_pairs(spark, data_dir)
+    as model version 'retrained' where scoring jobs read model coefficients. ``feats`` as
+    in :func:`training_pairs`."""
+    pairs, names = training_pairs(spark, data_dir, feats)
     intercept, weights, _ = fit_logistic(pairs, names)
     rows = model_rows(spark, intercept, weights, names)
     path = model_store(spark)
@@ -113,8 +116,8 @@ def saved_model(spark: SparkSession, version: str = RETRAINED_VERSION) -> Linear
 def score_with_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on all observed outcomes, then score the raw batch with the saved weights
     next to the production model, to compare both before switching."""
-    train_churn_logistic(spark, data_dir)
     feats = featurize(read_table(spark, data_dir, "churn_raw"), materialize=True)
+    train_churn_logistic(spark, data_dir, feats)
     production = load_linear_model(read_table(spark, data_dir, "model_coefficients"), PRODUCTION_MODEL)
     scores = {"": saved_model(spark), "production_": production}
     sides = feats.select(KEY, *[

@@ -3,12 +3,13 @@ filters and column pruning at the Parquet scan, per-task limits before shuffles.
 
 from __future__ import annotations
 
+import glob
 import os
 
 from conftest import data_root
-from tabscore.plans import archive_reports, raw_reports, scoring
+from tabscore.plans import archive_reports, raw_reports, scoring, training
 from tabscore.plans.churn import featurize, latest_lines
-from tabscore.session import read_table
+from tabscore.session import read_table, shared_dir
 
 
 def _plan(df) -> str:
@@ -55,3 +56,11 @@ def test_key_report_shuffles_no_customer_fields(spark):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     expanded = [line for line in plan.splitlines() if "Expand [" in line]
     assert expanded and all("TotalCharges" not in line for line in expanded)
+
+
+def test_retraining_and_scoring_share_one_feature_table(spark):
+    stored = os.path.join(shared_dir(spark).removeprefix("file:"), "latest-lines-*")
+    before = len(glob.glob(stored))
+    scored = training.score_with_retrained_model(spark, _folder())
+    assert len(glob.glob(stored)) == before + 1
+    assert scored.count() == latest_lines(read_table(spark, _folder(), "churn_raw")).count()
