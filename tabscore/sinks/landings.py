@@ -7,13 +7,11 @@ again: no row is lost, and none is there twice.
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tabscore.sinks.files import PublishError, PublishReport, Sinks, csv_writer
-
-log = logging.getLogger(__name__)
+from tabscore.sinks.files import PublishError, PublishReport, Sinks, csv_writer, write_sinks
 
 LANDING = "landing_id"
 
@@ -40,8 +38,8 @@ def publish_landings(df: DataFrame, sinks: Sinks) -> None:
     """Write the scores of whole landings to the CSV export, the archive and the SQL table,
     each by landing. Every sink is tried; then :class:`PublishError` is raised if any failed.
     An empty ``df`` changes nothing. Each landing is one file in every sink, however many
-    landings are published at once."""
-    df = df.repartition(LANDING)
+    landings are published at once; creating the files is most of the work, so all cores share it."""
+    df = df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, LANDING)
 
     def write_csv(path: str) -> None:
         csv_writer(df, "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LANDING).csv(path)
@@ -49,13 +47,6 @@ def publish_landings(df: DataFrame, sinks: Sinks) -> None:
     steps = {"export": (sinks.export_path, write_csv),
              "archive": (sinks.archive_location and f"{sinks.archive_location.rstrip('/')}/predictions", write_csv),
              "table": (sinks.table, lambda table: replace_landings(df, table, sinks.table_location))}
-    report = PublishReport()
-    for name, (target, step) in steps.items():
-        if target:
-            try:
-                step(target)
-            except Exception as err:
-                log.error("sink %s failed: %s", name, err)
-                report.errors.append(f"{name}: {err}")
-    if report.errors:
-        raise PublishError(report)
+    errors = write_sinks(df.sparkSession, {name: partial(step, target) for name, (target, step) in steps.items() if target})
+    if errors:
+        raise PublishError(PublishReport(errors=errors))

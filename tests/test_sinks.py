@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import types as T
 
 from tabscore.plans.churn import RAW_TEXT_SCHEMA
+from tabscore.sinks import files
 from tabscore.sinks.files import PublishError, Sinks, append_table, archive, publish, write_csv
 from tabscore.sources.raw import SourceUnavailable, read_csv_text, read_with_fallback
 from tabscore.sources.stage import StageMissing, read_stage
@@ -102,3 +104,11 @@ def test_source_fallback_rules(spark, tmp_dir):
     assert read_with_fallback(spark, missing, local, schema, fmt="parquet", allow_stale=True).count() == 1
     with pytest.raises(SourceUnavailable):
         read_with_fallback(spark, None, None, schema, fmt="parquet")
+
+
+def test_sinks_are_written_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(3)
+    for name in ("write_csv", "archive", "append_table"):
+        monkeypatch.setattr(files, name, lambda *_, own=name, **__: together.wait(20) is not None and own)
+    report = publish(_preds(spark), Sinks(export_path="export", archive_location="archive", table="predictions"))
+    assert (report.export_path, report.archive_key, report.rows_loaded) == ("write_csv", "archive", "append_table")
