@@ -198,6 +198,17 @@ def test_score_on_arrival_scores_each_new_path_once(spark, stage_root):
 MODEL = LinearModel("t", "probability", 0.5, -0.5, (("tenure", -2.0), ("MonthlyCharges", 1.25)))
 
 
+def test_scoring_a_landing_does_not_read_what_earlier_ones_wrote(spark, stage_root, monkeypatch):
+    read, calls = arrival.read_batches, []
+    monkeypatch.setattr(arrival, "read_batches", lambda spark, path, schema: calls.append(os.path.basename(path)) or read(spark, path, schema))
+    stage = _stage(spark, stage_root, [1, 2, 3])
+    first = arrival.score_on_arrival(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out", MODEL)
+    assert calls == ["scores"] and first.count() == 9
+    _stage(spark, stage_root, [4, 5])
+    again = arrival.score_on_arrival(spark, stage, f"{stage_root}/ckpt", f"{stage_root}/out", MODEL)
+    assert calls == ["scores", "ledger", "scores"] and again.count() == 12
+
+
 def stops_after(sinks_done, times):
     """A publisher that writes only the first so many sinks and then stops, so many times."""
     left = [times]
